@@ -589,6 +589,10 @@ def spend_threshold_alerts(spark: SparkSession, base_dir: str, limit: int = 1000
     return daily_cumulative_spend(spark, base_dir).where(F.col("sum_amount") > limit)
 
 
+SPEND_THRESHOLD_ALERTS_SQL = ("SELECT * FROM (" + DAILY_CUMULATIVE_SPEND_SQL
+                              + ") WHERE sum_amount > 10000")
+
+
 def product_hourly_range_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per purchase, the product's purchase amount over the hour up to it."""
     p = distinct_actions(spark, base_dir, "sku_id", "event_time", "amount",

@@ -257,6 +257,15 @@ def age_profile_struct(spark: SparkSession, base_dir: str) -> DataFrame:
         "change_id", scalar.profile_struct(F.col("age")).alias("profile"))
 
 
+AGE_PROFILE_STRUCT_SQL = """
+SELECT change_id,
+       CASE WHEN age IS NULL THEN NULL
+            WHEN age BETWEEN 1 AND 5 THEN {'age': age, 'name': 'name1', 'totalBalance': 1.10::DECIMAL(10,2)}
+            ELSE {'age': age, 'name': 'name2', 'totalBalance': 2.20::DECIMAL(10,2)} END AS profile
+FROM profile_changes
+"""
+
+
 def age_profile_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """The profile name of ``struct(age, user_name)`` by its age alone."""
     ch = profile_changes(spark, base_dir)
