@@ -18,7 +18,7 @@ from rillet.operators.scan import Previous, ordered_scan, position
 
 
 def to_changelog(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
-                 bucket: Column) -> DataFrame:
+                 bucket: Column, drop_copies: bool = False) -> DataFrame:
     """Successive values of each key, in ``order``, as a changelog.
 
     The key's first row gives ``+I``; each later row gives ``-U`` carrying the
@@ -28,7 +28,8 @@ def to_changelog(df: DataFrame, keys: Sequence[str], order: str, values: Sequenc
     keys = list(keys)
     cur = F.struct(*[F.col(v) for v in values])
     s = ordered_scan(df, keys, [F.col(order)], bucket,
-                     running=[position("_pos")], previous=[Previous("_prev", cur)])
+                     running=[position("_pos")], previous=[Previous("_prev", cur)],
+                     drop_copies=drop_copies)
 
     def row(seq: Column, op: str, val: Column) -> Column:
         return F.struct(seq.cast("long").alias("_seq"), F.lit(op).alias("_op"),

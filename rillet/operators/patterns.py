@@ -11,7 +11,8 @@ from rillet.operators.scan import Previous, Running, ordered_scan
 
 
 def adjacent_pairs(df: DataFrame, keys: Sequence[str], order: str, predicate: Column,
-                   carry: Sequence[str], bucket: Column, same: Sequence[str] = ()) -> DataFrame:
+                   carry: Sequence[str], bucket: Column, same: Sequence[str] = (),
+                   drop_copies: bool = False) -> DataFrame:
     """Every two rows adjacent in ``order`` (per key; the whole table when
     ``keys`` is empty) that both satisfy ``predicate``.  Matches overlap:
     three matching rows in a row give two pairs.
@@ -25,7 +26,7 @@ def adjacent_pairs(df: DataFrame, keys: Sequence[str], order: str, predicate: Co
     cols = list(dict.fromkeys([*carry, *same]))
     here = F.struct(predicate.alias("_hit"), *[F.col(c) for c in cols])
     s = ordered_scan(df.withColumn("_here", here), keys, [F.col(order)], bucket,
-                     previous=[Previous("_prev", F.col("_here"))])
+                     previous=[Previous("_prev", F.col("_here"))], drop_copies=drop_copies)
     cond = F.col("_here._hit") & F.coalesce(F.col("_prev._hit"), F.lit(False))
     for c in same:
         cond = cond & (F.col(f"_prev.{c}") == F.col(f"_here.{c}"))
@@ -36,7 +37,7 @@ def adjacent_pairs(df: DataFrame, keys: Sequence[str], order: str, predicate: Co
 
 
 def runs(df: DataFrame, keys: Sequence[str], order: str, predicate: Column, min_length: int,
-         bucket: Column) -> DataFrame:
+         bucket: Column, drop_copies: bool = False) -> DataFrame:
     """Maximal runs of consecutive rows (per key, in ``order``) satisfying
     ``predicate``, of at least ``min_length`` rows.
 
@@ -47,7 +48,8 @@ def runs(df: DataFrame, keys: Sequence[str], order: str, predicate: Column, min_
     keys = list(keys)
     s = ordered_scan(df.withColumn("_hit", predicate), keys, [F.col(order)], bucket,
                      running=[Running("_island", "count",
-                                      F.when(~F.col("_hit"), F.lit(1)))])
+                                      F.when(~F.col("_hit"), F.lit(1)))],
+                     drop_copies=drop_copies)
     return (s.where("_hit").groupBy(*keys, "_island")
             .agg(F.min(order).alias(f"first_{order}"), F.max(order).alias(f"last_{order}"),
                  F.count(F.lit(1)).alias("run_length"))

@@ -107,6 +107,7 @@ def ordered_scan(
     bucket: Column,
     running: Sequence[Running] = (),
     previous: Sequence[Previous] = (),
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add running aggregates and previous-row values per key, in ``order``.
 
@@ -114,9 +115,22 @@ def ordered_scan(
     as one sequence).  ``order`` lists ascending expressions ending in one that
     is unique within a key.  ``bucket`` must never decrease along ``order``
     within a key; it bounds the size of the largest task.
+
+    ``drop_copies=True`` removes rows that are exact copies of another.  The
+    copies of a row share its key and bucket, so they are dropped inside the
+    one shuffle by ``(key, bucket)`` the scan needs anyway, instead of in a
+    shuffle of their own.
     """
     keys = list(keys)
-    base = df.withColumn("_bkt", bucket)
+    # ``base`` feeds both the bucket summaries and the rows.  Keys are filtered
+    # and the bucket made non-null up front, so Spark infers no extra null
+    # filter on one side only; the two uses stay identical and share one scan
+    # and one shuffle.
+    for k in keys:
+        df = df.where(F.col(k).isNotNull())
+    base = df.withColumn("_bkt", F.coalesce(bucket.cast("long"), F.lit(0).cast("long")))
+    if drop_copies:
+        base = base.repartition(*keys, "_bkt").distinct()
     order_cols = []
     for j, o in enumerate(order):
         base = base.withColumn(f"_o{j}", o)
@@ -150,7 +164,7 @@ def ordered_scan(
     prefix = summary.select(*keys, "_bkt", *prefix_cols)
 
     # 3. the rows, per (key, bucket), seeded with the prefix
-    rows = base.join(prefix, on=[*keys, "_bkt"], how="inner")
+    rows = base.join(prefix, on=[*keys, "_bkt"], how="left")
     in_bucket = Window.partitionBy(*keys, "_bkt").orderBy(*order_cols)
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
     before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)

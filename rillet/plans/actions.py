@@ -46,6 +46,15 @@ def distinct_actions(spark: SparkSession, base_dir: str, *cols: str,
     return drop_redelivered(df.select(*wanted), ["action_id"])
 
 
+def action_rows(spark: SparkSession, base_dir: str, *cols: str, where=None) -> DataFrame:
+    """``user_actions`` projected to ``cols`` (plus ``action_id``), copies kept,
+    for jobs that drop copies inside a shuffle they need anyway."""
+    df = actions(spark, base_dir)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*dict.fromkeys(["action_id", *cols]))
+
+
 def is_purchase():
     return F.col("action") == "purchase"
 
@@ -180,7 +189,7 @@ SELECT user_id, action_id, sku_id, action, event_time, ingest_time FROM (
 # -- running aggregates in arrival order -------------------------------------
 
 def _priced(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    return distinct_actions(spark, base_dir, "user_id", "amount", *cols, where=is_priced())
+    return action_rows(spark, base_dir, "user_id", "amount", *cols, where=is_priced())
 
 
 def running_max_amount(spark: SparkSession, base_dir: str,
@@ -190,7 +199,8 @@ def running_max_amount(spark: SparkSession, base_dir: str,
     a = _priced(spark, base_dir, "sku_id", "action")
     s = ordered_scan(a, ["user_id"], [F.col("action_id")], id_bucket("action_id", ids_per_bucket),
                      running=[Running("max_amount", "max", F.col("amount")),
-                              Running("_first", "first", F.struct("sku_id", "action"))])
+                              Running("_first", "first", F.struct("sku_id", "action"))],
+                     drop_copies=True)
     return s.select("action_id", "user_id", "max_amount",
                     F.col("_first.sku_id").alias("first_sku_id"),
                     F.col("_first.action").alias("first_action"))
@@ -215,7 +225,7 @@ def running_max_by_amount(spark: SparkSession, base_dir: str,
     holder = F.struct(F.col("amount"), (-F.col("action_id")).alias("_neg_id"),
                       F.col("action_id"), F.col("sku_id"), F.col("action"))
     s = ordered_scan(a, ["user_id"], [F.col("action_id")], id_bucket("action_id", ids_per_bucket),
-                     running=[Running("_h", "max", holder)])
+                     running=[Running("_h", "max", holder)], drop_copies=True)
     return s.select("action_id", "user_id",
                     F.col("_h.action_id").alias("holder_action_id"),
                     F.col("_h.amount").alias("holder_amount"),
@@ -241,7 +251,8 @@ def running_amount_sum(spark: SparkSession, base_dir: str,
     """Per priced action, the user's running sum of amounts."""
     a = _priced(spark, base_dir)
     s = ordered_scan(a, ["user_id"], [F.col("action_id")], id_bucket("action_id", ids_per_bucket),
-                     running=[Running("running_total", "sum", F.col("amount"))])
+                     running=[Running("running_total", "sum", F.col("amount"))],
+                     drop_copies=True)
     return s.select("action_id", "user_id", "amount", "running_total")
 
 
@@ -259,7 +270,7 @@ def pairwise_amount_average(spark: SparkSession, base_dir: str,
     """Integer average of each user's priced actions taken two at a time."""
     a = _priced(spark, base_dir)
     return count_window_average(a, ["user_id"], "action_id", "amount", 2,
-                                id_bucket("action_id", ids_per_bucket))
+                                id_bucket("action_id", ids_per_bucket), drop_copies=True)
 
 
 PAIRWISE_AMOUNT_AVERAGE_SQL = """
@@ -280,7 +291,7 @@ def pairwise_amount_average_ttl(spark: SparkSession, base_dir: str,
     time) after it arrived."""
     a = _priced(spark, base_dir, "ingest_time")
     return count_window_average_ttl(a, ["user_id"], "action_id", "amount", "ingest_time", 10,
-                                    id_bucket("action_id", ids_per_bucket))
+                                    id_bucket("action_id", ids_per_bucket), drop_copies=True)
 
 
 PAIRWISE_AMOUNT_AVERAGE_TTL_SQL = """
@@ -305,9 +316,9 @@ FROM p WHERE k % 2 = 0
 def latest_action_changelog(spark: SparkSession, base_dir: str,
                             ids_per_bucket: int = USER_SCAN_IDS) -> DataFrame:
     """Each user's successive latest action as ``+I``/``-U``/``+U`` rows."""
-    a = distinct_actions(spark, base_dir, "user_id", "action")
+    a = action_rows(spark, base_dir, "user_id", "action")
     return to_changelog(a, ["user_id"], "action_id", ["action_id", "action"],
-                        id_bucket("action_id", ids_per_bucket))
+                        id_bucket("action_id", ids_per_bucket), drop_copies=True)
 
 
 LATEST_ACTION_CHANGELOG_SQL = """
@@ -345,9 +356,9 @@ SELECT action, count(*) AS users FROM l GROUP BY action
 def repeat_search_pairs(spark: SparkSession, base_dir: str,
                         ids_per_bucket: int = USER_SCAN_IDS) -> DataFrame:
     """Two consecutive searches of a user (matches overlap)."""
-    a = distinct_actions(spark, base_dir, "user_id", "action", "sku_id")
+    a = action_rows(spark, base_dir, "user_id", "action", "sku_id")
     pairs = adjacent_pairs(a, ["user_id"], "action_id", is_search(), ["action_id", "sku_id"],
-                           id_bucket("action_id", ids_per_bucket))
+                           id_bucket("action_id", ids_per_bucket), drop_copies=True)
     return pairs.select("user_id", "first_action_id", "second_action_id", "first_sku_id",
                         "second_sku_id")
 
@@ -366,9 +377,10 @@ FROM r WHERE action = 'search' AND p_action = 'search'
 def global_adjacent_search_pairs(spark: SparkSession, base_dir: str,
                                  ids_per_bucket: int = STREAM_SCAN_IDS) -> DataFrame:
     """Two searches of one user that are adjacent in the whole stream."""
-    a = distinct_actions(spark, base_dir, "user_id", "action")
+    a = action_rows(spark, base_dir, "user_id", "action")
     return adjacent_pairs(a, [], "action_id", is_search(), ["action_id"],
-                          id_bucket("action_id", ids_per_bucket), same=["user_id"])
+                          id_bucket("action_id", ids_per_bucket), same=["user_id"],
+                          drop_copies=True)
 
 
 GLOBAL_ADJACENT_SEARCH_PAIRS_SQL = """
@@ -384,9 +396,9 @@ FROM r WHERE action = 'search' AND p_action = 'search' AND p_user = user_id
 def search_runs(spark: SparkSession, base_dir: str,
                 ids_per_bucket: int = USER_SCAN_IDS) -> DataFrame:
     """Each user's maximal runs of three or more consecutive searches."""
-    a = distinct_actions(spark, base_dir, "user_id", "action")
+    a = action_rows(spark, base_dir, "user_id", "action")
     return runs(a, ["user_id"], "action_id", is_search(), 3,
-                id_bucket("action_id", ids_per_bucket))
+                id_bucket("action_id", ids_per_bucket), drop_copies=True)
 
 
 SEARCH_RUNS_SQL = """
@@ -407,9 +419,10 @@ def watermark_lateness_audit(spark: SparkSession, base_dir: str,
                              delay_seconds: int = 5) -> DataFrame:
     """Each action beside the watermark in force when it arrived (largest event
     time seen before it minus the tolerated delay), and whether it is late."""
-    a = distinct_actions(spark, base_dir, "event_time")
+    a = action_rows(spark, base_dir, "event_time")
     s = ordered_scan(a, [], [F.col("action_id")], id_bucket("action_id", ids_per_bucket),
-                     running=[Running("_seen", "max", F.col("event_time"), inclusive=False)])
+                     running=[Running("_seen", "max", F.col("event_time"), inclusive=False)],
+                     drop_copies=True)
     wm = F.col("_seen") - F.make_dt_interval(secs=F.lit(float(delay_seconds)))
     return s.select("action_id", "event_time", wm.alias("watermark"),
                     F.coalesce(F.col("event_time") < wm, F.lit(False)).alias("is_late"))
@@ -433,10 +446,10 @@ def actions_time_sorted(spark: SparkSession, base_dir: str,
     Positions come from a running count over event-time buckets, so the sort
     is spread over one task per bucket instead of one task overall.
     """
-    a = distinct_actions(spark, base_dir, "event_time", "user_id")
+    a = action_rows(spark, base_dir, "event_time", "user_id")
     s = ordered_scan(a, [], [F.col("event_time"), -F.col("user_id"), F.col("action_id")],
                      time_bucket("event_time", seconds_per_bucket),
-                     running=[position("pos")])
+                     running=[position("pos")], drop_copies=True)
     return s.select("pos", "action_id", "event_time", "user_id")
 
 
