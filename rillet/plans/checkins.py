@@ -31,6 +31,12 @@ WHERE len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND try_cast(f[2] A
 """
 
 
+BAD_CHECKIN_LINES_SQL = """
+SELECT c.line_no, c.line FROM checkin_lines c
+ANTI JOIN (""" + PARSE_CHECKIN_LINES_SQL + """) p USING (line_no)
+"""
+
+
 def checkin_city_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed check-ins with the city name from a dimension loaded once; a miss
     gives an empty string."""

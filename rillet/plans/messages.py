@@ -55,6 +55,13 @@ FROM g WHERE ok
 """
 
 PARSE_ACTION_MESSAGES_SQL = _PARSE_SQL
+BAD_ACTION_MESSAGES_SQL = """
+SELECT m.msg_partition, m.msg_offset, m.msg_value,
+       CASE WHEN json_valid(m.msg_value) AND json_type(m.msg_value::JSON) = 'OBJECT'
+            THEN 'productID is not an integer' ELSE 'not a JSON object' END AS reason
+FROM action_messages m
+ANTI JOIN (""" + _PARSE_SQL + """) p USING (msg_partition, msg_offset)
+"""
 PARSE_ACTION_MESSAGES_STRICT_SQL = _PARSE_SQL.replace(
     "FROM g WHERE ok", "FROM g WHERE ok AND pint IS NOT NULL")
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.dedup import drop_redelivered
+from rillet.operators.dedup import drop_redelivered, last_by
 from rillet.operators.joins import asof_join, version_intervals
 from rillet.sources.tables import read_table
-from rillet.sources.topics import RATE_IMAGE, read_cdc
+from rillet.sources.topics import RATE_IMAGE, read_cdc, rejected_cdc
 
 def read_rate_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row changes (``+I``, ``-U``, ``+U``, ``-D``) of the rate table."""
@@ -49,6 +49,28 @@ changes AS (
 READ_RATE_CHANGES_SQL = _CHANGES_SQL + "SELECT * FROM changes"
 
 
+def bad_rate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed messages that are not JSON objects, with their offset, for
+    counting and quarantine."""
+    return rejected_cdc(read_table(spark, base_dir, "rate_feed"), "message", ["feed_offset"])
+
+
+BAD_RATE_MESSAGES_SQL = """
+SELECT feed_offset, message FROM rate_feed
+WHERE NOT json_valid(message) OR json_type(message::JSON) <> 'OBJECT'
+"""
+
+
+def current_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rate table as it stands after the whole feed: the last change per
+    currency by (source time, offset); a currency whose last change is a
+    delete has no row."""
+    ch = _rate_changes_for_versions(spark, base_dir)
+    last = last_by(ch, ["currency"], [F.col("source_time"), F.col("feed_offset")])
+    return last.where(F.col("change_kind") != "-D").select(
+        "currency", "conversion_rate", F.col("source_time").alias("updated_at"))
+
+
 def _rate_changes_for_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_rate_changes(spark, base_dir).where(F.col("change_kind") != "-U")
 
@@ -76,6 +98,10 @@ versions AS (SELECT currency, source_time AS valid_from, nxt AS valid_to, rate A
 
 RATE_HISTORY_SQL = _CHANGES_SQL + _VERSIONS_SQL + "SELECT * FROM versions"
 
+CURRENT_RATES_SQL = _CHANGES_SQL + _VERSIONS_SQL + """
+SELECT currency, conversion_rate, valid_from AS updated_at FROM versions WHERE valid_to IS NULL
+"""
+
 
 def order_currency_conversion(spark: SparkSession, base_dir: str,
                               bucket_seconds: int = 3600) -> DataFrame:
