@@ -249,6 +249,37 @@ SELECT a.action_id, a.user_id, a.action, d.age FROM a JOIN d ON d.user_id = a.us
 """
 
 
+def action_profile_async(spark: SparkSession, base_dir: str, capacity: int = 2,
+                         timeout: float = 1.0) -> DataFrame:
+    """Each action with the user's name and age from point lookups to the
+    profile store, at most ``capacity`` requests in flight per task and a
+    ``timeout`` per request: a miss (unknown or deleted user) gives nulls, a
+    timed-out lookup gives an empty name.  The store here is the profile
+    change log read by key; a service client plugs in the same way."""
+    from pyspark.sql import types as T
+
+    from rillet.operators.lookup import ParquetProfileStore, lookup_enrich
+
+    store_path = f"{base_dir.rstrip('/')}/profile_changes.parquet"
+    a = distinct_actions(spark, base_dir, "user_id", "ingest_time")
+    values = T.StructType([T.StructField("user_name", T.StringType()),
+                           T.StructField("age", T.IntegerType())])
+    store = ParquetProfileStore(store_path, "user_id", "change_id", ["user_name", "age"])
+    return lookup_enrich(a.select("action_id", "user_id", "ingest_time"), "user_id",
+                         lambda: store, values, capacity=capacity, timeout=timeout,
+                         on_timeout={"user_name": ""})
+
+
+ACTION_PROFILE_ASYNC_SQL = """
+WITH cur AS (SELECT user_id, user_name, age FROM (
+               SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY change_id DESC) AS rn
+               FROM profile_changes) WHERE rn = 1 AND op <> 'd'),
+a AS (SELECT DISTINCT action_id, user_id, ingest_time FROM user_actions)
+SELECT a.action_id, a.user_id, a.ingest_time, cur.user_name, cur.age
+FROM a LEFT JOIN cur ON cur.user_id = a.user_id
+"""
+
+
 # -- profile rules -------------------------------------------------------------------
 
 def age_profile_struct(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -211,3 +211,27 @@ def test_tokenizers(spark):
     assert rows[3].lw == ["caf", "no", "l", "x"] and rows[3].ws == ["café", "noël,x"]
     assert rows[4].lw is None and rows[4].st is None
     assert rows[5].wt == ["", "a"]
+
+
+def test_lookup_enrich_misses_timeouts_and_order(spark):
+    from pyspark.sql import types as T
+
+    from rillet.operators.lookup import lookup_enrich
+
+    def open_store():
+        import time
+
+        def fetch(keys):
+            # a made-up store: key 13 never answers in time, multiples of 5 are unknown
+            if 13 in keys:
+                time.sleep(1.5)
+            return {k: {"name": f"n{k}"} for k in keys if k % 5}
+        return fetch
+
+    ids = [7, 13, 5, 1, 20, 3, 7, None, 13]
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(ids)], "pos int, k long").coalesce(1)
+    out = lookup_enrich(df, "k", open_store, T.StructType([T.StructField("name", T.StringType())]),
+                        capacity=2, timeout=0.3, retries=1, chunk=1,
+                        on_timeout={"name": ""}).collect()
+    assert [r.pos for r in out] == list(range(len(ids)))
+    assert [r.name for r in out] == ["n7", "", None, "n1", None, "n3", "n7", None, ""]
