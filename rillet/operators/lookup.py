@@ -41,19 +41,27 @@ def lookup_enrich(df: DataFrame, key: str, open_store: Callable[[], Store],
     out_schema = T.StructType(list(df.schema.fields) + list(values.fields))
     names = [f.name for f in values.fields]
     fallback = on_timeout or {}
+    # an integer column holding nulls reaches pandas as floats; look up ints
+    integral = isinstance(df.schema[key].dataType, T.IntegralType)
+
+    def plain_keys(col: pd.Series) -> list:
+        if integral:
+            return [None if pd.isna(k) else int(k) for k in col]
+        return [None if k is None or (isinstance(k, float) and pd.isna(k)) else k for k in col]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store = open_store()
         pool = ThreadPoolExecutor(max_workers=capacity)
         try:
             for pdf in batches:
-                found, timed_out = _fetch_all(pool, store, pdf[key].dropna().unique().tolist(),
-                                              chunk, timeout, retries)
+                ks = plain_keys(pdf[key])
+                distinct = list(dict.fromkeys(k for k in ks if k is not None))
+                found, timed_out = _fetch_all(pool, store, distinct, chunk, timeout, retries)
                 cols = {}
                 for name in names:
                     cols[name] = [found[k].get(name) if k in found
                                   else fallback.get(name) if k in timed_out else None
-                                  for k in pdf[key]]
+                                  for k in ks]
                 yield pdf.assign(**{n: pd.Series(v, index=pdf.index, dtype="object")
                                     for n, v in cols.items()})
         finally:
