@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 def drop_redelivered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key, for inputs whose re-deliveries are exact copies.
 
-    Because copies are identical, any row of a key is the right one; this is a
-    hash aggregate on the key (partial on the map side), not a sort.
+    Because copies are identical, dropping equal rows keeps exactly one row
+    per key.  Rows are hash-partitioned by the key and the distinct runs as a
+    hash aggregate inside those partitions (no sort-based ``first()``), and
+    the output stays partitioned by the key for a following join or
+    aggregate on it.
     """
-    return df.dropDuplicates(list(keys))
+    return df.repartition(*keys).distinct()
 
 
 def _row_struct(df: DataFrame) -> Column:

@@ -59,6 +59,7 @@ def asof_join(
     ends_version: Column | None = None,
     how: str = "left",
     bucket_seconds: int = 3600,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Attach to each fact the ``values`` of the latest version of its key with
     ``version_time <= fact_time``.
@@ -72,6 +73,10 @@ def asof_join(
     ``how='left'`` keeps every fact (values null when there is no version);
     ``how='inner'`` drops facts without one.  Facts with a null key never
     match.  ``keys`` must have the same names on both sides.
+
+    ``drop_copies=True`` removes facts that are exact copies of another.
+    Copies meet in the same ``(key, bucket)`` partition and get the same
+    version, so they are dropped after the window without another shuffle.
     """
     keys = list(keys)
     if how not in ("left", "inner"):
@@ -125,9 +130,15 @@ def asof_join(
     live = F.col("_m").isNotNull() & ~F.col("_m._dead")
     if how == "inner":
         matched = matched.where(live)
-    return matched.select(
-        *[F.col("_f")[c].alias(c) for c in fact_cols],
-        *[F.when(live, F.col("_m")[c]).alias(c) for c in values])
+    out = matched.select(
+        *keys, "_b",
+        *[F.col("_f")[c].alias(f"_f_{c}") for c in fact_cols],
+        *[F.when(live, F.col("_m")[c]).alias(f"_v_{c}") for c in values])
+    if drop_copies:
+        # (key, bucket) lead the distinct keys, so the window's partitioning serves it
+        out = out.distinct()
+    return out.select(*[F.col(f"_f_{c}").alias(c) for c in fact_cols],
+                      *[F.col(f"_v_{c}").alias(c) for c in values])
 
 
 def version_intervals(

@@ -16,7 +16,7 @@ from rillet.functions import scalar
 from rillet.operators.dedup import drop_redelivered, last_by
 from rillet.operators.enrich import enrich
 from rillet.operators.joins import asof_join
-from rillet.plans.actions import distinct_actions
+from rillet.plans.actions import action_rows, distinct_actions
 from rillet.sources.tables import read_table
 
 PROFILE_VALUES = ["user_name", "age", "sex", "city_id"]
@@ -30,7 +30,7 @@ def profile_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def _profile_asof(facts: DataFrame, changes: DataFrame, fact_time: str, values: list[str],
                   how: str) -> DataFrame:
     return asof_join(facts, changes, ["user_id"], fact_time, "changed_at", "change_id",
-                     values, ends_version=F.col("op") == "d", how=how)
+                     values, ends_version=F.col("op") == "d", how=how, drop_copies=True)
 
 
 # -- current state of the user table -----------------------------------------
@@ -105,7 +105,7 @@ SELECT DISTINCT snapshot_id, user_key, user_name, user_age, taken_at FROM profil
 def action_city_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each action with the city its user had at the action's event time;
     actions with no profile version then are dropped."""
-    a = distinct_actions(spark, base_dir, "user_id", "event_time")
+    a = action_rows(spark, base_dir, "user_id", "event_time")
     ch = profile_changes(spark, base_dir).select("user_id", "change_id", "op", "city_id",
                                                  "changed_at")
     return _profile_asof(a, ch, "event_time", ["city_id"], "inner") \
@@ -157,7 +157,7 @@ GROUP BY ALL
 def action_current_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each action with its user's profile as current when the action arrived;
     actions of unknown or deleted users are dropped."""
-    a = distinct_actions(spark, base_dir, "user_id", "ingest_time")
+    a = action_rows(spark, base_dir, "user_id", "ingest_time")
     ch = profile_changes(spark, base_dir).select("user_id", "change_id", "op",
                                                  *PROFILE_VALUES, "changed_at")
     return _profile_asof(a, ch, "ingest_time", PROFILE_VALUES, "inner") \
@@ -171,7 +171,7 @@ ACTION_CURRENT_PROFILE_SQL = _asof_sql(
 def action_profile_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each action left-joined to the profile store as it is when the action is
     processed (its ingest time); a miss gives null age and sex."""
-    a = distinct_actions(spark, base_dir, "user_id", "ingest_time")
+    a = action_rows(spark, base_dir, "user_id", "ingest_time")
     ch = profile_changes(spark, base_dir).select("user_id", "change_id", "op", "age", "sex",
                                                  "changed_at")
     return _profile_asof(a, ch, "ingest_time", ["age", "sex"], "left") \
@@ -184,7 +184,7 @@ ACTION_PROFILE_LOOKUP_SQL = _asof_sql("ingest_time", "a.ingest_time, v.age, v.se
 def action_profile_broadcast_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each action with the user name from a dimension kept current by a stream
     of single-entry upserts and deletes; a miss gives an empty string."""
-    a = distinct_actions(spark, base_dir, "user_id", "ingest_time")
+    a = action_rows(spark, base_dir, "user_id", "ingest_time")
     ch = profile_changes(spark, base_dir).select("user_id", "change_id", "op", "user_name",
                                                  "changed_at")
     j = _profile_asof(a, ch, "ingest_time", ["user_name", "op"], "left")
@@ -206,7 +206,7 @@ def action_profile_cached(spark: SparkSession, base_dir: str,
     """Each action with the user name from a cache that reloads every
     ``cache_seconds``: the store as it was at the start of the cache period
     holding the action's ingest time; a miss gives an empty string."""
-    a = distinct_actions(spark, base_dir, "user_id", "ingest_time").withColumn(
+    a = action_rows(spark, base_dir, "user_id", "ingest_time").withColumn(
         "_loaded_at", F.timestamp_seconds(
             F.floor(F.unix_seconds("ingest_time") / cache_seconds) * cache_seconds))
     ch = profile_changes(spark, base_dir).select("user_id", "change_id", "op", "user_name",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.dedup import drop_redelivered, last_by
+from rillet.operators.dedup import last_by
 from rillet.operators.joins import asof_join, version_intervals
 from rillet.sources.tables import read_table
 from rillet.sources.topics import RATE_IMAGE, read_cdc, rejected_cdc
@@ -106,13 +106,12 @@ SELECT currency, conversion_rate, valid_from AS updated_at FROM versions WHERE v
 def order_currency_conversion(spark: SparkSession, base_dir: str,
                               bucket_seconds: int = 3600) -> DataFrame:
     """Each order with the rate of its currency valid at the order's time, or null."""
-    orders = drop_redelivered(
-        read_table(spark, base_dir, "currency_orders").select(
-            "order_id", "price", "currency", "order_time"), ["order_id"])
+    orders = read_table(spark, base_dir, "currency_orders").select(
+        "order_id", "price", "currency", "order_time")
     ch = _rate_changes_for_versions(spark, base_dir)
     return asof_join(orders, ch, ["currency"], "order_time", "source_time", "feed_offset",
                      ["conversion_rate"], ends_version=F.col("change_kind") == "-D",
-                     how="left", bucket_seconds=bucket_seconds)
+                     how="left", bucket_seconds=bucket_seconds, drop_copies=True)
 
 
 _CONVERSION_SQL = """,
