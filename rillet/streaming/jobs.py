@@ -242,3 +242,82 @@ def click_within_4h_join(impressions: DataFrame, clicks: DataFrame,
     return s.join(c, cond, "inner").select(
         F.col("show_log_id").alias("log_id"), "click_id", "show_params", "click_params",
         "show_time", "click_time")
+
+
+def _shows_and_clicks(impressions: DataFrame, clicks: DataFrame,
+                      lateness: str) -> tuple[DataFrame, DataFrame]:
+    s = (impressions.select(F.col("log_id").alias("show_log_id"), "show_params",
+                            F.col("row_time").alias("show_time"))
+         .withWatermark("show_time", lateness)
+         .dropDuplicatesWithinWatermark(["show_log_id"]))
+    c = (clicks.select(F.col("log_id").alias("click_log_id"), "click_id", "click_params",
+                       F.col("row_time").alias("click_time"))
+         .withWatermark("click_time", lateness))
+    return s, c
+
+
+def _within_5s(s: DataFrame, c: DataFrame):
+    return ((s.show_log_id == c.click_log_id)
+            & (c.click_time >= s.show_time - F.expr("INTERVAL 5 SECONDS"))
+            & (c.click_time <= s.show_time + F.expr("INTERVAL 5 SECONDS")))
+
+
+def click_within_5s_left_join(impressions: DataFrame, clicks: DataFrame,
+                              lateness: str = "1 minute") -> DataFrame:
+    """Impressions with the clicks within 5 s either way; an impression without
+    one is emitted once, padded with nulls, when the watermark passes its
+    range, and never withdrawn.  Append mode."""
+    s, c = _shows_and_clicks(impressions, clicks, lateness)
+    return s.join(c, _within_5s(s, c), "left").select(
+        F.col("show_log_id").alias("log_id"), "show_params", "show_time", "click_id",
+        "click_params", "click_time")
+
+
+def click_within_5s_full_join(impressions: DataFrame, clicks: DataFrame,
+                              lateness: str = "1 minute") -> DataFrame:
+    """As the left join, also emitting clicks without an impression in range,
+    padded with nulls, once the watermark passes them.  Append mode."""
+    s, c = _shows_and_clicks(impressions, clicks, lateness)
+    return s.join(c, _within_5s(s, c), "full").select(
+        "show_log_id", "show_params", "show_time", "click_log_id", "click_id",
+        "click_params", "click_time")
+
+
+def _row(df: DataFrame):
+    return F.struct(*[F.col(c) for c in df.columns])
+
+
+def first_action_per_user(actions: DataFrame) -> DataFrame:
+    """Each user's earliest action by event time as a keyed result table in
+    ``update`` mode: a later-arriving earlier action replaces the row."""
+    a = actions.select("user_id", "action_id", "sku_id", "action", "amount", "event_time")
+    return (a.groupBy("user_id")
+            .agg(F.min_by(_row(a), F.struct("event_time", "action_id")).alias("_r"))
+            .select("_r.*"))
+
+
+def latest_action_per_user(actions: DataFrame) -> DataFrame:
+    """Each user's latest action by event time as a keyed result table in
+    ``update`` mode."""
+    a = actions.select("user_id", "action_id", "sku_id", "action", "amount", "event_time")
+    return (a.groupBy("user_id")
+            .agg(F.max_by(_row(a), F.struct("event_time", "action_id")).alias("_r"))
+            .select("_r.*"))
+
+
+def word_counts_by_arrival(lines: DataFrame, size: str = "5 seconds",
+                           every: str | None = None, lateness: str = "0 seconds") -> DataFrame:
+    """Word counts per window of arrival time ``received_at``: tumbling
+    windows split at single spaces, or, with ``every``, sliding windows split
+    at single whitespace characters.  Each window is emitted once its end
+    passes the arrival watermark (``append`` mode)."""
+    from rillet.operators.windows import slide
+
+    timed = lines.withWatermark("received_at", lateness)
+    if every is None:
+        words = timed.select("received_at",
+                             F.explode(text.space_tokens(F.col("line"))).alias("word"))
+        return tumble(words, "received_at", size, ["word"], [F.count(F.lit(1)).alias("cnt")])
+    words = timed.select("received_at",
+                         F.explode(text.whitespace_tokens(F.col("line"))).alias("word"))
+    return slide(words, "received_at", size, every, ["word"], [F.count(F.lit(1)).alias("cnt")])

@@ -158,3 +158,37 @@ def test_click_within_4h_join(spark, replay, base):
     rows = _memory_rows(spark, _to_memory(
         jobs.click_within_4h_join(imps, clicks, lateness="2 days"), "append"))
     assert diff(rows, batch_ads.click_within_4h_join(spark, base).collect()) == ""
+
+
+@pytest.mark.parametrize("how", ["left", "full"])
+def test_click_within_5s_outer_joins(spark, replay, base, how):
+    imps = _stream(spark, replay, base, "ad_impressions")
+    clicks = _stream(spark, replay, base, "ad_clicks")
+    job = jobs.click_within_5s_left_join if how == "left" else jobs.click_within_5s_full_join
+    ref = batch_ads.click_within_5s_left_join if how == "left" else batch_ads.click_within_5s_full_join
+    rows = _memory_rows(spark, _to_memory(job(imps, clicks, lateness="2 days"), "append"))
+    expected = ref(spark, base).collect()
+    # padded rows are emitted once the watermark passes them; rows still within
+    # the lateness at the end of the replay are not emitted yet
+    got = {tuple(r) for r in rows}
+    assert got <= {tuple(r) for r in expected}
+    matched = {tuple(r) for r in expected if r.click_id is not None and r[0] is not None}
+    assert matched <= got
+
+
+@pytest.mark.parametrize("kind", ["first", "latest"])
+def test_first_and_latest_action_tables(spark, replay, base, kind):
+    acts = _stream(spark, replay, base, "user_actions")
+    job = jobs.first_action_per_user if kind == "first" else jobs.latest_action_per_user
+    ref = batch_actions.first_action_per_user if kind == "first" else batch_actions.latest_action_per_user
+    rows = _memory_rows(spark, _to_memory(job(acts), "complete"))
+    assert diff(rows, ref(spark, base).collect()) == ""
+
+
+def test_word_counts_by_arrival_windows(spark, replay, base):
+    lines = _stream(spark, replay, base, "text_lines")
+    rows = _memory_rows(spark, _to_memory(jobs.word_counts_by_arrival(lines), "append"))
+    expected = {tuple(r) for r in batch_text.word_counts_5s_processing(spark, base).collect()}
+    got = {tuple(r) for r in rows}
+    # every window closed by the end of the replay is complete and exact
+    assert got and got <= expected
