@@ -235,3 +235,55 @@ def test_lookup_enrich_misses_timeouts_and_order(spark):
                         on_timeout={"name": ""}).collect()
     assert [r.pos for r in out] == list(range(len(ids)))
     assert [r.name for r in out] == ["n7", "", None, "n1", None, "n3", "n7", None, ""]
+
+
+def test_sql_functions_match_column_functions(spark, data_root):
+    from rillet.functions.sql import register_sql_functions, sql_over
+
+    register_sql_functions(spark)
+    ch = spark.read.parquet(f"{data_root}/odd/profile_changes.parquet")
+    via_sql = sql_over(spark, {"changes": ch}, """
+        SELECT change_id, profile_struct(age) AS p,
+               profile_name(named_struct('age', age, 'name', user_name)) AS n
+        FROM changes""").collect()
+    via_cols = ch.select("change_id", scalar.profile_struct(F.col("age")).alias("p"),
+                         scalar.profile_name(F.struct(F.col("age").alias("age"))).alias("n")
+                         ).collect()
+    assert sorted(map(tuple, via_sql)) == sorted(map(tuple, via_cols))
+    series = sql_over(spark, {"changes": ch}, """
+        SELECT c.change_id, c.age, s.n FROM changes c, LATERAL age_series(c.age) s""")
+    cols = ch.where(F.col("age").isNotNull()).select(
+        "change_id", "age", F.explode(scalar.age_series(F.col("age"))).alias("n"))
+    assert sorted(map(tuple, series.collect())) == sorted(map(tuple, cols.collect()))
+    sliced = spark.sql("SELECT substring_range('SKU-001234', 4, 9, true) AS i, "
+                       "substring_range('SKU-001234', 4, 9, false) AS e").collect()[0]
+    assert (sliced.i, sliced.e) == ("001234", "00123")
+
+
+def test_generated_table_and_stream_agree(spark):
+    from rillet.sources.generate import Field, generate_table
+
+    fields = {"sku_id": Field("string", length=1), "price": Field("int", low=1, high=1_000_000),
+              "tags": Field("strings", length=3, width=5),
+              "level": Field("choice", values=("gold", "silver")),
+              "double_id": Field("index", fn=lambda i: i * 2)}
+    a = generate_table(spark, fields, 500, seed=7, partitions=3).collect()
+    b = generate_table(spark, fields, 500, seed=7, partitions=1).collect()
+    assert a == b
+    assert all(1 <= r.price <= 1_000_000 and len(r.sku_id) == 1 and len(r.tags) <= 3
+               and r.level in ("gold", "silver") and r.double_id == 2 * r.id for r in a)
+    assert generate_table(spark, fields, 500, seed=8).collect() != a
+
+
+def test_read_delimited_types_and_rejects(spark):
+    from rillet.sources.lines import read_delimited, rejected_lines
+
+    # made-up socket lines, including malformed ones
+    df = spark.createDataFrame([(1, "7,ana,12"), (2, "x,ana,12"), (3, "8,bo"), (4, "9, al,3,extra"),
+                                (5, None), (6, "10,,-4")], "n long, line string")
+    fields = [("id", "bigint"), ("name", "string"), ("qty", "int")]
+    good = read_delimited(df, "line", fields, ["n"]).collect()
+    assert [(r.n, r.id, r.name, r.qty) for r in good] == [(1, 7, "ana", 12), (4, 9, " al", 3),
+                                                         (6, 10, "", -4)]
+    assert sorted(r.n for r in rejected_lines(df, "line", ["n"], fields=fields).collect()) == \
+        [2, 3, 5]

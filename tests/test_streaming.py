@@ -192,3 +192,49 @@ def test_word_counts_by_arrival_windows(spark, replay, base):
     got = {tuple(r) for r in rows}
     # every window closed by the end of the replay is complete and exact
     assert got and got <= expected
+
+
+def test_refreshing_dimension_reloads_on_period(spark):
+    from rillet.streaming.dimensions import RefreshingDimension
+
+    now = [0.0]
+    dim = RefreshingDimension(lambda s: s.range(3), 600, clock=lambda: now[0])
+    dim.get(spark)
+    now[0] = 599
+    dim.get(spark)
+    assert dim.loads == 1
+    now[0] = 600
+    assert dim.get(spark).count() == 3 and dim.loads == 2
+
+
+def test_snapshot_enrich_stream(spark, replay, base):
+    from rillet.streaming.dimensions import RefreshingDimension, snapshot_enrich
+
+    out = tempfile.mkdtemp(prefix="rillet-out-")
+    snap = RefreshingDimension(lambda s: batch_profiles.latest_snapshot(s, base), 3600)
+    msgs = _stream(spark, replay, base, "action_messages")
+    _run(snapshot_enrich(msgs, snap, out, tempfile.mkdtemp(prefix="rillet-ck-")))
+    got = spark.read.parquet(f"{out}/events").drop("batch_id").collect()
+    ev = batch_messages.parse_action_messages(spark, base)
+    latest = batch_profiles.latest_snapshot(spark, base)
+    expected = (ev.join(latest, ev.user_id == latest.user_key)
+                .select("msg_partition", "msg_offset", "user_id", "event_time_text",
+                        "event_type", "product_id", "user_name", "user_age").collect())
+    assert snap.loads == 1
+    assert diff(got, expected) == ""
+
+
+def test_cached_profile_names_stream(spark, replay, base):
+    from rillet.streaming.dimensions import RefreshingDimension, cached_profile_names
+
+    out = tempfile.mkdtemp(prefix="rillet-out-")
+    profiles = RefreshingDimension(
+        lambda s: batch_profiles.current_profiles_upsert(s, base), 600)
+    acts = _stream(spark, replay, base, "user_actions")
+    _run(cached_profile_names(acts, profiles, out, tempfile.mkdtemp(prefix="rillet-ck-")))
+    got = {r.action_id: r.user_name for r in spark.read.parquet(f"{out}/actions").collect()}
+    cur = {r.user_id: r.user_name for r in
+           batch_profiles.current_profiles_upsert(spark, base).collect()}
+    acts_all = batch_actions.distinct_actions(spark, base, "user_id").collect()
+    assert len(got) == len(acts_all)
+    assert all(got[a.action_id] == cur.get(a.user_id, "") for a in acts_all)
