@@ -608,9 +608,10 @@ SPEND_THRESHOLD_ALERTS_SQL = ("SELECT * FROM (" + DAILY_CUMULATIVE_SPEND_SQL
 
 def product_hourly_range_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per purchase, the product's purchase amount over the hour up to it."""
-    p = distinct_actions(spark, base_dir, "sku_id", "event_time", "amount",
-                         where=is_purchase() & F.col("sku_id").isNotNull())
-    return range_sum(p, ["sku_id"], "event_time", 3600, "amount", "hour_sum") \
+    p = action_rows(spark, base_dir, "sku_id", "event_time", "amount",
+                    where=is_purchase() & F.col("sku_id").isNotNull())
+    return range_sum(p, ["sku_id"], "event_time", 3600, "amount", "hour_sum",
+                     drop_copies=True) \
         .select("action_id", "sku_id", "event_time", "amount", "hour_sum")
 
 
