@@ -321,3 +321,47 @@ def word_counts_by_arrival(lines: DataFrame, size: str = "5 seconds",
     words = timed.select("received_at",
                          F.explode(text.whitespace_tokens(F.col("line"))).alias("word"))
     return slide(words, "received_at", size, every, ["word"], [F.count(F.lit(1)).alias("cnt")])
+
+
+CHANGELOG_SCHEMA = "user_id long, _seq long, _op string, action_id long, action string"
+
+
+def latest_action_changelog(actions: DataFrame) -> DataFrame:
+    """Each user's latest action (by arrival) as a changelog in ``append``
+    mode: ``+I`` for a user's first action, then ``-U`` of the previous and
+    ``+U`` of the new latest action.  Changes within one micro-batch are
+    merged into one withdrawal and one replacement, so intermediate rows may
+    differ from the batch form while the net table is the same."""
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame],
+             state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches))
+        newest = rows.loc[rows["action_id"].idxmax()]
+        if state.exists:
+            seq, last_id, last_action = state.get
+            if int(newest["action_id"]) <= last_id:
+                return
+            out = [(key[0], seq + 1, "-U", last_id, last_action),
+                   (key[0], seq + 2, "+U", int(newest["action_id"]), newest["action"])]
+        else:
+            out = [(key[0], 1, "+I", int(newest["action_id"]), newest["action"])]
+        state.update((out[-1][1], out[-1][3], out[-1][4]))
+        yield pd.DataFrame(out, columns=["user_id", "_seq", "_op", "action_id", "action"])
+
+    return (without_copies(actions.select("user_id", "action_id", "action", "ingest_time"))
+            .groupBy("user_id")
+            .applyInPandasWithState(step, CHANGELOG_SCHEMA,
+                                    "seq long, action_id long, action string", "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def net_latest_action_counts(actions: DataFrame, table_path: str,
+                             checkpoint: str) -> DataStreamWriter:
+    """Users per kind of latest action, kept by adding each micro-batch's
+    signed changelog counts to a stored table (withdrawals subtract)."""
+    from rillet.operators.changelog import op_sign
+    from rillet.streaming.sinks import sum_merge_writer
+
+    changes = latest_action_changelog(actions).select(
+        "action", op_sign(F.col("_op")).cast("long").alias("users"))
+    return sum_merge_writer(changes, ["action"], "users", table_path, checkpoint)

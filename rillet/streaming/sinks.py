@@ -109,6 +109,31 @@ def merge_writer(df: DataFrame, keys: Sequence[str], order: str, table_path: str
             .option("checkpointLocation", checkpoint))
 
 
+def sum_merge_writer(df: DataFrame, keys: Sequence[str], value: str, table_path: str,
+                     checkpoint: str) -> DataStreamWriter:
+    """Add each micro-batch's ``value`` per key to a stored table of sums.
+
+    Batch ``n`` writes version ``n`` from the latest version below ``n``, so a
+    replayed batch rewrites the same version instead of adding twice.  Keys
+    whose sum falls to zero or below are kept in the state and hidden by
+    ``read_merged`` callers filtering on the value.
+    """
+    keys = list(keys)
+    root = table_path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        delta = batch.groupBy(*keys).agg(F.sum(value).alias(value))
+        previous = _state_before(spark, root, batch_id)
+        if previous is not None:
+            delta = previous.unionByName(delta)
+        total = delta.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+        total.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
+
+    return (df.writeStream.outputMode("append").foreachBatch(write)
+            .option("checkpointLocation", checkpoint))
+
+
 def _versions(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(root)

@@ -238,3 +238,31 @@ def test_cached_profile_names_stream(spark, replay, base):
     acts_all = batch_actions.distinct_actions(spark, base, "user_id").collect()
     assert len(got) == len(acts_all)
     assert all(got[a.action_id] == cur.get(a.user_id, "") for a in acts_all)
+
+
+def test_latest_action_changelog_nets_to_batch(spark, replay, base):
+    from rillet.operators.changelog import aggregate_changelog
+
+    acts = _stream(spark, replay, base, "user_actions")
+    rows = _memory_rows(spark, _to_memory(jobs.latest_action_changelog(acts), "append"))
+    log = spark.createDataFrame(rows, jobs.CHANGELOG_SCHEMA)
+    # replaying the changelog per user leaves exactly the user's last action
+    net = (log.withColumn("s", F.when(F.col("_op").isin("+I", "+U"), 1).otherwise(-1))
+           .groupBy("user_id", "action_id", "action").agg(F.sum("s").alias("s"))
+           .where("s > 0").select("user_id", "action_id", "action"))
+    last = batch_actions.actions(spark, base).groupBy("user_id").agg(
+        F.max_by(F.struct("action_id", "action"), "action_id").alias("r")).select(
+        "user_id", "r.action_id", "r.action")
+    assert diff(net.collect(), last.collect()) == ""
+    counts = aggregate_changelog(log, ["action"], "users").collect()
+    assert diff(counts, batch_actions.net_latest_action_counts(spark, base).collect()) == ""
+
+
+def test_net_latest_action_counts_table(spark, replay, base):
+    from rillet.streaming.sinks import read_merged
+
+    table = tempfile.mkdtemp(prefix="rillet-table-")
+    acts = _stream(spark, replay, base, "user_actions")
+    _run(jobs.net_latest_action_counts(acts, table, tempfile.mkdtemp(prefix="rillet-ck-")))
+    got = read_merged(spark, table).where("users > 0").collect()
+    assert diff(got, batch_actions.net_latest_action_counts(spark, base).collect()) == ""
