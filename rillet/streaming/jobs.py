@@ -365,3 +365,41 @@ def net_latest_action_counts(actions: DataFrame, table_path: str,
     changes = latest_action_changelog(actions).select(
         "action", op_sign(F.col("_op")).cast("long").alias("users"))
     return sum_merge_writer(changes, ["action"], "users", table_path, checkpoint)
+
+
+def first_action_user_counts(actions: DataFrame, out_path: str,
+                             checkpoint: str) -> DataStreamWriter:
+    """Users per kind of first action (by event time) with the latest
+    first-action time per kind, kept current as actions arrive.
+
+    Each micro-batch brings the changed per-user first actions (an update-mode
+    aggregate); they replace the users' rows in a stored per-user table, and
+    the counts are recomputed from that table, so a late action with an
+    earlier event time moves its user to another kind and counts can go down.
+    Both tables are written as version ``n`` for batch ``n`` (replay-safe);
+    ``out_path/users`` and ``out_path/counts``.
+    """
+    from rillet.streaming.sinks import latest_version_before
+
+    firsts = first_action_per_user(actions).select("user_id", "action_id", "action",
+                                                   "event_time")
+    root = out_path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        users = batch
+        previous = latest_version_before(spark, f"{root}/users", batch_id)
+        if previous is not None:
+            users = previous.unionByName(batch)
+        users = (users.groupBy("user_id")
+                 .agg(F.min_by(F.struct("action_id", "action", "event_time"),
+                               F.struct("event_time", "action_id")).alias("_r"))
+                 .select("user_id", "_r.*"))
+        users.write.mode("overwrite").parquet(f"{root}/users/version={batch_id}")
+        stored = spark.read.parquet(f"{root}/users/version={batch_id}")
+        (stored.groupBy("action").agg(F.count(F.lit(1)).alias("users"),
+                                      F.max("event_time").alias("last_time"))
+         .write.mode("overwrite").parquet(f"{root}/counts/version={batch_id}"))
+
+    return (firsts.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint))

@@ -96,7 +96,7 @@ def merge_writer(df: DataFrame, keys: Sequence[str], order: str, table_path: str
         incoming = batch
         if is_delete is not None:
             incoming = incoming.withColumn("_deleted", is_delete(batch))
-        previous = _state_before(spark, root, batch_id)
+        previous = latest_version_before(spark, root, batch_id)
         if previous is not None:
             incoming = previous.unionByName(incoming)
         payload = [c for c in incoming.columns if c not in keys]
@@ -124,7 +124,7 @@ def sum_merge_writer(df: DataFrame, keys: Sequence[str], value: str, table_path:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         delta = batch.groupBy(*keys).agg(F.sum(value).alias(value))
-        previous = _state_before(spark, root, batch_id)
+        previous = latest_version_before(spark, root, batch_id)
         if previous is not None:
             delta = previous.unionByName(delta)
         total = delta.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
@@ -141,7 +141,9 @@ def _versions(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def _state_before(spark: SparkSession, root: str, n: int) -> DataFrame | None:
+def latest_version_before(spark: SparkSession, root: str, n: int) -> DataFrame | None:
+    """The stored table of the latest version below ``n`` under ``root``
+    (``root/version=<k>`` folders), or None when there is none."""
     t = _versions(spark, root)
     if t is None:
         return None

@@ -266,3 +266,11 @@ def test_net_latest_action_counts_table(spark, replay, base):
     _run(jobs.net_latest_action_counts(acts, table, tempfile.mkdtemp(prefix="rillet-ck-")))
     got = read_merged(spark, table).where("users > 0").collect()
     assert diff(got, batch_actions.net_latest_action_counts(spark, base).collect()) == ""
+
+
+def test_first_action_user_counts_stream(spark, replay, base):
+    out = tempfile.mkdtemp(prefix="rillet-out-")
+    acts = _stream(spark, replay, base, "user_actions")
+    _run(jobs.first_action_user_counts(acts, out, tempfile.mkdtemp(prefix="rillet-ck-")))
+    got = read_merged(spark, f"{out}/counts").collect()
+    assert diff(got, batch_actions.first_action_user_counts(spark, base).collect()) == ""
