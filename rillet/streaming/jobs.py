@@ -403,3 +403,60 @@ def first_action_user_counts(actions: DataFrame, out_path: str,
 
     return (firsts.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint))
+
+
+def split_even_odd(actions: DataFrame, out_path: str, checkpoint: str) -> DataStreamWriter:
+    """Even and odd arrival ids to ``out_path/even`` and ``out_path/odd``."""
+    from rillet.operators.routing import even_odd
+
+    tagged = without_copies(actions).select(
+        "action_id", even_odd(F.col("action_id")).alias("branch"), "user_id", "action")
+    return branch_writer(tagged, {
+        b: (lambda d, b=b: d.where(F.col("branch") == b)) for b in ("even", "odd")
+    }, out_path, checkpoint)
+
+
+def top_skus_per_action(actions: DataFrame, out_path: str, checkpoint: str,
+                        n: int = 100) -> DataStreamWriter:
+    """The top ``n`` products per action kind by number of actions, kept
+    current, with a changelog of its changes.
+
+    Counts per ``(action, sku_id)`` are a streaming aggregate; each
+    micro-batch's changed counts replace theirs in a stored count table, the
+    top ``n`` per kind is recomputed from it (a window group limit, cut
+    before its shuffle), and the difference to the previous top table is
+    written as ``-D`` (displaced or changed) and ``+I`` (new or changed) rows
+    to ``out_path/changes``.  ``out_path/top`` holds the current table.
+    Everything is written as version ``n`` for batch ``n`` (replay-safe).
+    """
+    from rillet.operators.ranking import top_n
+    from rillet.streaming.sinks import latest_version_before
+
+    counts = (without_copies(actions.where(F.col("sku_id").isNotNull())
+                             .select("action_id", "action", "sku_id", "ingest_time"))
+              .groupBy("action", "sku_id").agg(F.count(F.lit(1)).alias("cnt")))
+    root = out_path.rstrip("/")
+    cols = ["action", "sku_id", "cnt", "rownum"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        table = batch
+        old_counts = latest_version_before(spark, f"{root}/counts", batch_id)
+        if old_counts is not None:
+            table = old_counts.join(batch.select("action", "sku_id"),
+                                    ["action", "sku_id"], "left_anti").unionByName(batch)
+        table.write.mode("overwrite").parquet(f"{root}/counts/version={batch_id}")
+        stored = spark.read.parquet(f"{root}/counts/version={batch_id}")
+        top = top_n(stored, ["action"], [F.col("cnt").desc(), F.col("sku_id")], n,
+                    rank_name="rownum").select(*cols)
+        top.write.mode("overwrite").parquet(f"{root}/top/version={batch_id}")
+        new_top = spark.read.parquet(f"{root}/top/version={batch_id}")
+        old_top = latest_version_before(spark, f"{root}/top", batch_id)
+        if old_top is None:
+            old_top = new_top.limit(0)
+        changes = (old_top.exceptAll(new_top).withColumn("_op", F.lit("-D"))
+                   .unionByName(new_top.exceptAll(old_top).withColumn("_op", F.lit("+I"))))
+        changes.write.mode("overwrite").parquet(f"{root}/changes/version={batch_id}")
+
+    return (counts.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint))

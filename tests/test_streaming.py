@@ -274,3 +274,36 @@ def test_first_action_user_counts_stream(spark, replay, base):
     _run(jobs.first_action_user_counts(acts, out, tempfile.mkdtemp(prefix="rillet-ck-")))
     got = read_merged(spark, f"{out}/counts").collect()
     assert diff(got, batch_actions.first_action_user_counts(spark, base).collect()) == ""
+
+
+def test_top_skus_stream_and_changelog(spark, replay, base):
+    out = tempfile.mkdtemp(prefix="rillet-out-")
+    acts = _stream(spark, replay, base, "user_actions")
+    _run(jobs.top_skus_per_action(acts, out, tempfile.mkdtemp(prefix="rillet-ck-"), n=5))
+    top = read_merged(spark, f"{out}/top").collect()
+    exact = {(r.action, r.sku_id): r.cnt for r in
+             batch_actions.distinct_actions(spark, base, "action", "sku_id",
+                                            where=F.col("sku_id").isNotNull())
+             .groupBy("action", "sku_id").count().withColumnRenamed("count", "cnt").collect()}
+    per_kind = {}
+    for r in top:
+        assert exact[(r.action, r.sku_id)] == r.cnt
+        per_kind.setdefault(r.action, []).append(r.cnt)
+    for kind, kept in per_kind.items():
+        dropped = [c for (a, s), c in exact.items() if a == kind]
+        assert len(kept) == min(5, len(dropped)) and min(kept) >= sorted(dropped)[-len(kept)]
+    # replaying the changelog gives the final table
+    log = spark.read.parquet(f"{out}/changes")
+    net = (log.withColumn("s", F.when(F.col("_op") == "+I", 1).otherwise(-1))
+           .groupBy("action", "sku_id", "cnt", "rownum").agg(F.sum("s").alias("s"))
+           .where("s > 0").drop("s").collect())
+    assert diff(net, top) == ""
+
+
+def test_split_even_odd_stream(spark, replay, base):
+    out = tempfile.mkdtemp(prefix="rillet-out-")
+    acts = _stream(spark, replay, base, "user_actions")
+    _run(jobs.split_even_odd(acts, out, tempfile.mkdtemp(prefix="rillet-ck-")))
+    got = (spark.read.parquet(f"{out}/even").unionByName(spark.read.parquet(f"{out}/odd"))
+           .drop("batch_id").collect())
+    assert diff(got, batch_actions.split_even_odd(spark, base).collect()) == ""
