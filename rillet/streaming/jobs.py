@@ -14,10 +14,12 @@ time is late and dropped anyway.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,6 +33,10 @@ from rillet.sources.lines import read_name_and_id, rejected_lines
 from rillet.sources.topics import parse_json_events, rejected_json_events
 from rillet.streaming.sinks import branch_writer, merge_writer, upsert_messages
 
+# Ship the state functions' helpers with the tasks instead of importing this
+# package on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 COPY_HORIZON = "10 minutes"
 
 
@@ -460,3 +466,91 @@ def top_skus_per_action(actions: DataFrame, out_path: str, checkpoint: str,
 
     return (counts.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint))
+
+
+def _clicks_from_state(text: str | None) -> pd.DataFrame:
+    import io
+
+    if not text:
+        return pd.DataFrame(columns=["click_id", "click_params", "click_time"])
+    seen = pd.read_json(io.StringIO(text), orient="records", convert_dates=False)
+    seen["click_time"] = pd.to_datetime(seen["click_time"], utc=True).dt.tz_localize(None)
+    return seen
+
+
+JOIN_CHANGELOG_SCHEMA = ("_op string, show_log_id long, show_params string, show_time timestamp, "
+                         "click_log_id long, click_id long, click_params string, "
+                         "click_time timestamp")
+
+
+def impression_click_changelog(impressions: DataFrame, clicks: DataFrame,
+                               full: bool = False) -> DataFrame:
+    """Regular left (or, with ``full``, full) join of impressions and clicks on
+    log id as a changelog in ``append`` mode.
+
+    An impression without clicks is emitted at once padded with nulls (``+I``)
+    and withdrawn (``-D``) when its first click arrives; each pair is an
+    ``+I``.  In the full form a click without an impression is likewise
+    emitted padded and withdrawn when the impression arrives.  Join state is
+    kept without expiry: a partner may arrive at any time.
+    """
+    s = impressions.select(F.lit("s").alias("_side"), "log_id", "show_params",
+                           F.col("row_time").alias("show_time"),
+                           F.lit(None).cast("long").alias("click_id"),
+                           F.lit(None).cast("string").alias("click_params"),
+                           F.lit(None).cast("timestamp").alias("click_time"))
+    c = clicks.select(F.lit("c").alias("_side"), "log_id",
+                      F.lit(None).cast("string").alias("show_params"),
+                      F.lit(None).cast("timestamp").alias("show_time"),
+                      "click_id", "click_params", F.col("row_time").alias("click_time"))
+    cols = ["_op", "show_log_id", "show_params", "show_time", "click_log_id", "click_id",
+            "click_params", "click_time"]
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame],
+             state: GroupState) -> Iterator[pd.DataFrame]:
+        log_id = int(key[0])
+        rows = pd.concat(list(batches))
+        if state.exists:
+            has_imp, params, shown, clicks_json = state.get
+            seen = _clicks_from_state(clicks_json)
+        else:
+            has_imp, params, shown = False, None, None
+            seen = pd.DataFrame(columns=["click_id", "click_params", "click_time"])
+        new_imps = rows[rows["_side"] == "s"]
+        new_clicks = rows[rows["_side"] == "c"].drop_duplicates("click_id")
+        new_clicks = new_clicks[~new_clicks["click_id"].isin(seen["click_id"])]
+        out = []
+
+        def pair(op, cid, cparams, ctime):
+            out.append((op, log_id, params, shown, log_id, cid, cparams, ctime))
+
+        def padded_click(op, cid, cparams, ctime):
+            out.append((op, None, None, None, log_id, cid, cparams, ctime))
+
+        if not has_imp and len(new_imps):
+            first = new_imps.iloc[0]
+            has_imp, params, shown = True, first["show_params"], first["show_time"]
+            if full:
+                for r in seen.itertuples():
+                    padded_click("-D", r.click_id, r.click_params, r.click_time)
+            if len(seen) == 0 and len(new_clicks) == 0:
+                out.append(("+I", log_id, params, shown, None, None, None, None))
+            for r in seen.itertuples():
+                pair("+I", r.click_id, r.click_params, r.click_time)
+        elif has_imp and len(seen) == 0 and len(new_clicks):
+            out.append(("-D", log_id, params, shown, None, None, None, None))
+        for r in new_clicks.itertuples():
+            if has_imp:
+                pair("+I", r.click_id, r.click_params, r.click_time)
+            elif full:
+                padded_click("+I", r.click_id, r.click_params, r.click_time)
+        seen = pd.concat([seen, new_clicks[["click_id", "click_params", "click_time"]]])
+        state.update((has_imp, params, shown,
+                      seen.to_json(orient="records", date_format="iso", date_unit="us")
+                      if len(seen) else None))
+        yield pd.DataFrame(out, columns=cols)
+
+    return (s.unionByName(c).groupBy("log_id")
+            .applyInPandasWithState(step, JOIN_CHANGELOG_SCHEMA,
+                                    "has_imp boolean, show_params string, show_time timestamp, "
+                                    "clicks string", "append", GroupStateTimeout.NoTimeout))

@@ -307,3 +307,26 @@ def test_split_even_odd_stream(spark, replay, base):
     got = (spark.read.parquet(f"{out}/even").unionByName(spark.read.parquet(f"{out}/odd"))
            .drop("batch_id").collect())
     assert diff(got, batch_actions.split_even_odd(spark, base).collect()) == ""
+
+
+@pytest.mark.parametrize("full", [False, True])
+def test_impression_click_changelog_nets_to_batch(spark, replay, base, full):
+    imps = _stream(spark, replay, base, "ad_impressions")
+    clicks = _stream(spark, replay, base, "ad_clicks")
+    rows = _memory_rows(spark, _to_memory(jobs.impression_click_changelog(imps, clicks, full),
+                                          "append"))
+    log = spark.createDataFrame(rows, jobs.JOIN_CHANGELOG_SCHEMA)
+    keep = ["show_log_id", "show_params", "show_time", "click_log_id", "click_id",
+            "click_params", "click_time"]
+    net = (log.withColumn("s", F.when(F.col("_op") == "+I", 1).otherwise(-1))
+           .groupBy(*keep).agg(F.sum("s").alias("s")))
+    assert net.where("s < 0 OR s > 1").count() == 0
+    got = net.where("s = 1").select(*keep)
+    if full:
+        expected = batch_ads.impression_click_full_join(spark, base)
+    else:
+        expected = batch_ads.impression_click_left_join(spark, base).select(
+            F.col("log_id").alias("show_log_id"), "show_params", "show_time",
+            F.when(F.col("click_id").isNotNull(), F.col("log_id")).alias("click_log_id"),
+            "click_id", "click_params", "click_time")
+    assert diff(got.collect(), expected.collect()) == ""
