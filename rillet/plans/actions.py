@@ -439,7 +439,7 @@ SELECT action_id, event_time, watermark, coalesce(event_time < watermark, false)
 
 
 def actions_time_sorted(spark: SparkSession, base_dir: str,
-                        seconds_per_bucket: int = 3600) -> DataFrame:
+                        seconds_per_bucket: int = 300) -> DataFrame:
     """All actions with their 1-based position in the order of event time,
     then user id descending.
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.enrich import bounded_broadcast, enrich
+from rillet.operators.enrich import enrich
+from rillet.operators.joins import asof_join
 from rillet.operators.windows import tumble
 from rillet.plans.profiles import latest_snapshot, snapshots
 from rillet.sources.tables import read_table
@@ -87,21 +88,21 @@ def message_snapshot_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     message time; events of users that snapshot lacks are dropped.
 
     Each snapshot replaces the whole dimension, so this is not a per-user
-    as-of join: the snapshot in force is chosen per event from the short list
-    of snapshot times, then the user is looked up in that snapshot only.
+    as-of join: the snapshot in force is chosen per event from the list of
+    snapshot times (an empty snapshot still counts), then the user is looked
+    up in that snapshot only.
     """
     ev = parse_action_messages(spark, base_dir).join(
         messages(spark, base_dir).select(*MESSAGE_KEYS, "msg_time"), MESSAGE_KEYS)
     snaps = snapshots(spark, base_dir)
     times = snaps.select("snapshot_id", "taken_at").distinct()
-    times = times.withColumn("_until", F.lead("taken_at").over(
-        Window.orderBy("taken_at", "snapshot_id")))
-    times = bounded_broadcast(times, 100_000)
-    in_force = ev.join(times, (ev.msg_time >= times.taken_at)
-                       & (times._until.isNull() | (ev.msg_time < times._until)), "inner")
+    # the snapshot in force at each message time: an as-of join without a key,
+    # partitioned by time bucket, so no event is compared with every snapshot
+    in_force = asof_join(ev, times.withColumn("_in_force", F.col("snapshot_id")), [],
+                         "msg_time", "taken_at", "snapshot_id", ["_in_force"], how="inner")
     dim = snaps.select(F.col("snapshot_id").alias("_sid"), F.col("user_key").alias("_key"),
                        "user_name", "user_age")
-    out = enrich(in_force, dim, [("snapshot_id", "_sid"), ("user_id", "_key")],
+    out = enrich(in_force, dim, [("_in_force", "_sid"), ("user_id", "_key")],
                  ["user_name", "user_age"], how="inner", max_broadcast_rows=SNAPSHOT_ROWS_LIMIT)
     return out.select(*MESSAGE_KEYS, "user_id", "event_time_text", "event_type", "product_id",
                       "user_name", "user_age")
