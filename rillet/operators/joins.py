@@ -169,3 +169,42 @@ def version_intervals(
             .where(~F.col("_c._dead"))
             .select(*keys, F.col(time).alias("valid_from"), "valid_to",
                     *[F.col("_c")[c].alias(c) for c in values]))
+
+
+def interval_lookup(
+    facts: DataFrame,
+    fact_time: str,
+    intervals: DataFrame,
+    start: str,
+    end: str,
+    values: Sequence[str],
+    bucket_seconds: int = 86400,
+    max_interval_rows: int = 1_000_000,
+) -> DataFrame:
+    """Attach to each fact the ``values`` of the interval ``[start, end)``
+    holding its time; facts in no interval are dropped.
+
+    For a small table of non-overlapping intervals (snapshot periods, price
+    lists).  Each interval is copied into the time buckets it covers and
+    broadcast after a size check, and facts join on their own bucket with the
+    range test as a residual: facts are never shuffled and each meets only the
+    few intervals of its bucket.  An open interval (null ``end``) runs to the
+    latest fact time.
+    """
+    from rillet.operators.enrich import bounded_broadcast
+
+    width = F.lit(bucket_seconds * 1_000_000)
+    latest = facts.agg(F.max(fact_time)).scalar()
+    iv = (intervals
+          .withColumn("_end", F.coalesce(F.col(end), latest + F.expr("INTERVAL 1 SECOND")))
+          .withColumn("_bk", F.explode(F.sequence(
+              F.floor(F.unix_micros(F.col(start)) / width).cast("long"),
+              F.floor(F.unix_micros(F.col("_end")) / width).cast("long"))))
+          .select(F.col(start).alias("_start"), "_end", "_bk",
+                  *[F.col(v).alias(f"_iv_{v}") for v in values]))
+    iv = bounded_broadcast(iv, max_interval_rows)
+    f = facts.withColumn("_fb", F.floor(F.unix_micros(F.col(fact_time)) / width).cast("long"))
+    cond = ((f["_fb"] == iv["_bk"]) & (f[fact_time] >= iv["_start"])
+            & (f[fact_time] < iv["_end"]))
+    return f.join(iv, cond, "inner").select(
+        *[f[c] for c in facts.columns], *[iv[f"_iv_{v}"].alias(v) for v in values])

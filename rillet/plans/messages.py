@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.enrich import enrich
-from rillet.operators.joins import asof_join
+from rillet.operators.joins import interval_lookup
 from rillet.operators.windows import tumble
 from rillet.plans.profiles import latest_snapshot, snapshots
 from rillet.sources.tables import read_table
@@ -92,14 +92,14 @@ def message_snapshot_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     snapshot times (an empty snapshot still counts), then the user is looked
     up in that snapshot only.
     """
-    ev = parse_action_messages(spark, base_dir).join(
-        messages(spark, base_dir).select(*MESSAGE_KEYS, "msg_time"), MESSAGE_KEYS)
+    ev = parse_json_events(messages(spark, base_dir), "msg_value", [*MESSAGE_KEYS, "msg_time"])
     snaps = snapshots(spark, base_dir)
-    times = snaps.select("snapshot_id", "taken_at").distinct()
-    # the snapshot in force at each message time: an as-of join without a key,
-    # partitioned by time bucket, so no event is compared with every snapshot
-    in_force = asof_join(ev, times.withColumn("_in_force", F.col("snapshot_id")), [],
-                         "msg_time", "taken_at", "snapshot_id", ["_in_force"], how="inner")
+    # each snapshot is in force from its time until the next snapshot's
+    periods = (snaps.select("snapshot_id", "taken_at").distinct()
+               .withColumn("_until", F.lead("taken_at").over(
+                   Window.orderBy("taken_at", "snapshot_id")))
+               .withColumn("_in_force", F.col("snapshot_id")))
+    in_force = interval_lookup(ev, "msg_time", periods, "taken_at", "_until", ["_in_force"])
     dim = snaps.select(F.col("snapshot_id").alias("_sid"), F.col("user_key").alias("_key"),
                        "user_name", "user_age")
     out = enrich(in_force, dim, [("_in_force", "_sid"), ("user_id", "_key")],
