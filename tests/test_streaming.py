@@ -330,3 +330,41 @@ def test_impression_click_changelog_nets_to_batch(spark, replay, base, full):
             F.when(F.col("click_id").isNotNull(), F.col("log_id")).alias("click_log_id"),
             "click_id", "click_params", "click_time")
     assert diff(got.collect(), expected.collect()) == ""
+
+
+def _released_subset(got, expected, time_of, final_mark):
+    """Emitted rows are exact, and every row the final watermark has passed is emitted."""
+    got_set, exp = {tuple(r) for r in got}, {tuple(r) for r in expected}
+    assert got_set <= exp
+    due = {tuple(r) for r in expected if time_of(r) <= final_mark}
+    assert due <= got_set and len(due) > 0
+
+
+def test_hourly_range_sum_stream(spark, replay, base):
+    import datetime as dt
+
+    from rillet.streaming import ordered
+
+    acts = _stream(spark, replay, base, "user_actions")
+    rows = _memory_rows(spark, _to_memory(ordered.product_hourly_range_sum(acts, delay="7 hours"),
+                                          "append"))
+    expected = batch_actions.product_hourly_range_sum(spark, base).collect()
+    last = max(r.event_time for r in spark.read.parquet(f"{base}/user_actions.parquet")
+               .select("event_time").collect())
+    _released_subset(rows, expected, lambda r: r.event_time, last - dt.timedelta(hours=8))
+
+
+def test_repeat_search_pairs_stream(spark, replay, base):
+    import datetime as dt
+
+    from rillet.streaming import ordered
+
+    acts = _stream(spark, replay, base, "user_actions")
+    rows = _memory_rows(spark, _to_memory(ordered.repeat_search_pairs(acts, delay="1 minute"),
+                                          "append"))
+    expected = batch_actions.repeat_search_pairs(spark, base).collect()
+    t = {r.action_id: r.ingest_time for r in spark.read.parquet(
+        f"{base}/user_actions.parquet").select("action_id", "ingest_time").collect()}
+    last = max(t.values())
+    _released_subset(rows, expected, lambda r: t[r.second_action_id],
+                     last - dt.timedelta(minutes=2))
