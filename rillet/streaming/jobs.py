@@ -554,3 +554,28 @@ def impression_click_changelog(impressions: DataFrame, clicks: DataFrame,
             .applyInPandasWithState(step, JOIN_CHANGELOG_SCHEMA,
                                     "has_imp boolean, show_params string, show_time timestamp, "
                                     "clicks string", "append", GroupStateTimeout.NoTimeout))
+
+
+def minute_top_skus(actions: DataFrame, out_path: str, checkpoint: str, n: int = 100,
+                    lateness: str = "6 hours") -> DataStreamWriter:
+    """Per one-minute window and action kind, the ``n`` products with the most
+    actions, written once per window when the watermark closes it.
+
+    Counts per ``(window, action, sku_id)`` are emitted in ``append`` mode only
+    for closed windows, so every micro-batch holds whole windows and is ranked
+    on its own, with no ranking state across batches.
+    """
+    from rillet.operators.ranking import top_n
+
+    a = (actions.where(F.col("sku_id").isNotNull())
+         .select("action_id", "action", "sku_id", "event_time")
+         .withWatermark("event_time", lateness)
+         .dropDuplicatesWithinWatermark(["action_id"]))
+    counts = tumble(a, "event_time", "1 minute", ["action", "sku_id"],
+                    [F.count(F.lit(1)).alias("cnt")])
+
+    def ranked(batch: DataFrame) -> DataFrame:
+        return top_n(batch, ["window_start", "action"], [F.col("cnt").desc(), F.col("sku_id")],
+                     n).select("window_start", "window_end", "action", "sku_id", "cnt")
+
+    return branch_writer(counts, {"top": ranked}, out_path, checkpoint)

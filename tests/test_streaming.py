@@ -368,3 +368,25 @@ def test_repeat_search_pairs_stream(spark, replay, base):
     last = max(t.values())
     _released_subset(rows, expected, lambda r: t[r.second_action_id],
                      last - dt.timedelta(minutes=2))
+
+
+def test_minute_top_skus_stream(spark, replay, base):
+    out = tempfile.mkdtemp(prefix="rillet-out-")
+    acts = _stream(spark, replay, base, "user_actions")
+    _run(jobs.minute_top_skus(acts, out, tempfile.mkdtemp(prefix="rillet-ck-"), n=3,
+                              lateness="7 hours"))
+    got = spark.read.parquet(f"{out}/top").drop("batch_id").collect()
+    exact = {}
+    for r in (batch_actions.distinct_actions(spark, base, "action", "sku_id", "event_time",
+                                             where=F.col("sku_id").isNotNull())
+              .groupBy(F.date_trunc("minute", "event_time").alias("w"), "action", "sku_id")
+              .count().collect()):
+        exact[(r.w, r.action, r.sku_id)] = r["count"]
+    assert got
+    per_group = {}
+    for r in got:
+        assert exact[(r.window_start, r.action, r.sku_id)] == r.cnt
+        per_group.setdefault((r.window_start, r.action), []).append(r.cnt)
+    for (w, a), kept in per_group.items():
+        counts = sorted((c for (w2, a2, s), c in exact.items() if w2 == w and a2 == a), reverse=True)
+        assert len(kept) == min(3, len(counts)) and min(kept) >= counts[len(kept) - 1]
