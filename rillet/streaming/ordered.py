@@ -155,3 +155,86 @@ def repeat_search_pairs(actions: DataFrame, delay: str = "1 minute") -> DataFram
                        horizon=delay)
     return ordered_release(a, ["user_id"], "ingest_time", "action_id",
                            ["action_id", "action", "sku_id"], step, PAIRS_SCHEMA, None)
+
+
+RUNS_SCHEMA = "user_id long, first_action_id long, last_action_id long, run_length long"
+
+
+def search_runs(actions: DataFrame, delay: str = "1 minute", min_length: int = 3) -> DataFrame:
+    """Each user's maximal runs of at least ``min_length`` consecutive
+    searches, emitted when a non-search ends the run; the open run is carried
+    in state."""
+
+    def step(key: tuple, ready: pd.DataFrame, context):
+        first, last, length = context if context else (None, None, 0)
+        out = []
+        for aid, kind in zip(ready["action_id"].tolist(), ready["action"].tolist()):
+            if kind == "search":
+                first = int(aid) if length == 0 else first
+                last, length = int(aid), length + 1
+            else:
+                if length >= min_length:
+                    out.append((int(key[0]), first, last, length))
+                first, last, length = None, None, 0
+        return (pd.DataFrame(out, columns=["user_id", "first_action_id", "last_action_id",
+                                           "run_length"]),
+                [first, last, length])
+
+    from rillet.streaming.jobs import without_copies
+
+    a = without_copies(actions.select("action_id", "user_id", "action", "ingest_time"),
+                       horizon=delay)
+    return ordered_release(a, ["user_id"], "ingest_time", "action_id", ["action_id", "action"],
+                           step, RUNS_SCHEMA, None)
+
+
+RUNNING_SUM_SCHEMA = "action_id long, user_id long, amount long, running_total long"
+
+
+def running_amount_sum(actions: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """Per priced action, the user's running sum of amounts in arrival order."""
+
+    def step(key: tuple, ready: pd.DataFrame, context):
+        amounts = ready["amount"].to_numpy(dtype="int64")
+        totals = np.cumsum(amounts) + (context or 0)
+        out = pd.DataFrame({"action_id": ready["action_id"].to_numpy(dtype="int64"),
+                            "user_id": int(key[0]), "amount": amounts,
+                            "running_total": totals})
+        return out, int(totals[-1])
+
+    from rillet.streaming.jobs import without_copies
+
+    a = without_copies(actions.where(F.col("amount").isNotNull())
+                       .select("action_id", "user_id", "amount", "ingest_time"), horizon=delay)
+    return ordered_release(a, ["user_id"], "ingest_time", "action_id", ["action_id", "amount"],
+                           step, RUNNING_SUM_SCHEMA, None)
+
+
+PAIR_SCHEMA = "user_id long, second_action_id long, avg_amount long"
+
+
+def pairwise_amount_average_ttl(actions: DataFrame, ttl_seconds: int = 10,
+                                delay: str = "1 minute") -> DataFrame:
+    """Pairs of a user's priced actions in arrival order, where a pending first
+    value is forgotten ``ttl_seconds`` of arrival time after it arrived."""
+    ttl = ttl_seconds * 1_000_000
+
+    def step(key: tuple, ready: pd.DataFrame, context):
+        pending = context
+        out = []
+        for aid, amount, t in zip(ready["action_id"].tolist(), ready["amount"].tolist(),
+                                  ready["_t"].tolist()):
+            if pending is not None and t - pending[1] < ttl:
+                total = pending[0] + int(amount)
+                out.append((int(key[0]), int(aid), total // 2 if total >= 0 else -((-total) // 2)))
+                pending = None
+            else:
+                pending = [int(amount), int(t)]
+        return pd.DataFrame(out, columns=["user_id", "second_action_id", "avg_amount"]), pending
+
+    from rillet.streaming.jobs import without_copies
+
+    a = without_copies(actions.where(F.col("amount").isNotNull())
+                       .select("action_id", "user_id", "amount", "ingest_time"), horizon=delay)
+    return ordered_release(a, ["user_id"], "ingest_time", "action_id", ["action_id", "amount"],
+                           step, PAIR_SCHEMA, None)

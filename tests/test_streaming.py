@@ -390,3 +390,36 @@ def test_minute_top_skus_stream(spark, replay, base):
     for (w, a), kept in per_group.items():
         counts = sorted((c for (w2, a2, s), c in exact.items() if w2 == w and a2 == a), reverse=True)
         assert len(kept) == min(3, len(counts)) and min(kept) >= counts[len(kept) - 1]
+
+
+@pytest.mark.parametrize("name,last_id", [("search_runs", "last_action_id"),
+                                          ("running_amount_sum", "action_id"),
+                                          ("pairwise_amount_average_ttl", "second_action_id")])
+def test_arrival_ordered_streams(spark, replay, base, name, last_id):
+    import datetime as dt
+
+    from rillet.streaming import ordered
+
+    acts = _stream(spark, replay, base, "user_actions")
+    rows = _memory_rows(spark, _to_memory(getattr(ordered, name)(acts), "append"))
+    expected = getattr(batch_actions, name)(spark, base).collect()
+    table = spark.read.parquet(f"{base}/user_actions.parquet").select(
+        "action_id", "user_id", "ingest_time").distinct().collect()
+    t = {r.action_id: r.ingest_time for r in table}
+    last = max(t.values())
+    if name == "search_runs":
+        # a run is known once the user's next action is released; a run at the
+        # end of a user's actions is never closed
+        later = {}
+        for r in sorted(table, key=lambda r: r.action_id):
+            later.setdefault(r.user_id, []).append(r.action_id)
+        far = last + dt.timedelta(days=1)
+
+        def time_of(r):
+            ids = later[r.user_id]
+            nxt = [i for i in ids if i > r.last_action_id]
+            return t[nxt[0]] if nxt else far
+    else:
+        def time_of(r):
+            return t[r[last_id]]
+    _released_subset(rows, expected, time_of, last - dt.timedelta(minutes=5))
