@@ -5,11 +5,10 @@ written as a window partitioned by the key.  That puts every row of a key in
 one task, so a key holding a third of the data holds a third of the job.
 
 ``ordered_scan`` splits each key's sequence into buckets of the order (for
-example ranges of an arrival id, or hours of event time) and works in two
-levels:
+example ranges of an arrival id, or hours of event time) and works in three
+steps:
 
-1. a per-``(key, bucket)`` summary (sum, max, first row, last row, ...), which
-   Spark aggregates partially on the map side;
+1. a per-``(key, bucket)`` summary (sum, max, first row, last row, ...);
 2. a prefix over the summaries of each key, ordered by bucket; this window
    holds one row per bucket, not one per event;
 3. a window partitioned by ``(key, bucket)`` over the rows themselves, seeded
