@@ -48,7 +48,7 @@ def ordered_release(df: DataFrame, keys: Sequence[str], time_col: str, order: st
             context = json.loads(ctx_text) if ctx_text else None
         else:
             held, context = None, None
-        parts = [] if state.hasTimedOut else [b[[*cols, "_t"]] for b in batches]
+        parts = [] if state.hasTimedOut else [b[[*cols, "_t"]] for b in batches if len(b)]
         if held is not None and len(held):
             parts.append(held)
         rows = pd.concat(parts) if parts else pd.DataFrame(columns=[*cols, "_t"])
@@ -238,3 +238,103 @@ def pairwise_amount_average_ttl(actions: DataFrame, ttl_seconds: int = 10,
                        .select("action_id", "user_id", "amount", "ingest_time"), horizon=delay)
     return ordered_release(a, ["user_id"], "ingest_time", "action_id", ["action_id", "amount"],
                            step, PAIR_SCHEMA, None)
+
+
+SHARD_WINDOW_SCHEMA = ("window_start timestamp, window_end_ms long, sum_part long, "
+                       "has_value boolean, users_part long")
+
+
+def daily_cumulative_spend(actions: DataFrame, out_path: str, checkpoint: str,
+                           delay: str = "5 seconds", step_seconds: int = 5,
+                           shards: int = 64, alert_above: int = 10000):
+    """Daily cumulative purchase windows ``[D, D + k * step)``, each written
+    once when the event-time watermark passes its end.
+
+    Buyers are split into ``shards`` by a hash of the user id, so the set of a
+    day's buyers never sits in one task: state is keyed by ``(day, shard)``,
+    and each shard keeps its running sum, the buyers it has seen that day, and
+    rows not yet inside a closed window.  When the watermark passes window
+    ends, every shard holding the day emits its partial values for those
+    windows in the same micro-batch; the micro-batch writer adds the shards
+    up.  Rows later than ``delay`` are dropped.  Windows go to
+    ``out_path/windows`` and those whose sum is strictly above
+    ``alert_above`` also to ``out_path/alerts``.
+    """
+    from rillet.streaming.sinks import branch_writer
+
+    step_us = step_seconds * 1_000_000
+    day_us = 86_400_000_000
+    steps = day_us // step_us
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame],
+            state: GroupState) -> Iterator[pd.DataFrame]:
+        day = int(key[0])
+        if state.exists:
+            held_text, seen_text, done, cum_sum, has_value, started = state.get
+            held = pd.read_json(_io(held_text), orient="split") if held_text else None
+            seen = set(json.loads(seen_text))
+        else:
+            held, seen, done, cum_sum, has_value, started = None, set(), 0, 0, False, None
+        parts = [] if state.hasTimedOut else [b[["action_id", "user_id", "amount", "_t"]]
+                                              for b in batches if len(b)]
+        if held is not None and len(held):
+            parts.append(held)
+        rows = (pd.concat(parts).drop_duplicates("action_id") if parts
+                else pd.DataFrame(columns=["action_id", "user_id", "amount", "_t"]))
+        start = day * day_us
+        mark = state.getCurrentWatermarkMs() * 1000
+        closed = int(min(steps, max(0, (mark - start) // step_us)))
+        k = ((rows["_t"].astype("int64") - start) // step_us + 1) if len(rows) else pd.Series([], dtype="int64")
+        now = rows[k <= closed]
+        rest = rows[k > closed]
+        out = []
+        if closed > done:
+            slices = {}
+            for kk, g in now.assign(_k=k[k <= closed]).groupby("_k"):
+                slices[int(kk)] = g
+            if slices and started is None:
+                started = min(slices)
+            for w in range(max(done + 1, started or steps + 1), closed + 1):
+                g = slices.get(w)
+                if g is not None:
+                    vals = g["amount"].dropna()
+                    if len(vals):
+                        cum_sum, has_value = cum_sum + int(vals.astype("int64").sum()), True
+                    seen.update(int(u) for u in g["user_id"])
+                out.append((w, cum_sum, has_value, len(seen)))
+            done = closed
+        if out:
+            ks = np.array([o[0] for o in out], dtype="int64")
+            yield pd.DataFrame({
+                "window_start": pd.to_datetime(start, unit="us"),
+                "window_end_ms": start // 1000 + ks * (step_us // 1000),
+                "sum_part": [o[1] for o in out], "has_value": [o[2] for o in out],
+                "users_part": [o[3] for o in out]})
+        if done >= steps:
+            state.remove()
+            return
+        state.update((rest.to_json(orient="split", index=False) if len(rest) else None,
+                      json.dumps(sorted(seen)), done, cum_sum, has_value, started))
+        state.setTimeoutTimestamp(max((start + (done + 1) * step_us) // 1000, mark // 1000 + 1))
+
+    purchases = (actions.where(F.col("action") == "purchase")
+                 .select("action_id", "user_id", "amount", "event_time")
+                 .withColumn("_t", F.unix_micros("event_time"))
+                 .withColumn("_day", F.floor(F.col("_t") / F.lit(day_us)).cast("long"))
+                 .withColumn("_shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)))
+                 .withWatermark("event_time", delay))
+    partial = (purchases.groupBy("_day", "_shard")
+               .applyInPandasWithState(run, SHARD_WINDOW_SCHEMA,
+                                       "held string, seen string, done long, cum_sum long, "
+                                       "has_value boolean, started long", "append",
+                                       GroupStateTimeout.EventTimeTimeout))
+
+    def windows(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy("window_start", "window_end_ms")
+                .agg(F.when(F.max("has_value"), F.sum("sum_part")).cast("long").alias("sum_amount"),
+                     F.sum("users_part").cast("long").alias("distinct_users")))
+
+    return branch_writer(partial, {
+        "windows": windows,
+        "alerts": lambda b: windows(b).where(F.col("sum_amount") > alert_above),
+    }, out_path, checkpoint)

@@ -423,3 +423,24 @@ def test_arrival_ordered_streams(spark, replay, base, name, last_id):
         def time_of(r):
             return t[r[last_id]]
     _released_subset(rows, expected, time_of, last - dt.timedelta(minutes=5))
+
+
+def test_daily_cumulative_spend_stream(spark, replay, base):
+    import datetime as dt
+
+    from rillet.streaming import ordered
+
+    out = tempfile.mkdtemp(prefix="rillet-out-")
+    acts = _stream(spark, replay, base, "user_actions")
+    _run(ordered.daily_cumulative_spend(acts, out, tempfile.mkdtemp(prefix="rillet-ck-"),
+                                        delay="7 hours", shards=4))
+    got = spark.read.parquet(f"{out}/windows").drop("batch_id").collect()
+    expected = batch_actions.daily_cumulative_spend(spark, base).collect()
+    # the watermark follows the purchases the job reads
+    last = max(r.event_time for r in spark.read.parquet(f"{base}/user_actions.parquet")
+               .where("action = 'purchase'").select("event_time").collect())
+    mark_ms = int((last - dt.timedelta(hours=7)).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    _released_subset(got, expected, lambda r: r.window_end_ms, mark_ms - 10_000)
+    alerts = spark.read.parquet(f"{out}/alerts").drop("batch_id").collect()
+    assert {tuple(r) for r in alerts} == {tuple(r) for r in got if r.sum_amount is not None
+                                          and r.sum_amount > 10000}
