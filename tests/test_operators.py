@@ -198,7 +198,8 @@ def test_param_pairs(spark):
 
 
 def test_tokenizers(spark):
-    lines = [("Red Green  Blue ",), ("",), ("   ",), ("café\tnoël,x",), (None,), (",a",)]
+    lines = [("Red Green  Blue ",), ("",), ("   ",), ("café\tnoël,x",), (None,), (",a",),
+             ("a \n",)]
     df = spark.createDataFrame(lines, "line string")
     rows = df.select(text.lower_words(F.col("line")).alias("lw"),
                      text.word_tokens(F.col("line")).alias("wt"),
@@ -211,6 +212,8 @@ def test_tokenizers(spark):
     assert rows[3].lw == ["caf", "no", "l", "x"] and rows[3].ws == ["café", "noël,x"]
     assert rows[4].lw is None and rows[4].st is None
     assert rows[5].wt == ["", "a"]
+    # a space before a final line break is not trailing
+    assert rows[6].st == ["a", "\n"] and rows[6].ws == ["a"]
 
 
 def test_lookup_enrich_misses_timeouts_and_order(spark):
