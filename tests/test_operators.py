@@ -290,3 +290,21 @@ def test_read_delimited_types_and_rejects(spark):
                                                          (6, 10, "", -4)]
     assert sorted(r.n for r in rejected_lines(df, "line", ["n"], fields=fields).collect()) == \
         [2, 3, 5]
+
+
+def test_interval_lookup_boundaries_and_open_end(spark):
+    from rillet.operators.joins import interval_lookup
+
+    day = 86400
+    periods = spark.createDataFrame([(1, 100, 200), (2, 200, 3 * day), (3, 3 * day, None)],
+                                    "sid int, s long, e long").select(
+        "sid", F.timestamp_seconds("s").alias("start"),
+        F.timestamp_seconds("e").alias("end"))
+    facts = spark.createDataFrame([(1, 50), (2, 100), (3, 199), (4, 200), (5, 2 * day + 7),
+                                   (6, 3 * day), (7, 9 * day)], "fid int, t long").withColumn(
+        "ts", F.timestamp_seconds("t"))
+    for bucket in (60, 86400):
+        got = {r.fid: r.sid for r in interval_lookup(facts, "ts", periods, "start", "end",
+                                                     ["sid"], bucket_seconds=bucket).collect()}
+        # before the first interval: no row; starts are inclusive, ends exclusive
+        assert got == {2: 1, 3: 1, 4: 2, 5: 2, 6: 3, 7: 3}
