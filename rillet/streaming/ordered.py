@@ -338,3 +338,33 @@ def daily_cumulative_spend(actions: DataFrame, out_path: str, checkpoint: str,
         "windows": windows,
         "alerts": lambda b: windows(b).where(F.col("sum_amount") > alert_above),
     }, out_path, checkpoint)
+
+
+HOLDER_SCHEMA = ("action_id long, user_id long, holder_action_id long, holder_amount long, "
+                 "holder_sku_id string, holder_action string")
+
+
+def running_max_by_amount(actions: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """Per priced action, the user's action holding the largest amount so far
+    in arrival order (the earliest wins ties); the holder is carried in
+    state."""
+
+    def step(key: tuple, ready: pd.DataFrame, context):
+        holder = context
+        out = []
+        for r in ready.itertuples(index=False):
+            amount = int(r.amount)
+            if holder is None or amount > holder[1]:
+                sku = None if pd.isna(r.sku_id) else r.sku_id
+                holder = [int(r.action_id), amount, sku, r.action]
+            out.append((int(r.action_id), int(key[0]), *holder))
+        return pd.DataFrame(out, columns=["action_id", "user_id", "holder_action_id",
+                                          "holder_amount", "holder_sku_id", "holder_action"]), holder
+
+    from rillet.streaming.jobs import without_copies
+
+    a = without_copies(actions.where(F.col("amount").isNotNull())
+                       .select("action_id", "user_id", "amount", "sku_id", "action", "ingest_time"),
+                       horizon=delay)
+    return ordered_release(a, ["user_id"], "ingest_time", "action_id",
+                           ["action_id", "amount", "sku_id", "action"], step, HOLDER_SCHEMA, None)

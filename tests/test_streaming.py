@@ -394,6 +394,7 @@ def test_minute_top_skus_stream(spark, replay, base):
 
 @pytest.mark.parametrize("name,last_id", [("search_runs", "last_action_id"),
                                           ("running_amount_sum", "action_id"),
+                                          ("running_max_by_amount", "action_id"),
                                           ("pairwise_amount_average_ttl", "second_action_id")])
 def test_arrival_ordered_streams(spark, replay, base, name, last_id):
     import datetime as dt
