@@ -155,7 +155,8 @@ def version_intervals(
     time only the last counts.  Every change that is not a tombstone starts a
     version at its time, valid until the next change of the key (version or
     tombstone); ``valid_to`` is null for the open version.  The change feed
-    of a reference table is small per key, so a window per key is bounded.
+    of a slowly changing dimension is small per key, so a window per key is
+    bounded.
     """
     keys = list(keys)
     last_per_time = (changes

@@ -81,7 +81,7 @@ def test_sample_three_actions(spark, base):
 
 
 def _java_split(s, pattern):
-    """Reference split: keep leading and inner empty tokens, drop trailing ones."""
+    """Expected split: keep leading and inner empty tokens, drop trailing ones."""
     if s == "":
         return [""]
     parts = re.split(pattern, s)
