@@ -2,8 +2,8 @@
 
 Each function takes streaming DataFrames (see ``rillet.streaming.sources``)
 and returns either a streaming DataFrame to start with a sink of the
-caller's choice, or a ready ``DataStreamWriter`` when the job's output
-job defines its sink (upserts, quarantine, merge).  Given all the input,
+caller's choice, or a ready ``DataStreamWriter`` when the job defines its
+own sink (upserts, quarantine, merge).  Given all the input,
 each reaches the same table as its batch form in ``rillet.plans``.
 
 Re-delivered copies of an action share its arrival time, so dropping them
