@@ -1,10 +1,11 @@
-"""Property tests: the bucketed scan equals a brute-force scan for any input
-and any bucket width."""
+"""Property tests: the bucketed scan and the as-of join equal brute-force
+versions for any input, bucket size and partitioning."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rillet.operators.joins import asof_join
 from rillet.operators.scan import Previous, Running, id_bucket, ordered_scan
 
 rows_strategy = st.lists(
@@ -42,3 +43,41 @@ def test_scan_matches_brute_force(spark, rows, width, parts):
                      previous=[Previous("prev_v", F.col("v"))])
     got = {r.seq: (r.sum_v, r.max_v, r.n, r.prev_v, r.first_v) for r in s.collect()}
     assert got == brute_force(rows)
+
+
+versions_strategy = st.lists(
+    st.tuples(st.integers(0, 2), st.integers(0, 30), st.one_of(st.none(), st.integers(0, 9)),
+              st.booleans()),
+    max_size=15)
+facts_strategy = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 2)), st.integers(0, 35)),
+                          min_size=1, max_size=20)
+
+
+def asof_brute_force(versions, facts):
+    out = {}
+    for fid, (key, t) in enumerate(facts):
+        best = None
+        for seq, (vk, vt, value, dead) in enumerate(versions):
+            if key is not None and vk == key and vt <= t and (best is None or (vt, seq) > best[0]):
+                best = ((vt, seq), value, dead)
+        out[fid] = None if best is None or best[2] else ("v", best[1])
+    return out
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(versions=versions_strategy, facts=facts_strategy, bucket=st.integers(1, 20))
+def test_asof_join_matches_brute_force(spark, versions, facts, bucket):
+    v = spark.createDataFrame([(k, t, val, dead, seq) for seq, (k, t, val, dead) in
+                               enumerate(versions)],
+                              "k int, t long, val int, dead boolean, seq long"
+                              ).withColumn("vt", F.timestamp_seconds("t"))
+    f = spark.createDataFrame([(fid, k, t) for fid, (k, t) in enumerate(facts)],
+                              "fid long, k int, t long").withColumn("ft", F.timestamp_seconds("t"))
+    got = asof_join(f, v, ["k"], "ft", "vt", "seq", ["val"],
+                    ends_version=F.col("dead"), how="left", bucket_seconds=bucket).collect()
+    live = asof_join(f, v.withColumn("_one", F.lit(1)), ["k"], "ft", "vt", "seq", ["_one"],
+                     ends_version=F.col("dead"), how="inner", bucket_seconds=bucket).collect()
+    matched = {r.fid for r in live}
+    result = {r.fid: (("v", r.val) if r.fid in matched else None) for r in got}
+    assert result == asof_brute_force(versions, facts)
