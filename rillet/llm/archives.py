@@ -12,14 +12,13 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import cut, split_by_ids
+from rillet.llm.common import cut, discard, new_path, split_by_ids
 from rillet.sources.tables import read_table
 
 MAGIC = "WARC/1.1\r\n"
@@ -228,10 +227,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     payload, for a revisit that of the response it refers to), ``record_type``,
     ``refers_to`` and ``verified``, whether the payload has the digest that its
     header claims.  The archives are removed once they are read."""
-    context = spark.sparkContext
     pages = read_table(spark, base_dir, "pages")
-    cut(spark.range(0))
-    path = f"{context.getCheckpointDir()}/archives-{uuid.uuid4()}"
+    path = new_path(spark, "archives")
     write_archives(pages, path)
     kind = pages.schema["page_id"].dataType
     records = read_archives(spark, path).select(
@@ -244,6 +241,5 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
         "page_id", F.coalesce("_bytes", "bytes").alias("payload_bytes"),
         F.coalesce("_digest", "digest").alias("payload_digest"), F.col("type").alias("record_type"),
         "refers_to", (F.coalesce("_digest", "digest") == F.col("claimed")).alias("verified")))
-    folder = context._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+    discard(spark, path)
     return described

@@ -4,11 +4,12 @@ links inside buckets, connected groups and a fixed-size id filter."""
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows of one bucket that are compared in one piece; larger buckets are split.
@@ -19,17 +20,34 @@ HELD_EDGES = 1_000_000
 FILTER_BITS = 1 << 23
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder, so a
-    lost executor costs no recomputation and later steps start from files.
+def shared_folder(spark: SparkSession) -> str:
+    """Folder that the driver and all executors see.
 
-    The folder is the one ``spark.checkpoint.dir`` names; only where it is
-    unset is a temporary one made."""
-    spark = df.sparkSession
+    It is the one ``spark.checkpoint.dir`` names; only where that is unset is
+    a temporary one made."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
                                  or tempfile.mkdtemp(prefix="checkpoint-"))
+    return context.getCheckpointDir()
+
+
+def new_path(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4()}"
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made at a ``new_path``."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder, so a lost executor
+    costs no recomputation and later steps start from files."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
@@ -225,3 +243,11 @@ def split_by_ids(rows: DataFrame, id_col: str, ids: DataFrame,
               .withColumn("_may", F.expr("coalesce(shiftrightunsigned(_set, _bit) & 1L, 0L) = 1")))
     return (marked.where("_may").select(*rows.columns),
             marked.where("not _may").select(*rows.columns))
+
+
+def without_ids(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """Rows whose id is not in the one column of ``ids``; only rows that the
+    filter can't clear are shuffled."""
+    ids = cut(ids.distinct())
+    maybe, clear = split_by_ids(rows, id_col, ids)
+    return clear.union(maybe.join(ids.toDF("_gone"), F.col(id_col) == F.col("_gone"), "left_anti"))
