@@ -138,7 +138,8 @@ def bucket_links(keyed: DataFrame, distance: int, payload: str | None = None,
     ``(a, b)``: for each cell a forest with the connectivity of all its links,
     so a group of n rows gives fewer than n edges.
     """
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = cut(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    keyed, _ = split_by_ids(keyed, "key", sizes.select("key"))
     shares = F.ceil(F.col("n") / cell_rows).cast("int")
     own = F.pmod(F.xxhash64("node"), shares)
     rows = (keyed.join(sizes, "key")
