@@ -14,6 +14,8 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,20 +161,24 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
 def reachable(links: DataFrame) -> DataFrame:
     """``(file, at)`` of the candidates on the chain from offset 0 of each file.
 
-    Every round doubles the jumps, so a file of n records takes log n rounds."""
-    jumps = cut(links.where("length > 0").select("file", "at", "next"))
-    nodes = jumps.select("file", "at")
-    found = cut(nodes.where("at = 0"))
-    while True:
-        steps = jumps.withColumnRenamed("next", "to")
-        more = (found.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at"))
-                .join(nodes, ["file", "at"]))
-        grown = cut(found.union(more))
-        if grown.count() == found.count():
-            return found
-        found = grown
-        jumps = cut(jumps.join(steps.select("file", F.col("at").alias("next"), "to"),
-                               ["file", "next"]).select("file", "at", F.col("to").alias("next")))
+    A file's candidates are three numbers each and bounded by its size, so each
+    file is one group.  Every round doubles the jumps: n records take log n."""
+
+    def chain(rows: pd.DataFrame) -> pd.DataFrame:
+        at = np.sort(rows["at"].to_numpy())
+        after = rows.sort_values("at")["next"].to_numpy()
+        jump = np.searchsorted(at, after)
+        # Place n stands for the end: a successor that is no candidate.
+        jump = np.append(np.where(np.append(at, -1)[jump] == after, jump, len(at)), len(at))
+        reached = np.zeros(len(at) + 1, bool)
+        reached[0] = at[0] == 0
+        for _ in range(len(at).bit_length()):
+            reached[jump[reached]] = True
+            jump = jump[jump]
+        return pd.DataFrame({"file": rows["file"].iloc[0], "at": at[reached[:-1]]})
+
+    return (links.where("length > 0").select("file", "at", "next")
+            .groupBy("file").applyInPandas(chain, "file string, at long"))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
