@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -85,6 +86,12 @@ class Segmenter(dict):
     def __init__(self, model: PieceModel) -> None:
         super().__init__()
         self.model = model
+        #: Score of every piece and of every start of a piece; a start that is
+        #: no piece itself can't be reached, a single character is spelled.
+        self.starts = {piece[:n]: UNREACHED * 2 for piece in model.scores
+                       for n in range(1, len(piece))}
+        self.starts |= {c: model.byte_score * len(c.encode()) for c in self.starts if len(c) == 1}
+        self.starts |= {piece: score for piece, (score, _) in model.scores.items()}
         crossing = any(" " in piece.lstrip(" ") for piece in model.scores)
         feeds = any("\n" in piece for piece in model.scores)
         #: Parts of a text that no piece reaches across.
@@ -94,15 +101,20 @@ class Segmenter(dict):
     def scores(self, text: str) -> tuple[list[int], list[int]]:
         """Best score of every prefix, and the length of its last piece.  Of
         equal scores the longest last piece wins."""
-        known, longest, rare = self.model.scores, self.model.longest, self.model.byte_score
-        best, last = [0], [0]
-        for end in range(1, len(text) + 1):
-            top, size = best[end - 1] + rare * len(text[end - 1].encode()), 1
-            for start in range(max(0, end - longest), end):
-                if (found := known.get(text[start:end])) and best[start] + found[0] > top:
-                    top, size = best[start] + found[0], end - start
-            best.append(top)
-            last.append(size)
+        starts, n = self.starts, len(text)
+        best, last = [0] + [UNREACHED] * n, [0] * (n + 1)
+        for start in range(n):
+            base = best[start]
+            for end in range(start + 1, n + 1):
+                score = starts.get(text[start:end])
+                if score is None:  # no piece begins so
+                    if end == start + 1:
+                        score = self.model.byte_score * len(text[start].encode())
+                        if base + score > best[end]:
+                            best[end], last[end] = base + score, 1
+                    break
+                if base + score > best[end]:
+                    best[end], last[end] = base + score, end - start
         return best, last
 
     def __missing__(self, word: str) -> bytes:
@@ -116,7 +128,7 @@ class Segmenter(dict):
             ids.extend([found[1]] if found else
                        [self.model.byte_ids[b] for b in reversed(part.encode())])
             end -= last[end]
-        self[word] = out = np.array(ids[::-1], np.int32).tobytes()
+        self[word] = out = array("i", reversed(ids)).tobytes()
         return out
 
     def ids(self, text: str) -> np.ndarray:
