@@ -124,6 +124,24 @@ conv AS (SELECT o.order_id, o.price, o.currency, o.order_time, v.conversion_rate
 ORDER_CURRENCY_CONVERSION_SQL = _CHANGES_SQL + _VERSIONS_SQL + _CONVERSION_SQL + "SELECT * FROM conv"
 
 
+def orders_with_rate_inner(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders with the rate in force at their time; orders without one are dropped.
+    A rate in force may be null, and such orders stay."""
+    orders = read_table(spark, base_dir, "currency_orders").select(
+        "order_id", "price", "currency", "order_time")
+    return asof_join(orders, _rate_changes_for_versions(spark, base_dir), ["currency"], "order_time",
+                     "source_time", "feed_offset", ["conversion_rate"],
+                     ends_version=F.col("change_kind") == "-D", how="inner", drop_copies=True
+                     ).select("order_id", "price", "currency", "conversion_rate", "order_time")
+
+
+ORDERS_WITH_RATE_INNER_SQL = _CHANGES_SQL + _VERSIONS_SQL + """
+SELECT DISTINCT o.order_id, o.price, o.currency, v.conversion_rate, o.order_time
+FROM currency_orders o JOIN versions v ON v.currency = o.currency AND v.valid_from <= o.order_time
+  AND (v.valid_to IS NULL OR o.order_time < v.valid_to)
+"""
+
+
 def converted_order_totals_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day and currency: orders, converted orders, and the converted total."""
     conv = order_currency_conversion(spark, base_dir)

@@ -29,9 +29,14 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def decode_json(text: Column, schema: T.StructType) -> Column:
-    """``from_json`` in permissive mode with the corrupt-record field of ``schema``."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE",
-                                      "columnNameOfCorruptRecord": CORRUPT})
+    """The one JSON object that ``text`` consists of, or null.
+
+    The text is read as the content of an array: text after the object, a
+    second object or single quotes then make it invalid or longer than one."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema),
+                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                         "allowSingleQuotes": "false"})
+    return F.when(F.size(items) == 1, items[0])
 
 
 def _event_columns(df: DataFrame, value_col: str) -> DataFrame:

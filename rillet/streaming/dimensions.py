@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rillet.operators.enrich import enrich
 from rillet.sources.topics import parse_json_events, rejected_json_events
+from rillet.streaming.jobs import without_copies
 from rillet.streaming.sinks import branch_writer
 
 
@@ -53,11 +54,11 @@ def cached_profile_names(actions: DataFrame, profiles: RefreshingDimension, out_
     def named(batch: DataFrame) -> DataFrame:
         dim = profiles.get(batch.sparkSession).select(F.col("user_id").alias("_uid"),
                                                       "user_name")
-        acts = batch.select("action_id", "user_id").dropDuplicates(["action_id"])
-        return enrich(acts, dim, [("user_id", "_uid")], ["user_name"], how="left",
+        return enrich(batch.select("action_id", "user_id"), dim, [("user_id", "_uid")], ["user_name"], how="left",
                       default=F.lit(""))
 
-    return branch_writer(actions, {"actions": named}, out_path, checkpoint)
+    once = without_copies(actions.select("action_id", "user_id", "ingest_time"))
+    return branch_writer(once, {"actions": named}, out_path, checkpoint)
 
 
 def snapshot_enrich(messages: DataFrame, snapshot: RefreshingDimension, out_path: str,

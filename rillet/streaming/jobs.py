@@ -473,7 +473,8 @@ def _clicks_from_state(text: str | None) -> pd.DataFrame:
 
     if not text:
         return pd.DataFrame(columns=["click_id", "click_params", "click_time"])
-    seen = pd.read_json(io.StringIO(text), orient="records", convert_dates=False)
+    seen = pd.read_json(io.StringIO(text), orient="records", convert_dates=False,
+                        dtype=False)
     seen["click_time"] = pd.to_datetime(seen["click_time"], utc=True).dt.tz_localize(None)
     return seen
 

@@ -44,7 +44,7 @@ def ordered_release(df: DataFrame, keys: Sequence[str], time_col: str, order: st
             state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             buffered, ctx_text = state.get
-            held = pd.read_json(_io(buffered), orient="split") if buffered else None
+            held = pd.read_json(_io(buffered), orient="split", dtype=False, convert_dates=False) if buffered else None
             context = json.loads(ctx_text) if ctx_text else None
         else:
             held, context = None, None
@@ -271,7 +271,7 @@ def daily_cumulative_spend(actions: DataFrame, out_path: str, checkpoint: str,
         day = int(key[0])
         if state.exists:
             held_text, seen_text, done, cum_sum, has_value, started = state.get
-            held = pd.read_json(_io(held_text), orient="split") if held_text else None
+            held = pd.read_json(_io(held_text), orient="split", dtype=False, convert_dates=False) if held_text else None
             seen = set(json.loads(seen_text))
         else:
             held, seen, done, cum_sum, has_value, started = None, set(), 0, 0, False, None
@@ -282,7 +282,9 @@ def daily_cumulative_spend(actions: DataFrame, out_path: str, checkpoint: str,
         rows = (pd.concat(parts).drop_duplicates("action_id") if parts
                 else pd.DataFrame(columns=["action_id", "user_id", "amount", "_t"]))
         start = day * day_us
-        mark = state.getCurrentWatermarkMs() * 1000
+        # A timer fires only once the watermark is past it, so a window whose end
+        # the watermark just touches stays open until then, in every shard.
+        mark = state.getCurrentWatermarkMs() * 1000 - 1000
         closed = int(min(steps, max(0, (mark - start) // step_us)))
         k = ((rows["_t"].astype("int64") - start) // step_us + 1) if len(rows) else pd.Series([], dtype="int64")
         now = rows[k <= closed]

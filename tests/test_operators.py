@@ -2,6 +2,7 @@
 gaps, tombstones) and tiny buckets that force carries between buckets."""
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from rillet.operators.joins import asof_join, interval_join, version_intervals
 from rillet.operators.patterns import adjacent_pairs, runs
 from rillet.operators.routing import even_odd, route
 from rillet.operators.scan import Previous, Running, id_bucket, ordered_scan, position
+from rillet.sources.topics import parse_json_events, rejected_json_events
 from rillet.operators.windows import (count_window_average, count_window_average_ttl, cumulate,
                                       range_sum)
 
@@ -22,13 +24,28 @@ def ts(seconds):
     return T0 + dt.timedelta(seconds=seconds)
 
 
-TRIPLES = [(1, 0, 1, 0), (2, 0, 1, 1), (3, 0, 2, 2), (4, 0, 1, 3), (5, 1, 2, 5), (6, 1, 2, 9),
-           (7, 1, 2, 11), (8, 1, 2, 13), (9, 0, 2, 1), (10, 2, 0, 7)]
+# Sensor readings made up for the test: seq, sensor, level, load.  Sensor 4 has
+# a tied highest level, sensor 6 a single reading.
+READINGS = [(10, 4, 17, 250), (20, 4, 23, 90), (30, 9, 8, 41), (40, 4, 23, 310), (50, 4, 5, 12),
+            (60, 9, 8, 77), (70, 9, 31, 6), (80, 6, 2, 1000)]
+
+
+def running_by_loop(rows):
+    """The running values that a loop over the rows gives."""
+    seen, out = {}, {}
+    for seq, sensor, level, load in rows:
+        earlier = seen.setdefault(sensor, [])
+        before = earlier[-1][1] if earlier else None
+        earlier.append((level, load))
+        top = max(level for level, _ in earlier)
+        holder = next(load for level, load in earlier if level == top)
+        out[seq] = (top, earlier[0][1], sum(x for _, x in earlier), holder, len(earlier), before)
+    return out
 
 
 def test_running_max_first_sum_and_max_by(spark):
-    df = spark.createDataFrame(TRIPLES, "seq long, k int, a int, v int")
-    for width in (1, 2, 3, 100):
+    df = spark.createDataFrame(READINGS, "seq long, k int, a int, v int")
+    for width in (1, 20, 30, 1000):
         s = ordered_scan(df, ["k"], [F.col("seq")], id_bucket("seq", width), running=[
             Running("max_a", "max", F.col("a")),
             Running("first_v", "first", F.col("v")),
@@ -38,48 +55,45 @@ def test_running_max_first_sum_and_max_by(spark):
             previous=[Previous("prev_v", F.col("v"))])
         got = {r.seq: (r.max_a, r.first_v, r.sum_v, r.holder.v, r.pos, r.prev_v)
                for r in s.collect()}
-        assert got[3] == (2, 0, 3, 2, 3, 1)
-        assert got[4] == (2, 0, 6, 2, 4, 2)
-        # a later tie on the maximum keeps the earlier holder
-        assert got[9] == (2, 0, 7, 2, 5, 3)
-        assert got[8] == (2, 5, 38, 5, 4, 11)
-        assert got[10] == (0, 7, 7, 7, 1, None)
+        assert got == running_by_loop(READINGS)
 
 
 def test_count_window_pairs_and_ttl(spark):
-    rows = [(1, 1, 3, 0), (2, 1, 5, 1), (3, 1, 7, 2), (4, 1, 5, 3), (5, 1, 2, 4),
-            (6, 2, -3, 0), (7, 2, -4, 1), (8, 3, 10, 0), (9, 3, 20, 11), (10, 3, 30, 12)]
+    # seq, key, value, seconds: an odd value stays pending, one waits too long
+    rows = [(3, 12, 40, 0), (5, 12, 45, 4), (8, 12, 9, 5), (9, 12, 18, 30), (11, 12, 26, 33),
+            (12, 77, -9, 0), (15, 77, -6, 2)]
     df = (spark.createDataFrame(rows, "seq long, k long, v long, t long")
           .withColumn("clock", F.timestamp_seconds("t")))
-    for width in (1, 3, 100):
+    for width in (1, 4, 100):
         got = {(r.k, r.second, r.avg) for r in count_window_average(
             df, ["k"], "seq", "v", 2, id_bucket("seq", width), "second", "avg").collect()}
-        assert got == {(1, 2, 4), (1, 4, 6), (2, 7, -3), (3, 9, 15)}
+        assert got == {(12, 5, 42), (12, 9, 13), (77, 15, -7)}
         ttl = {(r.k, r.second, r.avg) for r in count_window_average_ttl(
             df, ["k"], "seq", "v", "clock", 10, id_bucket("seq", width), "second", "avg").collect()}
-        # key 3: the pending 10 expires before 20 arrives; 20 and 30 pair
-        assert ttl == {(1, 2, 4), (1, 4, 6), (2, 7, -3), (3, 10, 25)}
+        # the pending 9 expires before 18 arrives, so 18 and 26 pair
+        assert ttl == {(12, 5, 42), (12, 11, 22), (77, 15, -7)}
 
 
-SEARCHES = [(1, "A", "coat"), (2, "A", "hat"), (3, "A", "hat"), (4, "A", "hat"), (5, "B", "clothes"),
-            (6, "A", "shoes"), (7, "A", "shoes"), (8, "C", "hat"), (9, "C", "hat"), (10, "C", "hat"),
-            (11, "A", "hat"), (12, "B", "coat"), (13, "A", "hat")]
+# Page views made up for the test: seq, visitor, page.
+VIEWS = [(2, "P", "tent"), (3, "Q", "tent"), (5, "Q", "tent"), (6, "P", "tent"), (7, "P", "tent"),
+         (9, "P", "tent"), (10, "P", "stove"), (11, "Q", "rope"), (12, "P", "tent"), (14, "Q", "tent"),
+         (15, "Q", "tent"), (16, "Q", "tent"), (17, "Q", "tent")]
 
 
 def test_consecutive_patterns(spark):
-    df = spark.createDataFrame(SEARCHES, "seq long, user string, item string")
-    hat = F.col("item") == "hat"
+    df = spark.createDataFrame(VIEWS, "seq long, user string, item string")
+    tent = F.col("item") == "tent"
     for width in (1, 4, 100):
         b = id_bucket("seq", width)
         per_user = {(r.first_seq, r.second_seq) for r in
-                    adjacent_pairs(df, ["user"], "seq", hat, ["seq"], b).collect()}
-        assert per_user == {(2, 3), (3, 4), (8, 9), (9, 10), (11, 13)}
+                    adjacent_pairs(df, ["user"], "seq", tent, ["seq"], b).collect()}
+        assert per_user == {(2, 6), (6, 7), (7, 9), (3, 5), (14, 15), (15, 16), (16, 17)}
         whole = {(r.first_seq, r.second_seq) for r in
-                 adjacent_pairs(df, [], "seq", hat, ["seq"], b, same=["user"]).collect()}
-        assert whole == {(2, 3), (3, 4), (8, 9), (9, 10)}
+                 adjacent_pairs(df, [], "seq", tent, ["seq"], b, same=["user"]).collect()}
+        assert whole == per_user - {(2, 6)}
         found = {(r.first_seq, r.last_seq, r.run_length) for r in
-                 runs(df, ["user"], "seq", hat, 3, b).collect()}
-        assert found == {(2, 4, 3), (8, 10, 3)}
+                 runs(df, ["user"], "seq", tent, 3, b).collect()}
+        assert found == {(2, 9, 4), (14, 17, 4)}
 
 
 def test_changelog_and_net_counts(spark):
@@ -94,33 +108,28 @@ def test_changelog_and_net_counts(spark):
 
 
 def test_asof_join_versions_tombstones_and_null_values(spark):
+    # Labels of two depots over time, with a null label, a deletion and a tie.
     versions = spark.createDataFrame([
-        (1001, "beijing", 1, 1, False), (1001, "beijing2", 10, 2, False),
-        (1002, "shanghai", 1, 3, False), (1002, "shanghai2", 5, 4, False),
-        (1002, None, 20, 5, False), (1001, None, 30, 6, True), (1001, "again", 40, 7, False),
-        (1001, "tie-loser", 50, 8, False), (1001, "tie-winner", 50, 9, False)],
-        "city_id int, city_name string, t long, seq long, dead boolean"
+        (5, "red", 100, 1, False), (5, "blue", 160, 2, False), (5, None, 200, 3, False),
+        (5, None, 260, 4, True), (5, "green", 300, 5, False), (8, "plain", 50, 6, False),
+        (8, "loser", 90, 7, False), (8, "winner", 90, 8, False)],
+        "depot int, label string, t long, seq long, dead boolean"
     ).withColumn("vt", F.timestamp_seconds("t"))
-    facts = spark.createDataFrame([
-        ("user1", 1001, 1), ("user1", 1001, 10), ("user2", 1002, 2), ("user2", 1002, 15),
-        ("early", 1001, 0), ("unknown", 9999, 5), ("nokey", None, 5), ("nullname", 1002, 25),
-        ("gap", 1001, 35), ("back", 1001, 45), ("tie", 1001, 50)],
-        "user_name string, city_id int, t long").withColumn("ft", F.timestamp_seconds("t"))
-    expected = {"user1": {"beijing", "beijing2"}, "user2": {"shanghai", "shanghai2"},
-                "early": {None}, "unknown": {None}, "nokey": {None}, "nullname": {None},
-                "gap": {None}, "back": {"again"}, "tie": {"tie-winner"}}
+    expected = {("too early", 5, 99): None, ("at start", 5, 100): "red", ("inside", 5, 159): "red",
+                ("at change", 5, 160): "blue", ("null label", 5, 230): None,
+                ("deleted", 5, 280): None, ("made again", 5, 900): "green", ("tie", 8, 90): "winner",
+                ("other key", 8, 60): "plain", ("unknown key", 6, 100): None, ("no key", None, 100): None}
+    facts = spark.createDataFrame(list(expected), "case string, depot int, t long"
+                                  ).withColumn("ft", F.timestamp_seconds("t"))
     for bucket_seconds in (1, 7, 3600):
-        got = asof_join(facts, versions, ["city_id"], "ft", "vt", "seq", ["city_name"],
+        got = asof_join(facts, versions, ["depot"], "ft", "vt", "seq", ["label"],
                         ends_version=F.col("dead"), bucket_seconds=bucket_seconds).collect()
-        by_user = {}
-        for r in got:
-            by_user.setdefault(r.user_name, set()).add(r.city_name)
-        assert by_user == expected
-        inner = asof_join(facts, versions, ["city_id"], "ft", "vt", "seq", ["city_name"],
+        assert {(r.case, r.depot, r.t): r.label for r in got} == expected
+        inner = asof_join(facts, versions, ["depot"], "ft", "vt", "seq", ["label"],
                           ends_version=F.col("dead"), how="inner",
                           bucket_seconds=bucket_seconds).collect()
-        # a live version with a null value still matches
-        assert {r.user_name for r in inner} == {"user1", "user2", "nullname", "back", "tie"}
+        # a live version with a null label still matches
+        assert {r.case for r in inner} == {k[0] for k, v in expected.items() if v} | {"null label"}
 
 
 def test_version_intervals(spark):
@@ -308,3 +317,21 @@ def test_interval_lookup_boundaries_and_open_end(spark):
                                                      ["sid"], bucket_seconds=bucket).collect()}
         # before the first interval: no row; starts are inclusive, ends exclusive
         assert got == {2: 1, 3: 1, 4: 2, 5: 2, 6: 3, 7: 3}
+
+
+def test_only_single_json_objects_are_events(spark):
+    # Message texts made up for the test; only the first three are one JSON object.
+    object_ = '{"userID":"a","productID":1}'
+    texts = [object_, f"  {object_} ", "{}", f"{object_} trailing", f"{object_}{object_}",
+             f"{object_},{object_}", "{'userID':'a'}", "", "null", f"[{object_}]", "7", None, '{"userID":']
+    frame = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    assert sorted(r.n for r in parse_json_events(frame, "text", ["n"]).collect()) == [0, 1, 2]
+    assert sorted(r.n for r in rejected_json_events(frame, "text", ["n"]).collect()) == [*range(3, 13)]
+
+
+def test_long_lines_are_split_in_linear_time(spark):
+    line = "слово " * 4000
+    frame = spark.createDataFrame([(line,), (" \t ",), ("a  b ",)], "line string")
+    started = time.monotonic()
+    got = [r[0] for r in frame.select(F.size(text.word_tokens(F.col("line")))).collect()]
+    assert got == [0, 0, 2] and time.monotonic() - started < 15

@@ -232,11 +232,12 @@ def test_cached_profile_names_stream(spark, replay, base):
         lambda s: batch_profiles.current_profiles_upsert(s, base), 600)
     acts = _stream(spark, replay, base, "user_actions")
     _run(cached_profile_names(acts, profiles, out, tempfile.mkdtemp(prefix="rillet-ck-")))
-    got = {r.action_id: r.user_name for r in spark.read.parquet(f"{out}/actions").collect()}
+    rows = spark.read.parquet(f"{out}/actions").collect()
+    got = {r.action_id: r.user_name for r in rows}
     cur = {r.user_id: r.user_name for r in
            batch_profiles.current_profiles_upsert(spark, base).collect()}
     acts_all = batch_actions.distinct_actions(spark, base, "user_id").collect()
-    assert len(got) == len(acts_all)
+    assert len(rows) == len(got) == len(acts_all)
     assert all(got[a.action_id] == cur.get(a.user_id, "") for a in acts_all)
 
 
