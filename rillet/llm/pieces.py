@@ -16,7 +16,8 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -36,6 +37,8 @@ CHUNK_CHARS = 32_768
 SLICE_BYTES = 2_000_000
 #: Segmented words a task remembers.
 CACHED_WORDS = 500_000
+#: Words of up to so many characters are segmented together, this many at a time.
+SHORT_WORD, WORDS_AT_ONCE = 40, 50_000
 #: Scores are whole numbers, so that sums do not depend on their order.
 SCALE = 1_000_000
 UNREACHED = -(1 << 60)
@@ -92,6 +95,12 @@ class Segmenter(dict):
                        for n in range(1, len(piece))}
         self.starts |= {c: model.byte_score * len(c.encode()) for c in self.starts if len(c) == 1}
         self.starts |= {piece: score for piece, (score, _) in model.scores.items()}
+        #: The same starts as a tree: edges ``parent << 21 | character`` in order.
+        nodes = {start: i for i, start in enumerate(self.starts, 1)} | {"": 0}
+        edges = np.array([nodes[start[:-1]] << 21 | ord(start[-1]) for start in self.starts])
+        order = np.argsort(edges)
+        self.edges, self.children = edges[order], order + 1
+        self.values = np.array([0, *self.starts.values()])
         crossing = any(" " in piece.lstrip(" ") for piece in model.scores)
         feeds = any("\n" in piece for piece in model.scores)
         #: Parts of a text that no piece reaches across.
@@ -117,23 +126,74 @@ class Segmenter(dict):
                     best[end], last[end] = base + score, end - start
         return best, last
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        _, last = self.scores(word)
-        ids, end = [], len(word)
-        while end:
-            part = word[end - last[end]:end]
-            found = self.model.scores.get(part)
-            ids.extend([found[1]] if found else
-                       [self.model.byte_ids[b] for b in reversed(part.encode())])
-            end -= last[end]
-        self[word] = out = array("i", reversed(ids)).tobytes()
-        return out
+    def segmented(self, words: Iterable[str]) -> Iterator[tuple[str, int, list[int]]]:
+        """Each word with its best score and, for every prefix, the length of
+        the last piece: what ``scores`` finds, for many short words at once."""
+        short = []
+        for word in words:
+            if len(word) <= SHORT_WORD:
+                short.append(word)
+            else:
+                best, last = self.scores(word)
+                yield word, best[-1], last
+        short.sort(key=len, reverse=True)
+        for first in range(0, len(short), WORDS_AT_ONCE):
+            part = short[first:first + WORDS_AT_ONCE]
+            sizes = np.fromiter(map(len, part), int, len(part))
+            best, last = self._short_scores(part, sizes)
+            yield from zip(part, best[sizes, np.arange(len(part))].tolist(), last.T.tolist())
+
+    def _short_scores(self, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``scores`` of words from long to short, one column per word."""
+        width, n = int(sizes[0]), len(words)
+        chars = np.full((n, width), (1 << 21) - 1)  # no character has this number
+        chars[np.arange(width) < sizes[:, None]] = np.frombuffer(
+            "".join(words).encode("utf-32-le"), np.uint32)
+        chars = np.ascontiguousarray(chars.T)
+        best, last = np.full((width + 1, n), UNREACHED), np.zeros((width + 1, n), np.int8)
+        best[0] = 0
+        for start in range(width):
+            at = np.arange(np.count_nonzero(sizes > start))
+            node = np.zeros(len(at), int)
+            for end in range(start + 1, width + 1):
+                char = chars[end - 1, at]
+                edge = node << 21 | char
+                found = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
+                known = self.edges[found] == edge
+                node = self.children[found]
+                score = self.values[node]
+                if end == start + 1:  # a character that no piece begins with is spelled
+                    size = 1 + (char > 0x7f) + (char > 0x7ff) + (char > 0xffff)
+                    score = np.where(known, score, self.model.byte_score * size)
+                else:
+                    at, node, score, known = at[known], node[known], score[known], known[known]
+                score = best[start, at] + score
+                wins = score > best[end, at]
+                best[end, at[wins]], last[end, at[wins]] = score[wins], end - start
+                at, node = at[known], node[known]
+                if not len(at):
+                    break
+        return best, last
 
-    def ids(self, text: str) -> np.ndarray:
-        """Ids of the best segmentation of a text."""
-        return np.frombuffer(b"".join(map(self.__getitem__, self.words.findall(text))), np.int32)
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of all ``words``."""
+        if len(self) + len(words) > CACHED_WORDS:
+            self.clear()
+        for word, _, last in self.segmented(words - self.keys()):
+            ids, end = [], len(word)
+            while end:
+                part = word[end - last[end]:end]
+                found = self.model.scores.get(part)
+                ids.extend([found[1]] if found else
+                           [self.model.byte_ids[b] for b in reversed(part.encode())])
+                end -= last[end]
+            self[word] = array("i", reversed(ids)).tobytes()
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of the best segmentation of each text."""
+        words = [self.words.findall(text) for text in texts]
+        self.learn(set().union(*words))
+        return [np.frombuffer(b"".join(map(self.__getitem__, found)), np.int32) for found in words]
 
     def transfer(self, text: str, size: int) -> np.ndarray:
         """Best score from each way to enter a chunk of ``size`` characters to
@@ -145,7 +205,8 @@ class Segmenter(dict):
         cuts = [m.start() for m in self.words.finditer(text) if states <= m.start() <= size]
         first, last = (cuts[0], cuts[-1]) if cuts else (None, None)
         if cuts:
-            inner = sum(self.scores(word)[0][-1] for word in self.words.findall(text[first:last]))
+            counts = Counter(self.words.findall(text[first:last]))
+            inner = sum(counts[word] * score for word, score, _ in self.segmented(counts))
             leave = self.scores(text[last:])[0][size - last:][:states]
         for enter in range(min(states, size + 1)):
             if cuts:
@@ -195,8 +256,9 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = Segmenter(model)
         for part in slices(batches, 1, SLICE_BYTES):
-            parts = [None if gone else segment.ids(" " + text.decode()) if text else np.zeros(0, np.int32)
-                     for text, gone in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
+            found = segment.ids([" " + text.decode() if text else ""
+                                 for text in part.column(1).to_pylist()])
+            parts = [None if gone else ids for ids, gone in zip(found, part.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([part.column(0), _lists(parts)], ["id", "pieces"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,8 +293,8 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     def traced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = Segmenter(model)
         for batch in batches:
-            parts = [segment.ids(text[enter:size + leave]) for size, text, enter, leave in
-                     zip(*(batch.column(i).to_pylist() for i in range(2, 6)))]
+            parts = segment.ids([text[enter:size + leave] for size, text, enter, leave in
+                                 zip(*(batch.column(i).to_pylist() for i in range(2, 6)))])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _lists(parts)],
                                              ["id", "chunk", "pieces"])
 

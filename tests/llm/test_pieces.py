@@ -64,7 +64,17 @@ def test_best_score_by_trying_all(model):
 
     for _ in range(60):
         text = "".join(rng.choices(" aehntisré", k=9))
-        assert total(model, segment.ids(text).tolist()) == best(text)
+        assert total(model, segment.ids([text])[0].tolist()) == best(text)
+
+
+def test_many_words_at_once_as_one_by_one(model):
+    segment, rng = Segmenter(model), random.Random(2)
+    words = {made_up_text(rng, n) for n in range(1, 12) for _ in range(20)} | {"\0", "y" * 41, "é🙂"}
+    found = list(segment.segmented(words))
+    assert {word for word, _, _ in found} == words and len(found) == len(words)
+    for word, score, last in found:
+        best, lengths = segment.scores(word)
+        assert (score, last[:len(word) + 1]) == (best[-1], lengths)
 
 
 def test_chunks_without_spaces(model):
@@ -74,7 +84,7 @@ def test_chunks_without_spaces(model):
     ends = [*starts[1:], len(text)]
     matrices = [segment.transfer(text[a:b + reach], b - a) for a, b in zip(starts, ends)]
     ids = [i for (a, b), (enter, leave) in zip(zip(starts, ends), boundary_states(matrices))
-           for i in segment.ids(text[a + enter:b + leave])]
+           for i in segment.ids([text[a + enter:b + leave]])[0]]
     assert total(model, ids) == segment.scores(text)[0][-1]
     assert b"".join(model.pieces[i] for i in ids).decode() == text
 
