@@ -4,22 +4,21 @@ Regular and interval joins are Spark equi-joins with a residual time range,
 so they shuffle both sides once on the key; interval bounds are inclusive.
 
 The as-of join gives each fact the version of its key that was current at the
-fact's time.  Spark has no native form, so it is built from a union and a
-window.  To keep a hot key from landing in one task, the window is
-partitioned by ``(key, time bucket)``; the version current when a bucket
-starts is carried in from the bucket summaries of that key, which hold one
-row per bucket rather than one per fact.
+fact's time.  The versions become intervals, and facts join the interval of
+their key that holds their time.  Facts are read once and no step needs all
+facts of a key, or of a key and hour, in one task: a small history is
+broadcast, and with a large one adaptive execution splits a hot key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MIN_MICROS = -(2**63)
-
 
 def interval_join(
     left: DataFrame,
@@ -58,7 +57,7 @@ def asof_join(
     values: Sequence[str],
     ends_version: Column | None = None,
     how: str = "left",
-    bucket_seconds: int = 3600,
+    bucket_seconds: int | None = None,
     drop_copies: bool = False,
 ) -> DataFrame:
     """Attach to each fact the ``values`` of the latest version of its key with
@@ -74,71 +73,17 @@ def asof_join(
     ``how='inner'`` drops facts without one.  Facts with a null key never
     match.  ``keys`` must have the same names on both sides.
 
-    ``drop_copies=True`` removes facts that are exact copies of another.
-    Copies meet in the same ``(key, bucket)`` partition and get the same
-    version, so they are dropped after the window without another shuffle.
+    ``drop_copies=True`` removes facts that are exact copies of another.  For
+    keys with many versions, ``bucket_seconds`` makes a fact meet only the
+    versions in force within its time bucket.
     """
-    keys = list(keys)
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
-    bucket_us = F.lit(bucket_seconds * 1_000_000)
-    dead = ends_version if ends_version is not None else F.lit(False)
-
-    fact_cols = facts.columns
-    f = (facts
-         .withColumn("_t", F.unix_micros(F.col(fact_time)))
-         .withColumn("_b", F.floor(F.col("_t") / bucket_us).cast("long")))
-    v = (versions
-         .where(F.col(keys[0]).isNotNull() if keys else F.lit(True))
-         .select(*keys,
-                 F.unix_micros(F.col(version_time)).alias("_t"),
-                 F.col(version_order).alias("_o"),
-                 F.struct(*[F.col(c) for c in values], dead.alias("_dead")).alias("_v"))
-         .withColumn("_b", F.floor(F.col("_t") / bucket_us).cast("long")))
-
-    # version in force at the start of each bucket that holds facts
-    tails = (v.groupBy(*keys, "_b")
-             .agg(F.max_by("_v", F.struct("_t", "_o")).alias("_tail"))
-             .withColumn("_k", F.lit(1)))
-    marks = (f.select(*keys, "_b").distinct()
-             .withColumn("_tail", F.lit(None).cast(tails.schema["_tail"].dataType))
-             .withColumn("_k", F.lit(0)))
-    per_key = (Window.partitionBy(*keys) if keys else Window).orderBy("_b", "_k")
-    carry = (marks.unionByName(tails)
-             .withColumn("_carry", F.last("_tail", ignorenulls=True).over(
-                 per_key.rowsBetween(Window.unboundedPreceding, 0)))
-             .where(F.col("_k") == 0)
-             .select(*keys, "_b", "_carry"))
-
-    fact_struct = F.struct(*[F.col(c) for c in fact_cols])
-    null_fact = F.lit(None).cast(f.select(fact_struct).schema[0].dataType)
-    null_ver = F.lit(None).cast(v.schema["_v"].dataType)
-    u = (f.select(*keys, "_b", "_t", F.lit(1).alias("_side"),
-                  F.lit(None).cast("long").alias("_o"),
-                  fact_struct.alias("_f"), null_ver.alias("_v"))
-         .unionByName(v.select(*keys, "_b", "_t", F.lit(0).alias("_side"),
-                               F.col("_o").cast("long").alias("_o"),
-                               null_fact.alias("_f"), "_v"))
-         .unionByName(carry.select(*keys, "_b", F.lit(_MIN_MICROS).alias("_t"),
-                                   F.lit(0).alias("_side"),
-                                   F.lit(None).cast("long").alias("_o"),
-                                   null_fact.alias("_f"), F.col("_carry").alias("_v"))))
-    w = (Window.partitionBy(*keys, "_b").orderBy("_t", "_side", "_o")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    matched = (u.withColumn("_m", F.last("_v", ignorenulls=True).over(w))
-               .where(F.col("_side") == 1))
-    live = F.col("_m").isNotNull() & ~F.col("_m._dead")
-    if how == "inner":
-        matched = matched.where(live)
-    out = matched.select(
-        *keys, "_b",
-        *[F.col("_f")[c].alias(f"_f_{c}") for c in fact_cols],
-        *[F.when(live, F.col("_m")[c]).alias(f"_v_{c}") for c in values])
-    if drop_copies:
-        # (key, bucket) lead the distinct keys, so the window's partitioning serves it
-        out = out.distinct()
-    return out.select(*[F.col(f"_f_{c}").alias(c) for c in fact_cols],
-                      *[F.col(f"_v_{c}").alias(c) for c in values])
+    known = versions.where(F.col(version_time).isNotNull())
+    history = version_intervals(known, keys, version_time, version_order,
+                                F.lit(False) if ends_version is None else ends_version, values)
+    return interval_lookup(facts.distinct() if drop_copies else facts, fact_time, history,
+                           "valid_from", "valid_to", values, bucket_seconds, keys, how)
 
 
 def version_intervals(
@@ -163,7 +108,7 @@ def version_intervals(
                      .withColumn("_dead", ends_version)
                      .groupBy(*keys, time)
                      .agg(F.max_by(F.struct(*[F.col(c) for c in values], "_dead"),
-                                   F.col(order)).alias("_c")))
+                                   F.struct(order)).alias("_c")))
     w = Window.partitionBy(*keys).orderBy(time)
     return (last_per_time
             .withColumn("valid_to", F.lead(time).over(w))
@@ -179,33 +124,34 @@ def interval_lookup(
     start: str,
     end: str,
     values: Sequence[str],
-    bucket_seconds: int = 86400,
-    max_interval_rows: int = 1_000_000,
+    bucket_seconds: int | None = 86400,
+    keys: Sequence[str] = (),
+    how: str = "inner",
 ) -> DataFrame:
-    """Attach to each fact the ``values`` of the interval ``[start, end)``
-    holding its time; facts in no interval are dropped.
-
-    For a small table of non-overlapping intervals (snapshot periods, price
-    lists).  Each interval is copied into the time buckets it covers and
-    broadcast after a size check, and facts join on their own bucket with the
-    range test as a residual: facts are never shuffled and each meets only the
-    few intervals of its bucket.  An open interval (null ``end``) runs to the
-    latest fact time.
+    """Attach to each fact the ``values`` of the interval ``[start, end)`` with
+    equal ``keys`` that holds its time; a null ``end`` is open.
+
+    The intervals of a key must not overlap.  Facts in no interval are dropped,
+    or get nulls with ``how='left'``.  With ``bucket_seconds`` each interval is
+    copied into the time buckets it covers and facts join on their own bucket,
+    with the range test as a residual.  Facts later than the start of the last
+    interval count to its bucket, so open intervals need no end.
     """
-    from rillet.operators.enrich import bounded_broadcast
-
-    width = F.lit(bucket_seconds * 1_000_000)
-    latest = facts.agg(F.max(fact_time)).scalar()
-    iv = (intervals
-          .withColumn("_end", F.coalesce(F.col(end), latest + F.expr("INTERVAL 1 SECOND")))
-          .withColumn("_bk", F.explode(F.sequence(
-              F.floor(F.unix_micros(F.col(start)) / width).cast("long"),
-              F.floor(F.unix_micros(F.col("_end")) / width).cast("long"))))
-          .select(F.col(start).alias("_start"), "_end", "_bk",
-                  *[F.col(v).alias(f"_iv_{v}") for v in values]))
-    iv = bounded_broadcast(iv, max_interval_rows)
-    f = facts.withColumn("_fb", F.floor(F.unix_micros(F.col(fact_time)) / width).cast("long"))
-    cond = ((f["_fb"] == iv["_bk"]) & (f[fact_time] >= iv["_start"])
-            & (f[fact_time] < iv["_end"]))
-    return f.join(iv, cond, "inner").select(
-        *[f[c] for c in facts.columns], *[iv[f"_iv_{v}"].alias(v) for v in values])
+    iv = intervals.select(F.col(start).alias("_start"), F.col(end).alias("_end"),
+                          *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+                          *[F.col(v).alias(f"_value{i}") for i, v in enumerate(values)])
+    f = facts
+    same = [F.col(k) == F.col(f"_key{i}") for i, k in enumerate(keys)]
+    if bucket_seconds is not None:
+        def bucket(time: str) -> Column:
+            return F.floor(F.unix_micros(time) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+
+        last = iv.agg(F.max(bucket("_start"))).scalar()
+        iv = iv.withColumn("_bucket", F.explode(F.sequence(
+            bucket("_start"), F.least(bucket("_end"), last))))
+        f = f.withColumn("_at", F.least(bucket(fact_time), last))
+        same.append(F.col("_at") == F.col("_bucket"))
+    held = ((F.col(fact_time) >= F.col("_start"))
+            & (F.col("_end").isNull() | (F.col(fact_time) < F.col("_end"))))
+    return f.join(iv, reduce(and_, same, held), how).select(
+        *facts.columns, *[F.col(f"_value{i}").alias(v) for i, v in enumerate(values)])

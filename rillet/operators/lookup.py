@@ -5,16 +5,19 @@ search index) rather than in a table Spark can join, each task looks its
 keys up itself.  ``lookup_enrich`` runs inside ``mapInPandas``: one client
 per task (opened by ``open_store``), the distinct keys of each Arrow batch
 sent in chunks with at most ``capacity`` requests in flight, each request
-waited on for ``timeout`` seconds and re-sent up to ``retries`` times.  Rows
-keep their input order within the partition.
+given ``timeout`` seconds from its own start and re-sent up to ``retries``
+times.  An abandoned request holds up no other.  Rows keep their input order
+within the partition.
 """
 
 from __future__ import annotations
 
 import sys
+import time
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from concurrent.futures import TimeoutError as FutureTimeout
+from queue import Empty, SimpleQueue
+from threading import Thread
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -29,15 +32,18 @@ Store = Callable[[list], dict]
 
 
 def lookup_enrich(df: DataFrame, key: str, open_store: Callable[[], Store],
-                  values: T.StructType, capacity: int = 2, timeout: float = 1.0,
-                  retries: int = 0, chunk: int = 256,
+                  values: T.StructType | str, capacity: int = 2, timeout: float = 1.0,
+                  retries: int = 0, chunk: int = 1,
                   on_timeout: dict | None = None) -> DataFrame:
     """Add the ``values`` columns looked up by ``key``.
 
-    A miss gives nulls; keys whose request still times out after ``retries``
-    re-sends get ``on_timeout`` (column -> value; nulls when not given).
+    A miss gives nulls.  A request that still times out after ``retries``
+    re-sends fails the task, unless ``on_timeout`` (column -> value, else null)
+    says what its keys get.  ``chunk`` keys share a request and its fate.
     ``open_store`` must be picklable; it runs once per task.
     """
+    if isinstance(values, str):
+        values = T.StructType.fromDDL(values)
     out_schema = T.StructType(list(df.schema.fields) + list(values.fields))
     names = [f.name for f in values.fields]
     fallback = on_timeout or {}
@@ -51,78 +57,58 @@ def lookup_enrich(df: DataFrame, key: str, open_store: Callable[[], Store],
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store = open_store()
-        pool = ThreadPoolExecutor(max_workers=capacity)
-        try:
-            for pdf in batches:
-                ks = plain_keys(pdf[key])
-                distinct = list(dict.fromkeys(k for k in ks if k is not None))
-                found, timed_out = _fetch_all(pool, store, distinct, chunk, timeout, retries)
-                cols = {}
-                for name in names:
-                    cols[name] = [found[k].get(name) if k in found
-                                  else fallback.get(name) if k in timed_out else None
-                                  for k in ks]
-                yield pdf.assign(**{n: pd.Series(v, index=pdf.index, dtype="object")
-                                    for n, v in cols.items()})
-        finally:
-            pool.shutdown(wait=False, cancel_futures=True)
+        for pdf in batches:
+            ks = plain_keys(pdf[key])
+            distinct = list(dict.fromkeys(k for k in ks if k is not None))
+            found, timed_out = _fetch_all(store, distinct, chunk, capacity, timeout, retries)
+            if timed_out and on_timeout is None:
+                raise TimeoutError(f"no answer for {len(timed_out)} keys after {retries} re-sends")
+            cols = {}
+            for name in names:
+                cols[name] = [found[k].get(name) if k in found
+                              else fallback.get(name) if k in timed_out else None
+                              for k in ks]
+            yield pdf.assign(**{n: pd.Series(v, index=pdf.index, dtype="object")
+                                for n, v in cols.items()})
 
     return df.mapInPandas(run, out_schema)
 
 
-def _fetch_all(pool: ThreadPoolExecutor, store: Store, keys: Sequence, chunk: int,
+def _fetch_all(store: Store, keys: Sequence, chunk: int, capacity: int,
                timeout: float, retries: int) -> tuple[dict, set]:
     """Look up ``keys`` in chunks; returns (found rows by key, keys timed out)."""
-    chunks = [list(keys[i:i + chunk]) for i in range(0, len(keys), chunk)]
-    pending = [(c, pool.submit(store, c), 0) for c in chunks]
+    waiting = deque((keys[i:i + chunk], 0) for i in range(0, len(keys), chunk))
+    answers: SimpleQueue = SimpleQueue()
+    running: dict[int, tuple[Sequence, int, float]] = {}
     found: dict = {}
     timed_out: set = set()
-    while pending:
-        nxt = []
-        for c, fut, attempt in pending:
-            try:
-                found.update(fut.result(timeout=timeout))
-            except FutureTimeout:
+    sent = 0
+
+    def ask(number: int, part: Sequence) -> None:
+        try:
+            answers.put((number, store(list(part)), None))
+        except Exception as error:
+            answers.put((number, {}, error))
+
+    while waiting or running:
+        while waiting and len(running) < capacity:
+            part, attempt = waiting.popleft()
+            sent += 1
+            running[sent] = part, attempt, time.monotonic() + timeout
+            Thread(target=ask, args=(sent, part), daemon=True).start()
+        first_end = min(end for _, _, end in running.values())
+        try:
+            number, rows, error = answers.get(timeout=max(0.0, first_end - time.monotonic()))
+        except Empty:
+            late = [n for n, (_, _, end) in running.items() if end <= time.monotonic()]
+            for part, attempt, _ in map(running.pop, late):
                 if attempt < retries:
-                    nxt.append((c, pool.submit(store, c), attempt + 1))
+                    waiting.append((part, attempt + 1))
                 else:
-                    timed_out.update(c)
-        pending = nxt
+                    timed_out.update(part)
+        else:
+            if running.pop(number, None):  # else it came too late
+                if error:
+                    raise error
+                found.update(rows)
     return found, timed_out
-
-
-class ParquetProfileStore:
-    """A profile store backed by a change-log Parquet dataset.
-
-    A request reads only the rows of the requested user ids (a filtered
-    Arrow dataset scan) and answers with each user's latest change by
-    ``order``; users whose latest change is a delete are misses.
-    """
-
-    def __init__(self, path: str, key: str, order: str, columns: Sequence[str],
-                 delete_col: str = "op", delete_value: str = "d") -> None:
-        self.path, self.key, self.order = path, key, order
-        self.columns = list(columns)
-        self.delete_col, self.delete_value = delete_col, delete_value
-
-    def __call__(self, keys: list) -> dict:
-        import pyarrow.dataset as ds
-
-        table = ds.dataset(self.path, format="parquet").to_table(
-            columns=[self.key, self.order, self.delete_col, *self.columns],
-            filter=ds.field(self.key).isin(keys))
-        pdf = table.to_pandas()
-        if pdf.empty:
-            return {}
-        latest = pdf.sort_values(self.order).groupby(self.key).tail(1)
-        latest = latest[latest[self.delete_col] != self.delete_value]
-        return {row[self.key]: {c: _plain(row[c]) for c in self.columns}
-                for row in latest.to_dict("records")}
-
-
-def _plain(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.enrich import enrich
 from rillet.operators.joins import interval_lookup
+from rillet.operators.lookup import Store, lookup_enrich
 from rillet.operators.windows import tumble
 from rillet.plans.profiles import latest_snapshot, snapshots
 from rillet.sources.tables import read_table
@@ -121,9 +124,19 @@ JOIN s ON s.snapshot_id = t.snapshot_id AND s.user_key = e.user_id
 """
 
 
+def messages_from_age_store(events: DataFrame, open_store: Callable[[], Store],
+                            capacity: int = 10, timeout: float = 0.5) -> DataFrame:
+    """Add ``age`` by point lookups of ``user_id`` in a document service.  A
+    lookup without an answer after ``timeout`` seconds is sent once more and
+    then gives null, as a miss does.  Events keep their order per partition."""
+    return lookup_enrich(events, "user_id", open_store, "age int", capacity=capacity,
+                         timeout=timeout, retries=1, on_timeout={})
+
+
 def message_age_lookup_retry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strictly parsed events with the user's age from the latest snapshot
-    store, looked up by user id; misses give null."""
+    store, looked up by user id; misses give null.  The snapshot is a table, so
+    one join answers all lookups (``messages_from_age_store`` asks a service)."""
     ev = parse_action_messages_strict(spark, base_dir)
     store = latest_snapshot(spark, base_dir).select(F.col("user_key").alias("_key"),
                                                     F.col("user_age").alias("age"))

@@ -3,12 +3,13 @@
 ``profile_changes`` is the change log of a user table (``c`` create, ``u``
 update with the full new image, ``d`` delete).  Versions of a user start at
 ``changed_at``; a delete ends the current version.  Enriching actions with a
-profile "as of" some instant is an as-of join on the user id, bucketed by
-time so a hot user is spread over many tasks.
+profile "as of" some instant is an as-of join on the user id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from rillet.functions import scalar
 from rillet.operators.dedup import drop_redelivered, last_by
 from rillet.operators.enrich import enrich
 from rillet.operators.joins import asof_join
+from rillet.operators.lookup import Store, lookup_enrich
 from rillet.plans.actions import action_rows, distinct_actions
 from rillet.sources.tables import read_table
 
@@ -249,25 +251,24 @@ SELECT a.action_id, a.user_id, a.action, d.age FROM a JOIN d ON d.user_id = a.us
 """
 
 
-def action_profile_async(spark: SparkSession, base_dir: str, capacity: int = 2,
-                         timeout: float = 1.0) -> DataFrame:
-    """Each action with the user's name and age from point lookups to the
-    profile store, at most ``capacity`` requests in flight per task and a
-    ``timeout`` per request: a miss (unknown or deleted user) gives nulls, a
-    timed-out lookup gives an empty name.  The store here is the profile
-    change log read by key; a service client plugs in the same way."""
-    from pyspark.sql import types as T
-
-    from rillet.operators.lookup import ParquetProfileStore, lookup_enrich
-
-    store_path = f"{base_dir.rstrip('/')}/profile_changes.parquet"
-    a = distinct_actions(spark, base_dir, "user_id", "ingest_time")
-    values = T.StructType([T.StructField("user_name", T.StringType()),
-                           T.StructField("age", T.IntegerType())])
-    store = ParquetProfileStore(store_path, "user_id", "change_id", ["user_name", "age"])
-    return lookup_enrich(a.select("action_id", "user_id", "ingest_time"), "user_id",
-                         lambda: store, values, capacity=capacity, timeout=timeout,
-                         on_timeout={"user_name": ""})
+def actions_from_profile_store(actions: DataFrame, open_store: Callable[[], Store],
+                               capacity: int = 2, timeout: float = 1.0) -> DataFrame:
+    """Add ``user_name`` and ``age`` by point lookups of ``user_id`` in a profile
+    service, for profiles that no table holds.  A miss gives nulls, a lookup
+    that times out an empty name."""
+    return lookup_enrich(actions, "user_id", open_store, "user_name string, age int",
+                         capacity=capacity, timeout=timeout, on_timeout={"user_name": ""})
+
+
+def action_profile_async(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each action with its user's current name and age; unknown and deleted
+    users give nulls.  The profiles are a table here, so one join answers all
+    lookups (``actions_from_profile_store`` asks a service)."""
+    profiles = current_profiles_upsert(spark, base_dir).select(
+        F.col("user_id").alias("_uid"), "user_name", "age")
+    actions = distinct_actions(spark, base_dir, "user_id", "ingest_time")
+    return actions.join(profiles, F.col("user_id") == F.col("_uid"), "left").select(
+        "action_id", "user_id", "ingest_time", "user_name", "age")
 
 
 ACTION_PROFILE_ASYNC_SQL = """

@@ -131,8 +131,8 @@ def orders_with_rate_inner(spark: SparkSession, base_dir: str) -> DataFrame:
         "order_id", "price", "currency", "order_time")
     return asof_join(orders, _rate_changes_for_versions(spark, base_dir), ["currency"], "order_time",
                      "source_time", "feed_offset", ["conversion_rate"],
-                     ends_version=F.col("change_kind") == "-D", how="inner", drop_copies=True
-                     ).select("order_id", "price", "currency", "conversion_rate", "order_time")
+                     ends_version=F.col("change_kind") == "-D", how="inner",
+                     bucket_seconds=3600, drop_copies=True).select("order_id", "price", "currency", "conversion_rate", "order_time")
 
 
 ORDERS_WITH_RATE_INNER_SQL = _CHANGES_SQL + _VERSIONS_SQL + """

@@ -249,6 +249,44 @@ def test_lookup_enrich_misses_timeouts_and_order(spark):
     assert [r.name for r in out] == ["n7", "", None, "n1", None, "n3", "n7", None, ""]
 
 
+def test_slow_lookups_hold_up_no_others_and_are_sent_again(spark):
+    from rillet.plans.messages import messages_from_age_store
+    from rillet.plans.profiles import actions_from_profile_store
+
+    def open_store():
+        import time
+        asked = {}
+
+        def fetch(keys):
+            # a made-up store: "a" and "b" never answer in time, "c" only when asked again
+            (key,) = keys
+            asked[key] = asked.get(key, 0) + 1
+            if key in ("a", "b", 1, 2) or (key == "c" and asked[key] == 1):
+                time.sleep(3)
+            return {key: {"age": 30 + asked[key], "user_name": "x"}}
+        return fetch
+
+    events = spark.createDataFrame(list(enumerate("abcdefgh")), "n int, user_id string").coalesce(1)
+    got = messages_from_age_store(events, open_store, capacity=2).collect()
+    assert [(r.n, r.age) for r in got] == list(enumerate([None, None, 32, 31, 31, 31, 31, 31]))
+    actions = spark.createDataFrame([(k,) for k in range(1, 9)], "user_id long").coalesce(1)
+    got = actions_from_profile_store(actions, open_store).collect()
+    assert [r.user_name for r in got] == ["", ""] + ["x"] * 6
+
+
+def test_range_sum_is_linear_in_a_dense_range(spark):
+    from rillet.operators.windows import range_sum
+
+    # 200,000 made-up sales of one product within one hour
+    rows = spark.range(200_000).select(
+        F.lit("p").alias("sku"), F.timestamp_millis(F.col("id") * 18).alias("ts"),
+        F.when(F.col("id") > 0, F.lit(1)).alias("amount"), "id")
+    started = time.monotonic()
+    got = range_sum(rows, ["sku"], "ts", 3600, "amount", "total")
+    assert got.where("total is distinct from nullif(id, 0)").count() == 0
+    assert time.monotonic() - started < 30
+
+
 def test_sql_functions_match_column_functions(spark, data_root):
     from rillet.functions.sql import register_sql_functions, sql_over
 

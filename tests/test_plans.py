@@ -11,7 +11,7 @@ import re
 import pytest
 
 from compare import data_dir
-from rillet.plans import actions, messages
+from rillet.plans import actions, messages, profiles, rates
 
 
 @pytest.fixture()
@@ -62,3 +62,15 @@ def test_snapshot_enrichment_does_not_shuffle_messages(spark, static_plans):
     tree = detail.split("\n\n(1)")[0]
     assert count("BroadcastHashJoin", tree) >= 2
     assert count("SortMergeJoin", tree) == 0
+
+
+def test_asof_joins_read_facts_once_and_keep_no_key_whole(spark, static_plans):
+    for job, table in ((rates.order_currency_conversion, "currency_orders"),
+                       (profiles.action_current_profile, "user_actions")):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            job(spark, data_dir("sf0.01")).explain("formatted")
+        detail = out.getvalue().split("===== Subqueries")[0]
+        assert detail.count(f"{table}.parquet") == 1
+        # facts move once, to drop copies, and then meet a broadcast history
+        assert count("BroadcastHashJoin", detail.split("\n\n(1)")[0]) == 1
