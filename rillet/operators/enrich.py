@@ -1,9 +1,9 @@
 """Dimension enrichment: attach attributes of a dimension to each fact.
 
-Dimensions differ in how big they may grow.  ``bounded_broadcast`` only
-replicates a dimension to every task after checking that it really is small;
-otherwise the join stays a shuffle join, where adaptive execution splits a
-hot fact key across tasks.
+Dimensions differ in how big they may grow, so no join is forced: Spark
+broadcasts a dimension whose measured size is under
+``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles both sides and
+splits a hot fact key across tasks.
 """
 
 from __future__ import annotations
@@ -13,22 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever
-    the dimension's size.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]],
-           values: Sequence[str], how: str = "left", default: Column | None = None,
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           values: Sequence[str], how: str = "left", default: Column | None = None) -> DataFrame:
     """Join each fact to the dimension row with equal keys.
 
     ``on`` pairs fact columns with dimension columns; the dimension must have
@@ -39,7 +26,6 @@ def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]],
     d = dim.select(*[F.col(dc).alias(f"_dk{i}") for i, (_, dc) in enumerate(on)],
                    *[F.col(v).alias(f"_dv{i}") for i, v in enumerate(values)],
                    F.lit(True).alias("_hit"))
-    d = bounded_broadcast(d, max_broadcast_rows)
     cond = None
     for i, (fc, _) in enumerate(on):
         c = facts[fc] == d[f"_dk{i}"]

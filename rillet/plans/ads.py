@@ -8,7 +8,7 @@ joins below reuse that partitioning instead of shuffling impressions again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.scalar import param_pairs
@@ -101,44 +101,51 @@ THETA_WINDOW_SECONDS = 600
 
 def impression_click_theta_join(spark: SparkSession, base_dir: str,
                                 seconds: int = THETA_WINDOW_SECONDS) -> DataFrame:
-    """Clicks by the same user on another impression within ``seconds`` after
-    an impression: a join on a condition other than log id equality
+    """Each click with the latest other impression that its user saw in the
+    ``seconds`` before it: a join on a condition other than log id equality
     (``i.user_id = c.user_id AND i.log_id <> c.log_id AND i.row_time <=
-    c.row_time <= i.row_time + seconds``).
-
-    A user may hold a large share of the rows, so the user equality alone
-    would pair all of a hot user's impressions with all of their clicks.  The
-    join key therefore also carries a time bucket ``seconds`` wide: a click in
-    bucket ``b`` can only match impressions of buckets ``b - 1`` and ``b``, so
-    each click is looked up in two buckets and no pair outside the range is
-    ever formed.
+    c.row_time <= i.row_time + seconds``).  Clicks without one are dropped.
+
+    A click gives at most one row, and no pairs are formed on the way:
+    impressions and clicks are put in time order once, and each click takes one
+    of the last two impressions before it.  Rows are dealt by user and a time
+    bucket ``seconds`` wide, and impressions also go to the next bucket, so no
+    task holds all rows of a busy user.
     """
-    width = seconds * 1_000_000
-    imp = read_table(spark, base_dir, "ad_impressions").select(
-        "log_id", "user_id", F.col("row_time").alias("show_time"))
-    imp = drop_redelivered(imp, ["log_id"]).withColumn(
-        "_b", F.floor(F.unix_micros("show_time") / F.lit(width)).cast("long"))
-    clk = (clicks(spark, base_dir)
-           .where(F.col("user_id").isNotNull())
-           .select(F.col("log_id").alias("click_log_id"), "click_id",
-                   F.col("user_id").alias("click_user_id"), F.col("row_time").alias("click_time"))
-           .withColumn("_cb", F.floor(F.unix_micros("click_time") / F.lit(width)).cast("long"))
-           .withColumn("_b", F.explode(F.array(F.col("_cb") - 1, F.col("_cb")))))
-    cond = ((imp.user_id == clk.click_user_id) & (imp._b == clk._b)
-            & (imp.log_id != clk.click_log_id)
-            & (clk.click_time >= imp.show_time)
-            & (clk.click_time <= imp.show_time + F.make_dt_interval(secs=F.lit(float(seconds)))))
-    return imp.join(clk, cond, "inner").select(
-        "user_id", F.col("log_id").alias("show_log_id"), "show_time", "click_log_id",
-        "click_id", "click_time")
+    bucket = F.floor(F.unix_micros("_t") / F.lit(seconds * 1_000_000)).cast("long")
+    shows = drop_redelivered(read_table(spark, base_dir, "ad_impressions")
+                             .select("log_id", "user_id", F.col("row_time").alias("_t")), ["log_id"])
+    shows = (shows.where("user_id is not null and log_id is not null and _t is not null")
+             .select("user_id", "_t", F.explode(F.array(bucket, bucket + 1)).alias("_b"),
+                     F.lit(False).alias("_is_click"),
+                     F.struct(F.col("log_id").alias("show_log_id"), F.col("_t").alias("show_time"))
+                     .alias("_show")))
+    clicked = (clicks(spark, base_dir)
+               .where("user_id is not null and log_id is not null and row_time is not null")
+               .select("user_id", F.col("row_time").alias("_t"), F.col("log_id").alias("click_log_id"),
+                       "click_id", F.lit(True).alias("_is_click")).withColumn("_b", bucket))
+    earlier = (Window.partitionBy("user_id", "_b").orderBy("_t", "_is_click", "_show")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = F.last("_show", ignorenulls=True).over(earlier)
+    last_two = F.last(F.when(~F.col("_is_click"), F.struct("_show", "_before")),
+                      ignorenulls=True).over(earlier)
+    own = F.col("_two._show.show_log_id") == F.col("click_log_id")
+    return (shows.unionByName(clicked, allowMissingColumns=True)
+            .withColumn("_before", before).withColumn("_two", last_two).where("_is_click")
+            .withColumn("_show", F.when(own, F.col("_two._before")).otherwise(F.col("_two._show")))
+            .select("user_id", "_show.*", "click_log_id", "click_id", F.col("_t").alias("click_time"))
+            .where(F.col("click_time") <= F.col("show_time")
+                   + F.make_dt_interval(secs=F.lit(float(seconds)))))
 
 
 IMPRESSION_CLICK_THETA_JOIN_SQL = """
-WITH s AS (SELECT DISTINCT log_id, user_id, row_time FROM ad_impressions)
+WITH s AS (SELECT DISTINCT log_id, user_id, row_time FROM ad_impressions),
+c AS (SELECT row_number() OVER () AS n, * FROM ad_clicks)
 SELECT s.user_id, s.log_id AS show_log_id, s.row_time AS show_time, c.log_id AS click_log_id,
        c.click_id, c.row_time AS click_time
-FROM s JOIN ad_clicks c ON s.user_id = c.user_id AND s.log_id <> c.log_id
+FROM s JOIN c ON s.user_id = c.user_id AND s.log_id <> c.log_id
   AND c.row_time >= s.row_time AND c.row_time <= s.row_time + INTERVAL 600 SECOND
+QUALIFY row_number() OVER (PARTITION BY c.n ORDER BY s.row_time DESC, s.log_id DESC) = 1
 """
 
 

@@ -16,7 +16,6 @@ from rillet.sources.tables import read_table
 from rillet.sources.topics import parse_json_events, rejected_json_events
 
 MESSAGE_KEYS = ["msg_partition", "msg_offset"]
-SNAPSHOT_ROWS_LIMIT = 5_000_000
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,7 +105,7 @@ def message_snapshot_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     dim = snaps.select(F.col("snapshot_id").alias("_sid"), F.col("user_key").alias("_key"),
                        "user_name", "user_age")
     out = enrich(in_force, dim, [("_in_force", "_sid"), ("user_id", "_key")],
-                 ["user_name", "user_age"], how="inner", max_broadcast_rows=SNAPSHOT_ROWS_LIMIT)
+                 ["user_name", "user_age"], how="inner")
     return out.select(*MESSAGE_KEYS, "user_id", "event_time_text", "event_type", "product_id",
                       "user_name", "user_age")
 
@@ -140,8 +139,7 @@ def message_age_lookup_retry(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = parse_action_messages_strict(spark, base_dir)
     store = latest_snapshot(spark, base_dir).select(F.col("user_key").alias("_key"),
                                                     F.col("user_age").alias("age"))
-    return enrich(ev, store, [("user_id", "_key")], ["age"], how="left",
-                  max_broadcast_rows=SNAPSHOT_ROWS_LIMIT) \
+    return enrich(ev, store, [("user_id", "_key")], ["age"], how="left") \
         .select(*MESSAGE_KEYS, "user_id", "event_type", "product_id", "age")
 
 

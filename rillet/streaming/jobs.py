@@ -74,13 +74,17 @@ def minute_action_counts(actions: DataFrame, lateness: str = "6 hours") -> DataF
 
 def message_event_type_minutes(messages: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """Per-minute event-type counts and distinct users of parsed topic events,
-    each window emitted once when the watermark passes its end."""
+    each window emitted once when the watermark passes its end.
+
+    Events are counted per user first, so state holds one small row per user
+    and window and no list of users."""
     ev = (parse_json_events(messages, "msg_value", ["msg_partition", "msg_offset"])
           .where(F.col("event_time").isNotNull())
           .withWatermark("event_time", lateness))
-    return tumble(ev, "event_time", "1 minute", ["event_type"],
-                  [F.count(F.lit(1)).alias("events"),
-                   F.size(F.collect_set("user_id")).cast("long").alias("users")]) \
+    per_user = (ev.groupBy(F.window("event_time", "1 minute"), "event_type", "user_id")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return tumble(per_user, "window", "1 minute", ["event_type"],
+                  [F.sum("n").alias("events"), F.count("user_id").alias("users")]) \
         .drop("window_end")
 
 
@@ -231,6 +235,19 @@ def pairwise_amount_average(actions: DataFrame) -> DataFrame:
 
 # -- stream-stream joins ------------------------------------------------------------------
 
+def impression_click_join(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Every click with its impression, by log id, in ``append`` mode.  Either
+    may arrive at any time after the other, so both stay in state for good."""
+    s = (impressions.select(F.col("log_id").alias("show_log_id"), "show_params",
+                            F.col("row_time").alias("show_time"))
+         .dropDuplicates(["show_log_id"]))
+    c = clicks.select(F.col("log_id").alias("click_log_id"), "click_id", "click_params",
+                      F.col("row_time").alias("click_time"))
+    return s.join(c, s.show_log_id == c.click_log_id, "inner").select(
+        F.col("show_log_id").alias("log_id"), "click_id", "show_params", "click_params",
+        "show_time", "click_time")
+
+
 def click_within_4h_join(impressions: DataFrame, clicks: DataFrame,
                          lateness: str = "1 hour") -> DataFrame:
     """Clicks paired with their impression when it happened at most 4 h

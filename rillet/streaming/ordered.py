@@ -29,13 +29,13 @@ Step = Callable[[tuple, pd.DataFrame, object], tuple[pd.DataFrame, object]]
 
 def ordered_release(df: DataFrame, keys: Sequence[str], time_col: str, order: str,
                     columns: Sequence[str], step: Step, out_schema: str,
-                    delay: str | None, unique: str | None = None) -> DataFrame:
+                    delay: str | None, unique: str | list[str] | None = None) -> DataFrame:
     """Apply ``step(key, rows, context) -> (output, context)`` to each key's
     rows in ``order`` once the watermark (``time_col`` minus ``delay``) has
     passed them.  ``columns`` are the row fields kept in state; ``_t`` (epoch
     microseconds of ``time_col``) is added.  ``delay=None`` keeps a watermark
-    the input already declares on ``time_col``.  ``unique`` names a column
-    whose repeated values are exact copies to drop: copies share their time,
+    the input already declares on ``time_col``.  ``unique`` names the column or
+    columns whose repeated values are exact copies to drop: copies share their time,
     so they are buffered together or arrive late and are dropped.  Start in
     ``append`` mode."""
     cols = [c for c in dict.fromkeys([*columns, order]) if c != "_t"]
@@ -342,6 +342,56 @@ def daily_cumulative_spend(actions: DataFrame, out_path: str, checkpoint: str,
     }, out_path, checkpoint)
 
 
+CONVERSION_SCHEMA = ("order_id string, price string, currency string, order_time timestamp, "
+                     "conversion_rate string")
+
+
+def order_currency_conversion(orders: DataFrame, changes: DataFrame, delay: str = "5 seconds",
+                              shards: int = 16) -> DataFrame:
+    """Each order with the rate of its currency in force at its time, or null,
+    emitted once the watermarks of both streams have passed that time.
+
+    ``changes`` are the rate table's row changes (``read_cdc``); those that come
+    more than ``delay`` late are dropped.  One currency may hold a large share
+    of the orders, so each currency is split into ``shards`` groups and every
+    group gets the few changes.  An order without a time never comes due.
+    Start in ``append`` mode."""
+    last = 1 << 62  # places orders after all changes of the same instant
+
+    def step(key: tuple, ready: pd.DataFrame, rate):
+        out = []
+        ready = ready.sort_values(["_t", "place"])
+        for t, place, order_id, price, new_rate in zip(
+                *(ready[c].tolist() for c in ["_t", "place", "order_id", "price", "rate"])):
+            if place < last:
+                rate = new_rate if isinstance(new_rate, str) else None
+            else:
+                out.append((order_id, price, key[0], t, rate))
+        found = pd.DataFrame(out, columns=["order_id", "price", "currency", "order_time",
+                                           "conversion_rate"])
+        found["order_time"] = pd.to_datetime(found["order_time"].astype("int64"), unit="us")
+        return found, rate
+
+    text = F.lit(None).cast("string")
+    new = (changes.where("change_kind <> '-U' and currency is not null")
+           .select("currency", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+                   F.col("source_time").alias("at"),
+                   (F.col("feed_offset") * 2 + F.col("change_seq")).cast("long").alias("place"),
+                   text.alias("order_id"), text.alias("price"),
+                   F.when(F.col("change_kind") != "-D", F.col("conversion_rate").cast("string"))
+                   .alias("rate")))
+    asked = orders.select("currency", F.pmod(F.hash("order_id"), F.lit(shards)).alias("shard"),
+                          F.col("order_time").alias("at"), F.lit(last).alias("place"), "order_id",
+                          F.col("price").cast("string").alias("price"), text.alias("rate"))
+    rows = asked.withWatermark("at", delay).unionByName(new.withWatermark("at", delay))
+    found = ordered_release(rows, ["currency", "shard"], "at", "place",
+                            ["place", "order_id", "price", "rate"], step, CONVERSION_SCHEMA, None,
+                            unique=["_t", "place", "order_id", "price"])
+    return found.select("order_id", F.col("price").cast(orders.schema["price"].dataType),
+                        "currency", "order_time",
+                        F.col("conversion_rate").cast(changes.schema["conversion_rate"].dataType))
+
+
 HOLDER_SCHEMA = ("action_id long, user_id long, holder_action_id long, holder_amount long, "
                  "holder_sku_id string, holder_action string")
 

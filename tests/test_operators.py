@@ -5,6 +5,7 @@ import datetime as dt
 import time
 from decimal import Decimal
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rillet.functions import scalar, text
@@ -13,6 +14,7 @@ from rillet.operators.joins import asof_join, interval_join, version_intervals
 from rillet.operators.patterns import adjacent_pairs, runs
 from rillet.operators.routing import even_odd, route
 from rillet.operators.scan import Previous, Running, id_bucket, ordered_scan, position
+from rillet.sources.lines import read_delimited
 from rillet.sources.topics import parse_json_events, rejected_json_events
 from rillet.operators.windows import (count_window_average, count_window_average_ttl, cumulate,
                                       range_sum)
@@ -72,6 +74,16 @@ def test_count_window_pairs_and_ttl(spark):
             df, ["k"], "seq", "v", "clock", 10, id_bucket("seq", width), "second", "avg").collect()}
         # the pending 9 expires before 18 arrives, so 18 and 26 pair
         assert ttl == {(12, 5, 42), (12, 11, 22), (77, 15, -7)}
+        threes = {(r.k, r.second, r.avg) for r in count_window_average(
+            df, ["k"], "seq", "v", 3, id_bucket("seq", width), "second", "avg").collect()}
+        assert threes == {(12, 8, 31)}
+
+
+def test_bad_lines_are_counted_in_the_same_pass(spark):
+    lines = spark.createDataFrame([("ann,3",), ("no number,x",), ("short",), (None,)], "line string")
+    counted = Observation()
+    good = read_delimited(lines, "line", [("name", "string"), ("id", "int")], counted=counted).collect()
+    assert [tuple(r) for r in good] == [("ann", 3)] and counted.get == {"bad": 3}
 
 
 # Page views made up for the test: seq, visitor, page.

@@ -446,3 +446,73 @@ def test_daily_cumulative_spend_stream(spark, replay, base):
     alerts = spark.read.parquet(f"{out}/alerts").drop("batch_id").collect()
     assert {tuple(r) for r in alerts} == {tuple(r) for r in got if r.sum_amount is not None
                                           and r.sum_amount > 10000}
+
+
+def test_cumulative_window_whose_end_the_watermark_touches(spark):
+    """Made-up purchases put the watermark exactly on a window end: the window
+    still comes out once, with the buyers of all shards."""
+    import datetime as dt
+
+    from rillet.streaming import ordered
+
+    day = dt.datetime(2025, 3, 4)
+    batches = [[(i, i, 10, 2) for i in range(1, 9)], [(9, 1, 1, 10)], [(10, 2, 5, 12)], [(11, 3, 7, 61)]]
+    src, out = tempfile.mkdtemp(prefix="rillet-src-"), tempfile.mkdtemp(prefix="rillet-out-")
+    for rows in batches:
+        df = spark.createDataFrame(
+            [(i, user, "purchase", amount, day + dt.timedelta(seconds=s)) for i, user, amount, s in rows],
+            "action_id long, user_id long, action string, amount long, event_time timestamp")
+        df.coalesce(1).write.mode("append").parquet(src)
+    _run(ordered.daily_cumulative_spend(table_stream(spark, src, df.schema), out,
+                                        tempfile.mkdtemp(prefix="rillet-ck-"), shards=4))
+    got = [(r.window_end_ms // 1000 % 86400, r.sum_amount, r.distinct_users)
+           for r in spark.read.parquet(f"{out}/windows").collect()]
+    # a purchase at second 10 belongs to the window that ends at 15
+    assert sorted(got) == [(5, 80, 8), (10, 80, 8)] + [(end, 86, 8) for end in range(15, 60, 5)]
+
+
+def test_impression_click_join_stream(spark, replay, base):
+    rows = _memory_rows(spark, _to_memory(jobs.impression_click_join(
+        _stream(spark, replay, base, "ad_impressions"), _stream(spark, replay, base, "ad_clicks")), "append"))
+    assert diff(rows, batch_ads.impression_click_join(spark, base).collect()) == ""
+
+
+def test_message_event_type_minutes_stream(spark, replay, base):
+    rows = _memory_rows(spark, _to_memory(jobs.message_event_type_minutes(
+        _stream(spark, replay, base, "action_messages"), lateness="1 day"), "append"))
+    expected = {tuple(r) for r in batch_messages.message_event_type_minutes(spark, base).collect()}
+    assert rows and len(rows) == len(set(rows)) and {tuple(r) for r in rows} <= expected
+
+
+def test_orders_are_converted_once_the_rates_have_passed_them(spark):
+    """Made-up orders and rates, in two runs from one checkpoint."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from rillet.streaming import ordered
+
+    def at(seconds):
+        return dt.datetime(2025, 3, 4) + dt.timedelta(seconds=seconds)
+
+    rates = [[(1, 1, "+I", "CHF", "1.10", 10), (2, 1, "+I", "SEK", "0.09", 10), (3, 1, "-U", "CHF", "1.10", 40),
+              (3, 2, "+U", "CHF", "1.20", 40)], [(4, 1, "-D", "SEK", "0.09", 70), (5, 1, "+I", "NOK", "0.08", 500)]]
+    orders = [[("007", "CHF", 5), ("a", "CHF", 39), ("b", "CHF", 40), ("b", "CHF", 40), ("c", "SEK", 60)],
+              [("d", "SEK", 70), ("e", "CHF", 90), ("late", "CHF", 500)]]
+    expected = {"007": None, "a": "1.10", "b": "1.20", "c": "0.09", "d": None, "e": "1.20"}
+    folders = [tempfile.mkdtemp(prefix="rillet-src-") for _ in range(4)]
+    for new_rates, new_orders in zip(rates, orders):
+        changes = spark.createDataFrame(
+            [(*r[:4], Decimal(r[4]), at(r[5])) for r in new_rates],
+            "feed_offset long, change_seq int, change_kind string, currency string, "
+            "conversion_rate decimal(32,2), source_time timestamp")
+        asked = spark.createDataFrame([(i, Decimal("3.50"), c, at(t)) for i, c, t in new_orders],
+                                      "order_id string, price decimal(32,2), currency string, order_time timestamp")
+        changes.coalesce(1).write.mode("append").parquet(folders[0])
+        asked.coalesce(1).write.mode("append").parquet(folders[1])
+        found = ordered.order_currency_conversion(table_stream(spark, folders[1], asked.schema),
+                                                  table_stream(spark, folders[0], changes.schema), shards=2)
+        _run(found.writeStream.format("parquet").option("path", folders[2])
+             .option("checkpointLocation", folders[3]))
+    rows = spark.read.parquet(folders[2]).collect()
+    assert len(rows) == len(expected)
+    assert {r.order_id: r.conversion_rate and str(r.conversion_rate) for r in rows} == expected
