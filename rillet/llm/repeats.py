@@ -82,7 +82,8 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     that are still tied, by the rank of what follows, and doubles the depth."""
     n = len(data)
     first = words(data)
-    order = np.argsort(first, kind="stable")
+    # Of places that differ only in the padding of ``words`` the last sorts first.
+    order = n - 1 - np.argsort(first[::-1], kind="stable")
     starts = np.flatnonzero(np.append(True, np.diff(first[order]) != 0))
     rank = np.empty(n + 1, np.int64)
     rank[order] = np.repeat(starts, np.diff(starts, append=n))
@@ -151,7 +152,8 @@ class Shard:
         data = np.frombuffer(b"".join(parts), np.uint8)
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         self.starts = np.cumsum(sizes) - sizes
-        order = suffix_array(data, length)
+        # Kasai's method needs the full order, not only that of the first ``length`` bytes.
+        order = suffix_array(data, len(data))
         shared = common_prefixes(data, order, self.starts, sizes, length)
         judged = np.zeros(len(data) + 1, np.int64)
         np.add.at(judged, self.starts, 1)

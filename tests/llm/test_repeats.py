@@ -9,7 +9,7 @@ import pytest
 
 from compare import data_dir
 from rillet.llm import repeats
-from rillet.llm.repeats import documents_without_repeats, suffix_array, without_repeats
+from rillet.llm.repeats import Shard, documents_without_repeats, suffix_array, without_repeats
 
 
 def plain_result(docs, length):
@@ -64,5 +64,19 @@ def test_suffix_array():
     assert suffix_array(data, 600).tolist() == sorted(range(600), key=lambda i: text[i:])
 
 
+def test_copies_that_agree_for_long():
+    rng, length = random.Random(1), 12
+    for _ in range(400):
+        shared = bytes(rng.choices(b"ab", k=rng.randint(16, 40)))
+        parts = [bytes(rng.choices(b"ab\0", k=rng.randint(0, 14))) + shared
+                 + bytes(rng.choices(b"ab\0", k=rng.randint(0, 14))) for _ in range(2)]
+        parts.append(bytes(rng.choices(b"ab", k=40)))
+        seen = Counter(p[i:i + length] for p in parts for i in range(len(p) - length + 1))
+        want = {(n, i) for n, p in enumerate(parts) for i in range(len(p) - length + 1)
+                if seen[p[i:i + length]] > 1}
+        shard = Shard(parts, np.array([len(p) - length + 1 for p in parts]), length)
+        assert {(n, first + i) for n, first, count in zip(*shard.runs()) for i in range(count)} == want
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
