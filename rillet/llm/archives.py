@@ -48,7 +48,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     Of pages with equal payloads of at least ``least_bytes`` bytes the one with
     the smallest id is a ``response`` and the others are ``revisit`` records
     that refer to it without repeating the payload.  A null page is empty; a
-    null address gives no address header.  Only pages that may repeat another
+    null address gives no address header, and a null id reads back as null.  Only pages that may repeat another
     are shuffled."""
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("payload"))
@@ -68,7 +68,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     new = F.col("refers_to").isNull()
     block = F.when(new, F.concat(http, "payload")).otherwise(http)
     lines = [F.lit(MAGIC + "WARC-Type: "), F.when(new, "response").otherwise("revisit"),
-             F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("id").cast("string"),
+             F.lit("\r\nWARC-Record-ID: <urn:page"),
+             F.coalesce(F.concat(F.lit(":"), F.col("id").cast("string")), F.lit("")),
              F.lit(f">\r\nWARC-Date: {date}"),
              F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "),
                                  F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20")), F.lit("")),

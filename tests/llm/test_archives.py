@@ -51,6 +51,18 @@ def test_magic_inside_payloads(spark, tmp_path):
             assert (got[i].bytes, got[i].digest, got[i].claimed) == (size, sha, sha)
 
 
+def test_null_ids_in_the_middle(spark, tmp_path):
+    frame = spark.createDataFrame([(1, "u", "one"), (None, "u", "two"), (3, None, "three"),
+                                   (None, None, "one"), (5, "u", "one")],
+                                  "page_id long, url string, html string")
+    write_archives(frame.coalesce(1), str(tmp_path / "all"))
+    got = read_archives(spark, str(tmp_path / "all")).collect()
+    assert sorted((r.id or "", r.type, r.digest, r.refers_to) for r in got) == sorted([
+        ("1", "response", digest("one"), None), ("", "response", digest("two"), None),
+        ("3", "response", digest("three"), None), ("", "response", digest("one"), None),
+        ("5", "revisit", digest(""), "1")])
+
+
 def test_files_read_in_many_splits(spark, tmp_path):
     frame = spark.range(300).selectExpr("id as page_id", "'u' as url",
                                         "repeat(concat('p', id, 'WARC/1.1\r\n'), 40) as html")
