@@ -28,7 +28,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import slices, texts
+from rillet.llm.common import cut, slices, texts
 from rillet.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
@@ -247,8 +247,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
 
     A space is put before the text, as SentencePiece does.  Characters without
     a piece are spelled in bytes, so decoding restores every text.  A null text
-    gives null, an empty one no pieces.  Ids must be unique among texts longer
-    than ``chunk_chars``.  Where several segmentations score the same, a text
+    gives null, an empty one no pieces.  Ids may be null or repeat.  Where several segmentations score the same, a text
     that is cut may get another one of them."""
     kind = docs.schema[id_col].dataType.simpleString()
     giant = F.coalesce(F.char_length(text_col) > chunk_chars, F.lit(False))
@@ -261,7 +260,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
             parts = [None if gone else ids for ids, gone in zip(found, part.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([part.column(0), _lists(parts)], ["id", "pieces"])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 1, SLICE_BYTES):
             for row, text in enumerate(part.column(1).to_pylist()):
                 text = " " + text.decode()
@@ -269,10 +268,11 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
                 starts = [i * chunk_chars for i in range(n)]
                 ends = [*starts[1:], len(text)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array([row] * n)), pa.array(range(n), pa.int32()),
+                    [*(part.column(i).take(pa.array([row] * n)) for i in (2, 0)),
+                     pa.array(range(n), pa.int32()),
                      pa.array([b - a for a, b in zip(starts, ends)], pa.int32()),
                      pa.array([text[a:b + model.longest - 1] for a, b in zip(starts, ends)])],
-                    ["id", "chunk", "size", "text"])
+                    ["key", "id", "chunk", "size", "text"])
 
     def transfers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = Segmenter(model)
@@ -281,35 +281,38 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
                      zip(batch.column(3).to_pylist(), batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))],
-                ["id", "chunk", "matrix"])
+                ["key", "chunk", "matrix"])
 
     def states(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("chunk")
         side = model.longest
         found = boundary_states([np.reshape(m, (side, side)) for m in rows["matrix"]])
-        return pd.DataFrame({"id": rows["id"], "chunk": rows["chunk"],
+        return pd.DataFrame({"key": rows["key"], "chunk": rows["chunk"],
                              "enter": [a for a, _ in found], "leave": [b for _, b in found]})
 
     def traced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = Segmenter(model)
         for batch in batches:
             parts = segment.ids([text[enter:size + leave] for size, text, enter, leave in
-                                 zip(*(batch.column(i).to_pylist() for i in range(2, 6)))])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _lists(parts)],
-                                             ["id", "chunk", "pieces"])
+                                 zip(*(batch.column(i).to_pylist() for i in range(3, 7)))])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], _lists(parts)],
+                                             ["key", "id", "chunk", "pieces"])
 
     usual = (docs.where(~giant).select(F.col(id_col).alias("id"),
                                        F.coalesce(text_col, F.lit("")).cast("binary").alias("text"),
                                        F.isnull(text_col).alias("gone"))
              .mapInArrow(whole, f"id {kind}, pieces array<int>"))
-    chunks = texts(docs.where(giant), id_col, text_col).mapInArrow(
-        cut, f"id {kind}, chunk int, size int, text string")
-    entries = (chunks.mapInArrow(transfers, f"id {kind}, chunk int, matrix array<bigint>")
-               .groupBy("id").applyInPandas(states, f"id {kind}, chunk int, enter int, leave int"))
-    joined = (chunks.join(entries, ["id", "chunk"])
-              .select("id", "chunk", "size", "text", "enter", "leave")
-              .mapInArrow(traced, f"id {kind}, chunk int, pieces array<int>")
-              .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("chunk", "pieces"))).alias("p"))
+    # The key of a row is stored before it is used, so that every read sees the same one.
+    long = cut(texts(docs.where(giant), id_col, text_col)
+               .withColumn("key", F.monotonically_increasing_id()))
+    chunks = long.mapInArrow(split, f"key long, id {kind}, chunk int, size int, text string")
+    entries = (chunks.select("key", "chunk", "size", "text")
+               .mapInArrow(transfers, "key long, chunk int, matrix array<bigint>")
+               .groupBy("key").applyInPandas(states, "key long, chunk int, enter int, leave int"))
+    joined = (chunks.join(entries, ["key", "chunk"])
+              .select("key", "id", "chunk", "size", "text", "enter", "leave")
+              .mapInArrow(traced, f"key long, id {kind}, chunk int, pieces array<int>")
+              .groupBy("key", "id").agg(F.array_sort(F.collect_list(F.struct("chunk", "pieces"))).alias("p"))
               .select("id", F.flatten("p.pieces").alias("pieces")))
     return usual.union(joined).withColumnRenamed("id", id_col)
 

@@ -52,6 +52,14 @@ def test_cut_texts_score_as_whole_ones(spark, model):
                 assert total(model, r.pieces) == segment.scores(" " + r.text)[0][-1]
 
 
+def test_long_texts_with_null_and_repeated_ids(spark, model):
+    rows = [(None, "the end " * 30), (None, "of all " * 40), (7, "a b c " * 50), (7, "a b c " * 50),
+            (7, "the other " * 20), (8, "short")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = decode(encode(frame, model, chunk_chars=50), model).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted((i or 0, t) for i, t in rows)
+
+
 def test_best_score_by_trying_all(model):
     segment, rng = Segmenter(model), random.Random(8)
 
