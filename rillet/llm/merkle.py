@@ -1,6 +1,8 @@
-"""Document fingerprints: a Merkle tree over sections, paragraphs and sentences.
+"""Document fingerprints: a Merkle tree over sections, paragraphs and short runs of words.
 
-The leaves are hashes of sentences; a paragraph hashes its sentences, a section
+The leaves are hashes of sentences, or of the runs that a longer sentence, list,
+table or line of code is cut into.  Only the characters before a cut decide on it,
+so an edit changes no leaf further on.  A paragraph hashes its leaves, a section
 its paragraphs, and the root its sections.  Equal roots mean equal texts, and
 where two trees differ, the differing branches say which paragraph was edited.
 Built from SQL functions only.
@@ -14,14 +16,16 @@ from pyspark.sql import functions as F
 #: Each part keeps what ends it, so a tree covers every character.
 SECTION_END = r"(?<=\n\n)(?!\n)"
 PARAGRAPH_END = r"(?<=\n)"
-SENTENCE_END = r"(?<=[.!?] )"
+#: After a sentence, after words with certain last characters, and after marks
+#: between items; scripts without spaces are cut after marks and common characters.
+LEAF_END = r"(?<=[.!?dly37ий] )|(?<=[,;|{}，。、的了のは])"
 #: Hex digits of a leaf in the fingerprint.
 LEAF_DIGITS = 16
 
 
 def _tree(text: Column) -> Column:
     def leaves(paragraph: Column) -> Column:
-        return F.transform(F.split(paragraph, SENTENCE_END),
+        return F.transform(F.split(paragraph, LEAF_END),
                            lambda x: F.substring(F.sha2(x, 256), 1, LEAF_DIGITS))
     return F.transform(F.split(text, SECTION_END),
                        lambda s: F.transform(F.split(s, PARAGRAPH_END), leaves))
@@ -35,7 +39,7 @@ def _joined(tree: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """``root:tree`` of a text; a null text counts as empty.
 
-    ``tree`` lists the leaves, sentences separated by ``,``, paragraphs by
+    ``tree`` lists the leaves, separated by ``,``, paragraphs by
     ``;`` and sections by ``/``; ``root`` hashes the hashes of the sections."""
     tree = _joined(_tree(F.coalesce(text, F.lit(""))))
     return F.transform(F.array(tree), lambda t: F.concat(_root(t), F.lit(":"), t))[0]
@@ -53,7 +57,7 @@ def _leaves(print_: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of different sentences that two fingerprints have in common, 0 to
+    """Share of different leaves that two fingerprints have in common, 0 to
     1; always 1 for equal roots."""
     shared = F.size(F.array_intersect(_leaves(a), _leaves(b)))
     return F.when(root(a) == root(b), 1.0).otherwise(

@@ -24,6 +24,16 @@ def plain_root(text):
     return sha(out)
 
 
+def test_likeness_without_sentence_ends(spark):
+    words = [f"{a}{b}" for a in ("ba", "cor", "dim", "fu") for b in ("nd", "rly", "to", "sek", "mal")]
+    texts = [" ".join(words), " | ".join(words), ";".join(words), "、".join(words)]
+    frame = spark.createDataFrame([(t, t[:len(t) * 2 // 3] + "X" * 9, t.upper()) for t in texts],
+                                  "a string, edited string, other string")
+    a, edited, other = (fingerprint(F.col(c)) for c in frame.columns)
+    for row in frame.select(likeness(a, edited), likeness(a, other)).collect():
+        assert row[0] > 0.5 and row[1] < 0.2
+
+
 def test_fingerprints(spark):
     frame = spark.createDataFrame([(i, *t) for i, t in enumerate(TEXTS)], "i int, a string, b string")
     prints = frame.select("i", fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
