@@ -22,6 +22,7 @@ from math import factorial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.llm.common import cut
 from rillet.sources.tables import read_table
 
 #: What separates words.
@@ -49,10 +50,13 @@ def audit(counts: DataFrame, part: str, failed: str, names: str,
 
     def removed_by(column: str) -> Column:
         """``v`` of every coalition, in the order of its number."""
-        return F.array(*(F.sum(F.when(F.col(failed).bitwiseAND(F.lit(s)) != 0, F.col(column))
-                               .otherwise(0)) for s in range(every + 1))).alias(f"v_{column}")
+        return F.expr(f"""transform(sequence(0, {every}), s -> aggregate(
+            filter(kinds, k -> k.{failed} & s != 0), 0L, (sum, k) -> sum + k.{column}))""")
 
-    games = counts.groupBy(part).agg(F.sum("n").alias("n"), *map(removed_by, values))
+    games = (counts.groupBy(part, failed).agg(*(F.sum(c).alias(c) for c in values))
+             .groupBy(part).agg(F.sum("n").alias("n"),
+                                F.collect_list(F.struct(failed, *values)).alias("kinds"))
+             .select(part, "n", *(removed_by(c).alias(f"v_{c}") for c in values)))
     # Coalitions without i have smaller numbers, so one pass fills the potentials;
     # multiplied by the number of orders they are whole numbers.
     potential = F.expr(f"""
@@ -79,22 +83,24 @@ def audit(counts: DataFrame, part: str, failed: str, names: str,
         F.expr(f"potential[{every}] - potential[{every} - bit]").alias("shapley"))
 
 
-def text_faults(text: Column) -> Column:
-    """Number whose bits tell which of four filters a text fails: under 100 words (1),
-    under 80 % different words (2), over 10 % capitals A-Z (4), a symbol of
-    ``#$%&*|`` (8)."""
-    words = F.array_remove(F.split(text, SPACE), "")
-    n, different = F.size(words), F.size(F.array_distinct(words))
+def with_faults(docs: DataFrame, text: str) -> DataFrame:
+    """Add ``failed``, a number whose bits tell which of four filters a text fails: under
+    100 words (1), under 80 % different words (2), over 10 % capitals A-Z (4), a symbol
+    of ``#$%&*|`` (8)."""
+    # Sizes come from a step of their own, so that each text is split once.
+    words = docs.withColumn("words", F.array_remove(F.split(text, SPACE), ""))
+    n, different = F.size("words"), F.size(F.array_distinct("words"))
     capitals = F.char_length(text) - F.char_length(F.regexp_replace(text, "[A-Z]+", ""))
     faults = (n < 100, 100 * different < 80 * n, 100 * capitals > 10 * F.char_length(text),
-              text.rlike("[#$%&*|]"))
-    return sum((F.when(fault, 1 << i).otherwise(0) for i, fault in enumerate(faults)), F.lit(0))
+              F.col(text).rlike("[#$%&*|]"))
+    return words.withColumn("failed", sum((fault.cast("int") * (1 << i)
+                                           for i, fault in enumerate(faults)), F.lit(0))).drop("words")
 
 
 def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(part, failed, n, good, toxic)``: documents by language and failed filters.
 
-    To the four of ``text_faults`` comes a fifth (16): another document with a
+    To the four of ``with_faults`` comes a fifth (16): another document with a
     smaller id has the same text.  Copies of a text differ only in that last filter, so
     the counts are those of all documents as if each were a copy, put right for
     the first of each text.  No group of copies ever meets in one task.
@@ -102,11 +108,10 @@ def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A null text counts as empty and a null language as ''.  A document without id
     has no smaller one before it and is not before any other.  Documents without label
     are neither good nor toxic; where an id has several labels, any of them counts."""
-    rows = docs.select(
+    rows = with_faults(docs.select(
         F.col("doc_id").alias("id"), F.coalesce("lang", F.lit("")).alias("part"),
-        F.coalesce("text", F.lit("")).alias("body")).select(
-        "id", "part", text_faults(F.col("body")).alias("failed"),
-        F.unhex(F.sha2("body", 256)).alias("body"))
+        F.coalesce("text", F.lit("")).alias("body")), "body").withColumn(
+        "body", F.unhex(F.sha2("body", 256)))
     marks = labels.groupBy(F.col("doc_id").alias("id")).agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"),
         F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
@@ -115,7 +120,7 @@ def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     kinds = ["part", "failed", "good", "toxic"]
     # Rows that share id and text come first together.
     same = rows.groupBy("body", "id", *kinds).agg(F.count("*").alias("n"))
-    same = same.groupBy("body", "id").agg(F.collect_list(F.struct(*kinds, "n")).alias("rows"))
+    same = cut(same.groupBy("body", "id").agg(F.collect_list(F.struct(*kinds, "n")).alias("rows")))
     firsts = (same.where("id is not null").groupBy("body")
               .agg(F.min(F.struct("id", "rows")).alias("first"))
               .select(F.explode("first.rows").alias("row")))
