@@ -13,8 +13,9 @@ real comparison:
 * group: sets already connected through others need no comparison.
 
 The last test matters where thousands of documents are near copies of each other.  So
-lists are first searched for a few partners of each set, the groups found are merged,
-and only then all that is left is compared.  Equal sets count as one from the start.
+each set first gets one partner before it and one after it in each list, the groups found
+are merged, and only then all that is left is compared.  Equal sets count as one from
+the start.
 """
 
 from __future__ import annotations
@@ -34,12 +35,11 @@ from rillet.sources.tables import read_table
 
 #: Words of an n-gram, and least similarity in hundredths.
 WIDTH, SIMILARITY = 3, 90
-#: Counters of the n-gram frequencies, and how many travel in one row.
-COUNTERS, BLOCK = 1 << 18, 1 << 14
+#: Counters of the n-gram frequencies, and how many travel in one row.  N-grams share
+#: counters, which blurs the order of the rarer ones but never loses a pair.
+COUNTERS, BLOCK = 1 << 22, 1 << 16
 #: Sets of one list that are compared in one piece; longer lists are split.
 CELL_ROWS = 4096
-#: Partners that a set is first given in a list.
-PARTNERS = 2
 #: 64-bit words that hold the odd-or-even marks of the ranges.
 MARKS = 4
 #: Word hashes kept in memory.
@@ -88,59 +88,66 @@ def gram_sets(batches: Iterator[pa.RecordBatch],
 
 def names(sets: list[np.ndarray]) -> pa.StructArray:
     """A 128-bit name for each set; equal sets have equal names."""
-    halves = [np.array([s.sum() if len(s) else 0 for s in map(change, sets)], np.uint64)
-              for change in (mix, lambda s: mix(s * np.uint64(0x9E3779B97F4A7C15)))]
-    return pa.StructArray.from_arrays([pa.array(half.view(np.int64)) for half in halves],
-                                      ["a", "b"])
+    sizes = np.array([len(s) for s in sets], np.int64)
+    grams, filled = np.concatenate([np.zeros(0, np.uint64), *sets]), sizes > 0
+    halves = []
+    for factor in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9):
+        half = np.zeros(len(sets), np.uint64)
+        if len(grams):
+            half[filled] = np.add.reduceat(mix(grams * np.uint64(factor)),
+                                           (np.cumsum(sizes) - sizes)[filled])
+        halves.append(pa.array(half.view(np.int64)))
+    return pa.StructArray.from_arrays(halves, ["a", "b"])
 
 
 NODE = "node struct<a:long,b:long>"
 
 
-def named_sets(rows: DataFrame, kind: str, width: int) -> DataFrame:
-    """``(id, n, node)``: size and name of each document's set."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in gram_sets(batches, width):
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array([len(s) for s in sets], pa.int64()), names(sets)],
-                ["id", "n", "node"])
-
-    return rows.mapInArrow(run, f"id {kind}, n long, {NODE}")
-
-
-def frequencies(rows: DataFrame, width: int) -> np.ndarray:
-    """How many sets hold the n-grams of each counter, over all documents.
+def named_sets(rows: DataFrame, kind: str, width: int) -> tuple[DataFrame, np.ndarray]:
+    """``(id, n, node)``, size and name of each document's set, and how many sets hold
+    the n-grams of each counter.
 
     N-grams are dealt over a fixed number of counters, so what reaches the driver has
     the same size for any corpus."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for _, sets in gram_sets(batches, width):
-            total += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64),
-                                 minlength=COUNTERS)
-        used = [i for i in range(0, COUNTERS, BLOCK) if total[i:i + BLOCK].any()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int32()),
-             pa.array([total[i:i + BLOCK].tobytes() for i in used], pa.binary())],
-            ["block", "counts"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, id_type = np.zeros(COUNTERS, np.uint32), None
+        for ids, sets in gram_sets(batches, width):
+            n, id_type = len(ids), ids.type
+            np.add.at(total, np.concatenate(sets) % np.uint64(COUNTERS), np.uint32(1))
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array([len(s) for s in sets], pa.int64()), names(sets),
+                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+                ["id", "n", "node", "block", "counts"])
+        blocks = [i for i in range(0, COUNTERS, BLOCK) if total[i:i + BLOCK].any()]
+        if blocks:
+            n = len(blocks)
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(n, id_type), pa.nulls(n, pa.int64()),
+                 pa.nulls(n, pa.struct([("a", pa.int64()), ("b", pa.int64())])),
+                 pa.array(blocks, pa.int32()),
+                 pa.array([total[i:i + BLOCK].tobytes() for i in blocks], pa.binary())],
+                ["id", "n", "node", "block", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, 0):
-            sums: dict[int, np.ndarray] = {}
-            for block, counts in zip(table.column(0).to_pylist(), table.column(1).to_pylist()):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint32)
+        if sums:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(sums), pa.int32()),
                  pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["block", "counts"])
 
-    out = np.zeros(COUNTERS, np.int64)
-    schema = "block int, counts binary"
-    for block, counts in (rows.mapInArrow(count, schema).repartition("block")
-                          .sortWithinPartitions("block").mapInArrow(add, schema).collect()):
-        out[block:block + BLOCK] = np.frombuffer(counts, np.int64)
-    return out
+    path, counts = new_path(rows.sparkSession, "named-sets"), np.zeros(COUNTERS, np.uint32)
+    rows.mapInArrow(run, f"id {kind}, n long, {NODE}, block int, counts binary").write.parquet(path)
+    both = rows.sparkSession.read.parquet(path)
+    for block, part in (both.where("block is not null").select("block", "counts")
+                        .repartition("block").mapInArrow(add, "block int, counts binary").collect()):
+        counts[block:block + BLOCK] = np.frombuffer(part, np.uint32)
+    named = cut(both.where("block is null").select("id", "n", "node"))
+    discard(rows.sparkSession, path)
+    return named, counts
 
 
 def first_grams(rows: DataFrame, width: int, similarity: int, counts: np.ndarray) -> DataFrame:
@@ -171,41 +178,40 @@ def first_grams(rows: DataFrame, width: int, similarity: int, counts: np.ndarray
                            + ", ".join(f"m{i} long" for i in range(MARKS)))
 
 
-def candidates(cells: DataFrame, similarity: int, partners: int | None) -> DataFrame:
+def candidates(cells: DataFrame, similarity: int, few: bool) -> DataFrame:
     """``(x, y)``: pairs of one cell that pass the length, position, suffix and group tests.
 
-    With ``partners`` a set takes only so many of the sets that follow it by size."""
+    With ``few``, only the next such partner of each set on either side, by size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 0):
             cell, size, place, own, root, *marks = (
                 table.column(c).to_numpy() for c in
                 ["cell", "size", "place", "own", "root", *(f"m{i}" for i in range(MARKS))])
-            nodes = table.column("node").combine_chunks()
-            left, found = size - place, np.zeros(len(cell), np.int64)
-            at, step = np.arange(len(cell)), 0
+            left, at, step, found = size - place, np.arange(len(cell)), 0, []
+            no_next, no_last = np.ones(len(cell), bool), np.ones(len(cell), bool)
             while len(at):
                 step += 1
                 at = at[at + step < len(cell)]
                 at = at[(cell[at] == cell[at + step])
                         & (100 * size[at] >= similarity * size[at + step])]
+                a = at[no_next[at] | no_last[at + step]]
                 # ``own`` tells the two parts of a split list apart, -1 is one part.
-                a = at[(root[at] != root[at + step])
-                       & ((own[at] < 0) | (own[at] != own[at + step]))]
-                b = a + step
-                both = size[a] + size[b]
+                a = a[(root[a] != root[a + step]) & ((own[a] < 0) | (own[a] != own[a + step]))]
+                both = size[a] + size[a + step]
                 least = -(-similarity * both // (100 + similarity))
-                near = np.minimum(left[a], left[b]) >= least
-                a, b, spare = a[near], b[near], (both - 2 * least)[near]
-                near = sum((np.bitwise_count((m[a] ^ m[b]).view(np.uint64)).astype(np.int64) for m in marks),
-                           np.zeros(len(a), np.int64)) <= spare
-                a, b = a[near], b[near]
-                if len(a):
-                    yield pa.RecordBatch.from_arrays(
-                        [nodes.take(pa.array(a)), nodes.take(pa.array(b))], ["x", "y"])
-                if partners:
-                    found[a] += 1
-                    at = at[found[at] < partners]
+                near = np.minimum(left[a], left[a + step]) >= least
+                a, spare = a[near], (both - 2 * least)[near]
+                odd = np.zeros(len(a), np.int64)
+                for m in marks:
+                    odd += np.bitwise_count((m[a] ^ m[a + step]).view(np.uint64))
+                a = a[odd <= spare]
+                found.append((a, a + step))
+                if few:
+                    no_next[a] = no_last[a + step] = False
+            nodes = table.column("node").combine_chunks()
+            yield pa.RecordBatch.from_arrays(
+                [nodes.take(pa.array(np.concatenate(side))) for side in zip(*found)], ["x", "y"])
 
     pairs = cells.select("cell", "size", "place", "own", "root", "node",
                          *(f"m{i}" for i in range(MARKS))).repartition("cell").sortWithinPartitions(
@@ -261,38 +267,38 @@ def grams_of(rows: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(run, f"{NODE}, grams array<long>")
 
 
-def linked_sets(rows: DataFrame, firsts: DataFrame, width: int, similarity: int) -> DataFrame:
+def linked_sets(rows: DataFrame, firsts: DataFrame, counts: np.ndarray, width: int,
+                similarity: int) -> DataFrame:
     """``(node, root)`` for every set that is alike to another, directly or through others."""
     spark = rows.sparkSession
     listed_path, sets_path = new_path(spark, "listed-sets"), new_path(spark, "gram-sets")
-    first_grams(rows, width, similarity, frequencies(rows, width)).write.parquet(listed_path)
+    first_grams(rows, width, similarity, counts).write.parquet(listed_path)
     listed = spark.read.parquet(listed_path)
     shared = listed.groupBy("gram").agg(F.min("node.a").alias("low"), F.max("node.a").alias("high"))
     lists, _ = split_by_ids(listed, "gram", shared.where("low <> high").select("gram"))
-    lists = cut(lists.distinct())
+    lists = cut(lists.distinct().withColumn("root", F.col("node.a")))
     discard(spark, listed_path)
-    holders, _ = split_by_ids(rows, "id", lists.select("node").distinct().join(firsts, "node").select("id"))
+
+    # A set without a partner now has none later, so only the others are read again.
+    pairs = cut(candidates(dealt(lists, True), similarity, True))
+    paired = cut(pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct())
+    lists = cut(lists.join(paired, "node"))
+    holders, _ = split_by_ids(rows, "id", paired.join(firsts, "node").select("id"))
     grams_of(holders, width).write.parquet(sets_path)
     sets = spark.read.parquet(sets_path)
 
     longest = lists.groupBy("gram").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 1
-    merges = 1 + int(math.log(longest, CELL_ROWS))
-    tested = links = groups = None
-    for last in [False] * merges + [True]:
-        if groups is None:
-            grouped = lists.withColumn("root", F.col("node.a"))
-        else:
-            grouped = lists.join(groups, "node", "left").withColumn(
-                "root", F.coalesce("root.a", "node.a"))
-            grouped = grouped if last else one_per_group(grouped)
-        pairs = candidates(dealt(grouped, last), similarity, None if last else PARTNERS)
-        pairs = cut(pairs if tested is None else pairs.join(tested, ["x", "y"], "left_anti"))
-        new = cut(alike(pairs, sets, similarity))
-        tested = pairs if tested is None else tested.union(pairs)
-        links = new if links is None else links.union(new)
-        groups = connected(links)
+    links, tested = cut(alike(pairs, sets, similarity)), pairs
+    for last in [False] * int(math.log(longest, CELL_ROWS)) + [True]:
+        grouped = (lists.drop("root").join(connected(links), "node", "left")
+                   .withColumn("root", F.coalesce("root.a", "node.a")))
+        grouped = grouped if last else one_per_group(grouped)
+        pairs = cut(candidates(dealt(grouped, last), similarity, not last)
+                    .join(tested, ["x", "y"], "left_anti"))
+        links = links.union(cut(alike(pairs, sets, similarity)))
+        tested = tested.union(pairs)
     discard(spark, sets_path)
-    return groups
+    return connected(links)
 
 
 def with_value(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
@@ -319,10 +325,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     without id gets the smallest id of its group like any other.  Rows that share
     an id are separate documents."""
     rows = texts(docs, id_col, text_col)
-    named = cut(named_sets(rows, docs.schema[id_col].dataType.simpleString(), width))
+    named, counts = named_sets(rows, docs.schema[id_col].dataType.simpleString(), width)
     filled = named.where("n > 0")
     firsts = cut(filled.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    groups = linked_sets(rows, firsts, width, similarity)
+    groups = linked_sets(rows, firsts, counts, width, similarity)
     least = (groups.join(firsts, "node").groupBy("root").agg(F.min("id").alias("component_id")))
     of_node = (firsts.join(groups.join(least, "root").select("node", "component_id"), "node", "left")
                .select("node", "copies", F.coalesce("component_id", "id").alias("component_id")))
