@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.scan import Previous, ordered_scan, position
@@ -55,3 +55,56 @@ def aggregate_changelog(changes: DataFrame, keys: Sequence[str], name: str,
     return (changes.groupBy(*keys)
             .agg(F.sum(op_sign(F.col(op_col))).cast("long").alias(name))
             .where(F.col(name) > 0))
+
+
+def value_counts(changes: DataFrame, keys: Sequence[str], value: str,
+                 op_col: str = "_op") -> DataFrame:
+    """Keys, ``value`` and ``_n``, how many rows hold the value after all withdrawals."""
+    return changes.groupBy(*keys, value).agg(
+        F.sum(op_sign(F.col(op_col))).cast("long").alias("_n"))
+
+
+def stats_of_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Keys, ``rows``, ``total``, ``mean``, ``least`` and ``greatest`` of counted values.
+
+    Keys without rows are absent; the last four are null where all values are null."""
+    n, v = F.col("_n"), F.col(value)
+    held = F.sum(F.when(v.isNotNull(), n))
+    return counts.where(n > 0).groupBy(*keys).agg(
+        F.sum(n).alias("rows"), F.sum(v * n).alias("total"),
+        (F.sum(v * n) / held).alias("mean"), F.min(v).alias("least"), F.max(v).alias("greatest"))
+
+
+def changelog_stats(changes: DataFrame, keys: Sequence[str], value: str,
+                    op_col: str = "_op") -> DataFrame:
+    """Number, sum, mean, minimum and maximum of ``value`` per key of a changelog.
+
+    A withdrawn minimum or maximum gives way to the runner-up, because rows are
+    counted by value first.  That step also spreads a large key over tasks."""
+    return stats_of_counts(value_counts(changes, keys, value, op_col), keys, value)
+
+
+def version_changes(versions: DataFrame, version: str, keys: Sequence[str],
+                    values: Sequence[str]) -> DataFrame:
+    """What changed from each version of a whole table to the next.
+
+    ``versions`` holds all rows of every version, numbered by ``version`` with any gaps.
+    Returns ``version``, keys, ``op`` and values: ``c`` for a new row, ``u`` with the new
+    values where one differs (two nulls are equal), ``d`` with nulls for a row that is
+    gone.  The first version is compared with an empty table.
+
+    Each row goes to its own version and, as the old one, to the next; both meet in
+    one shuffle by version and key, without a join."""
+    following = versions.select(version).distinct().select(
+        version, F.lead(version).over(Window.orderBy(version)).alias("_next"))
+    row = F.struct(*values)
+    sides = versions.join(F.broadcast(following), version).select(*keys, F.explode(F.array(
+        F.struct(F.col(version).alias("at"), row.alias("new"), F.lit(None).cast(
+            versions.select(row.alias("r")).schema["r"].dataType).alias("old")),
+        F.struct(F.col("_next").alias("at"), F.lit(None).alias("new"), row.alias("old")))).alias("_s"))
+    both = (sides.where("_s.at is not null").groupBy(F.col("_s.at").alias(version), *keys)
+            .agg(F.max("_s.new").alias("_new"), F.max("_s.old").alias("_old")))
+    op = (F.when(F.col("_old").isNull(), "c").when(F.col("_new").isNull(), "d")
+          .when(~F.col("_new").eqNullSafe(F.col("_old")), "u"))
+    return both.withColumn("op", op).where("op is not null").select(
+        version, *keys, "op", *(F.col("_new")[v].alias(v) for v in values))

@@ -55,3 +55,32 @@ def runs(df: DataFrame, keys: Sequence[str], order: str, predicate: Column, min_
                  F.count(F.lit(1)).alias("run_length"))
             .where(F.col("run_length") >= min_length)
             .drop("_island"))
+
+
+def funnel(df: DataFrame, keys: Sequence[str], time: str, first: Column, then: Column,
+           last: Column) -> DataFrame:
+    """How far each key got through three steps in order, other events in between allowed.
+
+    Returns one row per key with a ``first`` event: the keys and ``steps``, 2 if a ``then``
+    event came at or after it, 3 if a ``last`` event came at or after such a ``then``
+    event.  The three conditions must exclude each other.
+
+    Only the earliest ``first`` and the latest ``last`` event matter, so events are reduced
+    before the shuffle and no key gathers its events in one task.  Where the earliest and
+    latest ``then`` events leave open whether one lies in between, those of that
+    key are looked at again."""
+    keys = list(keys)
+    steps = df.where(first | then | last).select(
+        *keys, F.when(first, F.col(time)).alias("_first"), F.when(then, F.col(time)).alias("_then"),
+        F.when(last, F.col(time)).alias("_last"))
+    ends = steps.groupBy(*keys).agg(
+        F.min("_first").alias("_from"), F.max("_last").alias("_to"),
+        F.min("_then").alias("_low"), F.max("_then").alias("_high")).where("_from is not null")
+    done = F.expr("_low between _from and _to or _high between _from and _to")
+    # The earliest is too early and the latest too late: any other may fit.
+    ends = ends.withColumn("_open", F.expr("coalesce(_low < _from and _high > _to and _from <= _to, false)"))
+    fits = (steps.where("_then is not null").join(ends.where("_open"), keys)
+            .where("_then between _from and _to").select(*keys).distinct().withColumn("_fits", F.lit(True)))
+    return ends.join(fits, keys, "left").select(
+        *keys, F.when(F.coalesce(done, F.lit(False)) | F.col("_fits").isNotNull(), 3)
+        .when(F.col("_high") >= F.col("_from"), 2).otherwise(1).alias("steps"))

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.enrich import enrich
 from rillet.operators.joins import interval_lookup
 from rillet.operators.lookup import Store, lookup_enrich
+from rillet.operators.scan import Running, ordered_scan, time_bucket
 from rillet.operators.windows import tumble
 from rillet.plans.profiles import latest_snapshot, snapshots
 from rillet.sources.tables import read_table
 from rillet.sources.topics import parse_json_events, rejected_json_events
 
 MESSAGE_KEYS = ["msg_partition", "msg_offset"]
+#: The order in which messages arrive.
+ARRIVAL = ["msg_time", *MESSAGE_KEYS]
+#: How far the watermark stays behind the latest event.
+LATENESS = datetime.timedelta(seconds=5)
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,6 +91,42 @@ FROM p WHERE event_time IS NOT NULL GROUP BY ALL
 """
 
 
+def counted_in_time(events: DataFrame, seen: Column | None = None,
+                    seconds_per_task: int = 600) -> DataFrame:
+    """Events whose one-minute window was still open when they arrived, with ``_minute``.
+
+    The watermark at an event is the latest event time among those that arrived before
+    it, less five seconds, so it doesn't depend on how events are grouped into batches.
+    ``seen`` is the latest event time before all of ``events``."""
+    scan = ordered_scan(events, [], [F.col(c) for c in ARRIVAL], time_bucket("msg_time", seconds_per_task),
+                        running=[Running("_seen", "max", F.col("event_time"), inclusive=False)])
+    latest = F.col("_seen") if seen is None else F.greatest("_seen", seen)
+    minute = F.date_trunc("minute", "event_time")
+    closed = minute + F.expr("interval 1 minute") <= latest - F.lit(LATENESS)
+    return scan.withColumn("_minute", minute).where(~F.coalesce(closed, F.lit(False)))
+
+
+def message_event_type_minutes_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-minute events and users by type as a stream emits them: an event that comes
+    after the watermark closed its minute is left out."""
+    ev = parse_json_events(messages(spark, base_dir), "msg_value", ARRIVAL).where(
+        F.col("event_time").isNotNull())
+    return counted_in_time(ev).groupBy(F.col("_minute").alias("window_start"), "event_type").agg(
+        F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
+
+
+MESSAGE_EVENT_TYPE_MINUTES_STREAM_SQL = """
+WITH p AS (""" + _PARSE_SQL + """),
+e AS (SELECT p.*, m.msg_time FROM p JOIN action_messages m USING (msg_partition, msg_offset)
+      WHERE event_time IS NOT NULL),
+w AS (SELECT *, date_trunc('minute', event_time) AS window_start,
+             max(event_time) OVER (ORDER BY msg_time, msg_partition, msg_offset
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM e)
+SELECT window_start, event_type, count(*) AS events, count(DISTINCT user_id) AS users FROM w
+WHERE seen IS NULL OR window_start + INTERVAL 1 MINUTE > seen - INTERVAL 5 SECOND GROUP BY ALL
+"""
+
+
 def message_snapshot_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed events with name and age from the snapshot in force at the
     message time; events of users that snapshot lacks are dropped.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions import scalar
+from rillet.operators.changelog import version_changes
 from rillet.operators.dedup import drop_redelivered, last_by
 from rillet.operators.enrich import enrich
 from rillet.operators.joins import asof_join
@@ -53,12 +54,52 @@ SELECT user_id, user_name, age, sex, city_id, changed_at FROM (
 """
 
 
+def city_audience(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city, its current users and their youngest, oldest and mean age."""
+    users = current_profiles_upsert(spark, base_dir).groupBy("city_id").agg(
+        F.count("*").alias("users"), F.min("age").alias("youngest"), F.max("age").alias("oldest"),
+        F.avg("age").alias("mean_age"))
+    cities = read_table(spark, base_dir, "cities").select(F.col("city_id").alias("_cid"), "city_name")
+    return enrich(users, cities, [("city_id", "_cid")], ["city_name"], how="left").select(
+        "city_id", "city_name", "users", "youngest", "oldest", "mean_age")
+
+
+CITY_AUDIENCE_SQL = """
+WITH p AS (SELECT * FROM (""" + CURRENT_PROFILES_UPSERT_SQL + """))
+SELECT p.city_id, c.city_name, count(*) AS users, min(age) AS youngest, max(age) AS oldest,
+       avg(age) AS mean_age
+FROM p LEFT JOIN cities c ON c.city_id = p.city_id GROUP BY ALL
+"""
+
+
 def snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile snapshots with copies of a ``(snapshot_id, user_key)`` dropped."""
     return drop_redelivered(read_table(spark, base_dir, "profile_snapshots"),
                             ["snapshot_id", "user_key"])
 
 
+def profile_snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users created, updated and deleted from each snapshot to the next."""
+    return version_changes(read_table(spark, base_dir, "profile_snapshots"), "snapshot_id",
+                           ["user_key"], ["user_name", "user_age"]).select(
+        "snapshot_id", "user_key", "op", "user_name", "user_age")
+
+
+PROFILE_SNAPSHOT_CHANGES_SQL = """
+WITH s AS (SELECT DISTINCT snapshot_id, user_key, user_name, user_age FROM profile_snapshots),
+n AS (SELECT snapshot_id, lead(snapshot_id) OVER (ORDER BY snapshot_id) AS later
+      FROM (SELECT DISTINCT snapshot_id FROM s)),
+o AS (SELECT n.later AS snapshot_id, user_key, user_name, user_age FROM s JOIN n USING (snapshot_id)
+      WHERE n.later IS NOT NULL)
+SELECT coalesce(s.snapshot_id, o.snapshot_id) AS snapshot_id, coalesce(s.user_key, o.user_key) AS user_key,
+       CASE WHEN o.user_key IS NULL THEN 'c' WHEN s.user_key IS NULL THEN 'd' ELSE 'u' END AS op,
+       s.user_name, s.user_age
+FROM s FULL JOIN o ON s.snapshot_id = o.snapshot_id AND s.user_key = o.user_key
+WHERE o.user_key IS NULL OR s.user_key IS NULL OR s.user_name IS DISTINCT FROM o.user_name
+   OR s.user_age IS DISTINCT FROM o.user_age
+"""
+
+
 def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """The snapshot with the largest ``snapshot_id``, as a dimension table."""
     snaps = read_table(spark, base_dir, "profile_snapshots")
