@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions import scalar
+from rillet.functions.text import json_text
 from rillet.operators.aggregates import (approx_distinct, count_distinct, global_max,
                                          group_stats)
 from rillet.operators.changelog import aggregate_changelog, to_changelog
@@ -84,6 +85,27 @@ FROM p GROUP BY sku_id
 """
 
 
+#: Fields of a price message, in order, and the columns they come from.
+PRICE_FIELDS = {"sku_id": "sku_id", "count_result": "cnt", "sum_result": "total",
+                "avg_result": "avg_amount", "min_result": "min_amount", "max_result": "max_amount"}
+
+
+def product_price_stats_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price statistics as JSON key/value messages, the last one per product."""
+    stats = product_price_stats(spark, base_dir).select(
+        *(F.col(column).alias(field) for field, column in PRICE_FIELDS.items()))
+    return stats.select(json_text("sku_id").alias("msg_key"), json_text(*PRICE_FIELDS).alias("msg_value"))
+
+
+PRODUCT_PRICE_STATS_UPSERTS_SQL = """
+WITH s AS (""" + PRODUCT_PRICE_STATS_SQL + """)
+SELECT CAST(json_object('sku_id', sku_id) AS VARCHAR) AS msg_key,
+       CAST(json_object('sku_id', sku_id, 'count_result', cnt, 'sum_result', total,
+                        'avg_result', avg_amount, 'min_result', min_amount,
+                        'max_result', max_amount) AS VARCHAR) AS msg_value FROM s
+"""
+
+
 def first_action_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users per kind of first action, with the latest first-action time."""
     a = actions(spark, base_dir).select("user_id", "action_id", "action", "event_time")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rillet.functions.scalar import param_pairs
 from rillet.operators.dedup import drop_redelivered
-from rillet.operators.joins import interval_join
+from rillet.operators.joins import asof_join, interval_join
+from rillet.plans.actions import distinct_actions, is_purchase
 from rillet.sources.tables import read_table
 
 
@@ -284,3 +285,56 @@ SELECT * FROM kv
 UNION ALL
 SELECT log_id, NULL, NULL, NULL FROM s WHERE log_id NOT IN (SELECT log_id FROM kv)
 """
+
+
+def campaign_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and ad campaign: impressions, those clicked within four hours, and the
+    purchases and revenue credited to their clicks.
+
+    A purchase is credited to its user's latest such click, at most four hours old.
+    If that one is older, so are all others, so the as-of join decides alone."""
+    span = F.expr("interval 4 hours")
+    first_campaign = F.filter(param_pairs(F.col("show_params")), lambda p: p["param_key"] == "camp")
+    shows = impressions(spark, base_dir, "user_id", "row_time", "show_params").select(
+        "log_id", "user_id", "row_time", F.to_date("row_time").alias("day"),
+        F.get(first_campaign, F.lit(0))["param_value"].alias("campaign"))
+    made = clicks(spark, base_dir).select("log_id", "click_id", F.col("row_time").alias("clicked_at"))
+    counting = (shows.join(made, "log_id")
+                .where(F.col("clicked_at").between(F.col("row_time"), F.col("row_time") + span)))
+    bought = distinct_actions(spark, base_dir, "user_id", "event_time", "amount", where=is_purchase())
+    credited = asof_join(bought, counting, ["user_id"], "event_time", "clicked_at", "click_id",
+                         ["day", "campaign", "clicked_at"], how="inner").where(
+        F.col("event_time") <= F.col("clicked_at") + span)
+    clicked = counting.select("log_id", "day", "campaign").distinct()
+
+    def counts(rows: DataFrame, column: str, amount=F.lit(0)) -> DataFrame:
+        return rows.select("day", "campaign", *(F.lit(int(c == column)).alias(c) for c in (
+            "impressions", "clicked", "purchases")), F.coalesce(amount, F.lit(0)).cast("long").alias("revenue"))
+
+    rows = counts(shows, "impressions").union(counts(clicked, "clicked")).union(
+        counts(credited, "purchases", F.col("amount")))
+    return rows.groupBy("day", "campaign").agg(
+        *(F.sum(c).alias(c) for c in ("impressions", "clicked", "purchases", "revenue")))
+
+
+CAMPAIGN_DAILY_REPORT_SQL = _PAIRS_SQL_BODY + """,
+camp AS (SELECT log_id, arg_min(param_value, pos) FILTER (param_value IS NOT NULL) AS named,
+                min(pos) AS first, min(pos) FILTER (param_value IS NOT NULL) AS first_named
+         FROM kv WHERE param_key = 'camp' GROUP BY log_id),
+i AS (SELECT DISTINCT a.log_id, a.user_id, a.row_time, CAST(a.row_time AS DATE) AS day,
+             CASE WHEN first = first_named THEN named END AS campaign
+      FROM ad_impressions a LEFT JOIN camp USING (log_id)),
+k AS (SELECT i.*, c.click_id, c.row_time AS clicked_at FROM i JOIN ad_clicks c ON c.log_id = i.log_id
+      AND c.row_time BETWEEN i.row_time AND i.row_time + INTERVAL 4 HOUR),
+buy AS (SELECT DISTINCT action_id, user_id, event_time, amount FROM user_actions WHERE action = 'purchase'),
+b AS (SELECT buy.action_id, buy.amount, k.day, k.campaign,
+             row_number() OVER (PARTITION BY buy.action_id ORDER BY k.clicked_at DESC, k.click_id DESC) AS rn
+      FROM buy JOIN k ON k.user_id = buy.user_id
+       AND buy.event_time BETWEEN k.clicked_at AND k.clicked_at + INTERVAL 4 HOUR),
+u AS (SELECT day, campaign, 1 AS impressions, 0 AS clicked, 0 AS purchases, 0 AS revenue FROM i
+      UNION ALL SELECT day, campaign, 0, 1, 0, 0 FROM (SELECT DISTINCT log_id, day, campaign FROM k)
+      UNION ALL SELECT day, campaign, 0, 0, 1, coalesce(amount, 0) FROM b WHERE rn = 1)
+SELECT day, campaign, CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicked) AS BIGINT) AS clicked,
+       CAST(sum(purchases) AS BIGINT) AS purchases, CAST(sum(revenue) AS BIGINT) AS revenue
+FROM u GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.enrich import enrich
@@ -14,9 +14,11 @@ def checkin_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "checkin_lines")
 
 
-def parse_checkin_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Good check-in lines split into user name and city id."""
-    return read_name_and_id(checkin_lines(spark, base_dir), "line", ["line_no"])
+def parse_checkin_lines(spark: SparkSession, base_dir: str,
+                        counted: Observation | None = None) -> DataFrame:
+    """Good check-in lines split into user name and city id; the number of others
+    goes to ``counted``."""
+    return read_name_and_id(checkin_lines(spark, base_dir), "line", ["line_no"], counted=counted)
 
 
 def bad_checkin_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.enrich import enrich
@@ -28,9 +28,11 @@ def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "action_messages")
 
 
-def parse_action_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed events from the topic; bad messages dropped, a missing product id is 0."""
-    return parse_json_events(messages(spark, base_dir), "msg_value", MESSAGE_KEYS)
+def parse_action_messages(spark: SparkSession, base_dir: str,
+                          counted: Observation | None = None) -> DataFrame:
+    """Typed events from the topic; bad messages dropped (their number goes to
+    ``counted``), a missing product id is 0."""
+    return parse_json_events(messages(spark, base_dir), "msg_value", MESSAGE_KEYS, counted=counted)
 
 
 def parse_action_messages_strict(spark: SparkSession, base_dir: str) -> DataFrame:

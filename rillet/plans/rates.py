@@ -7,7 +7,7 @@ converted at the rate that was valid at their time with an as-of join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.dedup import last_by
@@ -15,10 +15,13 @@ from rillet.operators.joins import asof_join, version_intervals
 from rillet.sources.tables import read_table
 from rillet.sources.topics import RATE_IMAGE, read_cdc, rejected_cdc
 
-def read_rate_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row changes (``+I``, ``-U``, ``+U``, ``-D``) of the rate table."""
+
+def read_rate_changes(spark: SparkSession, base_dir: str,
+                      counted: Observation | None = None) -> DataFrame:
+    """Row changes (``+I``, ``-U``, ``+U``, ``-D``) of the rate table; the number of
+    messages that don't parse goes to ``counted``."""
     feed = read_table(spark, base_dir, "rate_feed")
-    return read_cdc(feed, "message", RATE_IMAGE, ["feed_offset"]).select(
+    return read_cdc(feed, "message", RATE_IMAGE, ["feed_offset"], counted).select(
         "feed_offset", F.col("change_seq").cast("int").alias("change_seq"), "change_kind",
         "currency", "conversion_rate", "source_time")
 

@@ -8,7 +8,7 @@ can be set aside instead of silently becoming rows of nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,31 +28,36 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
-def decode_json(text: Column, schema: T.StructType) -> Column:
-    """The one JSON object that ``text`` consists of, or null.
+def with_json(df: DataFrame, text: str, schema: T.StructType, name: str = "_json") -> DataFrame:
+    """Add ``name``, the one JSON object that column ``text`` consists of, or null.
 
-    The text is read as the content of an array: text after the object, a
-    second object or single quotes then make it invalid or longer than one."""
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema),
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                         "allowSingleQuotes": "false"})
-    return F.when(F.size(items) == 1, items[0])
+    The text is read as the content of an array: a second object or single quotes then
+    make it invalid or longer than one.  Text with a closing bracket could end that array
+    early, so it must also be valid as the value of a field.  A message is decoded once;
+    the one-element ``explode`` keeps the optimizer from repeating that for every use."""
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+               "allowSingleQuotes": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v string, {CORRUPT} string", options)
+    whole = F.when(F.col(text).contains("]"), field[CORRUPT].isNull()).otherwise(True)
+    read = df.select("*", F.explode(F.array(F.struct(items.alias("items"), whole.alias("whole"))))
+                     .alias("_read"))
+    item = F.col("_read.items")[0]
+    good = F.col("_read.whole") & (F.size("_read.items") == 1) & item[CORRUPT].isNull()
+    return read.withColumn(name, F.when(good, item)).drop("_read")
 
 
 def _event_columns(df: DataFrame, value_col: str) -> DataFrame:
-    j = decode_json(F.col(value_col), EVENT_SCHEMA)
-    pid = j["productID"]
-    product_ok = pid.isNull() | (pid.rlike(INTEGER_TEXT) & pid.try_cast("int").isNotNull())
-    parses = F.col(value_col).isNotNull() & j.isNotNull() & j[CORRUPT].isNull()
-    return df.select(
-        "*",
-        parses.alias("_parses"),
-        product_ok.alias("_product_ok"),
+    pid = F.col("_json.productID")
+    return with_json(df, value_col, EVENT_SCHEMA).select(
+        *df.columns,
+        F.col("_json").isNotNull().alias("_parses"),
+        (pid.isNull() | (pid.rlike(INTEGER_TEXT) & pid.try_cast("int").isNotNull())).alias("_product_ok"),
         pid.isNotNull().alias("_has_product"),
-        j["userID"].alias("user_id"),
-        j["eventTime"].alias("event_time_text"),
-        F.try_to_timestamp(j["eventTime"], F.lit(EVENT_TIME_FORMAT)).alias("event_time"),
-        j["eventType"].alias("event_type"),
+        F.col("_json.userID").alias("user_id"),
+        F.col("_json.eventTime").alias("event_time_text"),
+        F.try_to_timestamp("_json.eventTime", F.lit(EVENT_TIME_FORMAT)).alias("event_time"),
+        F.col("_json.eventType").alias("event_type"),
         pid.try_cast("int").alias("_product_id"),
     )
 
@@ -61,7 +66,8 @@ EVENT_COLUMNS = ["user_id", "event_time_text", "event_time", "event_type", "prod
 
 
 def parse_json_events(df: DataFrame, value_col: str, keep: list[str],
-                      product_required: bool = False) -> DataFrame:
+                      product_required: bool = False,
+                      counted: Observation | None = None) -> DataFrame:
     """Typed events from JSON message text.
 
     A message is kept when it is a JSON object and its ``productID`` is absent,
@@ -69,12 +75,15 @@ def parse_json_events(df: DataFrame, value_col: str, keep: list[str],
     only).  A missing product id becomes 0, or, with ``product_required``,
     drops the message.  ``eventTime`` is read in UTC; a value not in
     ``yyyy-MM-dd HH:mm:ss`` form gives a null ``event_time``.  ``keep`` lists
-    message columns (partition, offset, ...) copied to the output.
+    message columns (partition, offset, ...) copied to the output.  ``counted``
+    receives the number of dropped messages as ``bad`` from the same pass.
     """
     e = _event_columns(df, value_col)
     good = F.col("_parses") & F.col("_product_ok")
     if product_required:
         good = good & F.col("_has_product")
+    if counted is not None:
+        e = e.observe(counted, F.count_if(~good).alias("bad"))
     return e.where(good).select(
         *keep, "user_id", "event_time_text", "event_time", "event_type",
         F.coalesce(F.col("_product_id"), F.lit(0)).alias("product_id"))
@@ -110,14 +119,16 @@ CDC_SCHEMA = T.StructType([
 ])
 
 
-def read_cdc(df: DataFrame, value_col: str, image: T.StructType, keep: list[str]) -> DataFrame:
+def read_cdc(df: DataFrame, value_col: str, image: T.StructType, keep: list[str],
+             counted: Observation | None = None) -> DataFrame:
     """Row changes from change-data-capture JSON envelopes.
 
     ``r``/``c`` give ``+I`` from ``after``; ``u`` gives ``-U`` from ``before``
     then ``+U`` from ``after``; ``d`` gives ``-D`` from ``before``.  Messages
     that do not parse, carry another op, or lack the image they need give no
     rows.  Output: ``keep`` columns, ``change_seq`` (1, or 2 for ``+U``),
-    ``change_kind``, the image's fields and ``source_time``.
+    ``change_kind``, the image's fields and ``source_time``.  ``counted`` receives the
+    number of messages that are not JSON objects as ``bad`` from the same pass.
     """
     schema = T.StructType([
         T.StructField("before", image), T.StructField("after", image),
@@ -125,9 +136,10 @@ def read_cdc(df: DataFrame, value_col: str, image: T.StructType, keep: list[str]
         T.StructField("source", T.StructType([T.StructField("ts_ms", T.LongType())])),
         T.StructField(CORRUPT, T.StringType()),
     ])
-    j = decode_json(F.col(value_col), schema)
-    env = df.select(*keep, j.alias("_e")).where(
-        F.col("_e").isNotNull() & F.col("_e").getField(CORRUPT).isNull())
+    env = with_json(df, value_col, schema, "_e").select(*keep, "_e")
+    if counted is not None:
+        env = env.observe(counted, F.count_if(F.col("_e").isNull()).alias("bad"))
+    env = env.where("_e is not null")
     op = F.col("_e.op")
 
     def change(seq: int, kind: str, img: str) -> Column:
@@ -151,5 +163,4 @@ def read_cdc(df: DataFrame, value_col: str, image: T.StructType, keep: list[str]
 
 def rejected_cdc(df: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
     """Messages of a change feed that are not JSON objects, for counting and quarantine."""
-    j = decode_json(F.col(value_col), CDC_SCHEMA)
-    return df.where(j.isNull() | j[CORRUPT].isNotNull()).select(*keep, value_col)
+    return with_json(df, value_col, CDC_SCHEMA).where("_json is null").select(*keep, value_col)

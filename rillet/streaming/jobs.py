@@ -27,8 +27,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillet.functions import text
 from rillet.operators.aggregates import group_stats
+from rillet.operators.changelog import stats_of_counts
 from rillet.operators.enrich import enrich
 from rillet.operators.windows import tumble
+from rillet.plans.actions import PRICE_FIELDS
 from rillet.sources.lines import read_name_and_id, rejected_lines
 from rillet.sources.topics import parse_json_events, rejected_json_events
 from rillet.streaming.sinks import branch_writer, merge_writer, upsert_messages
@@ -38,6 +40,9 @@ from rillet.streaming.sinks import branch_writer, merge_writer, upsert_messages
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COPY_HORIZON = "10 minutes"
+#: A visit ends when nothing happens for longer than this.  Spark's session windows end
+#: exactly one gap after the last event, which then is outside.
+VISIT_GAP = "30 minutes 1 microsecond"
 
 
 def without_copies(actions: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
@@ -53,7 +58,9 @@ def product_price_stats(actions: DataFrame, out_path: str, checkpoint: str) -> D
     keyed by ``sku_id`` each time a product's statistics change."""
     p = without_copies(actions.where(F.col("action") == "purchase")
                        .select("action_id", "sku_id", "amount", "ingest_time"))
-    return upsert_messages(group_stats(p, ["sku_id"], "amount"), ["sku_id"], out_path, checkpoint)
+    stats = group_stats(p, ["sku_id"], "amount").select(
+        *(F.col(column).alias(field) for field, column in PRICE_FIELDS.items()))
+    return upsert_messages(stats, ["sku_id"], out_path, checkpoint)
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
@@ -428,6 +435,71 @@ def first_action_user_counts(actions: DataFrame, out_path: str,
             .option("checkpointLocation", checkpoint))
 
 
+def user_sessions(actions: DataFrame, lateness: str = "6 hours") -> DataFrame:
+    """Visits of each user, each emitted once (``append`` mode) when the watermark is
+    more than 30 minutes past its end.  A late action can join two open visits."""
+    a = (actions.withWatermark("event_time", lateness)
+         .dropDuplicatesWithinWatermark(["action_id"]))
+    bought = F.col("action") == "purchase"
+    visits = a.groupBy(F.session_window("event_time", VISIT_GAP), "user_id").agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("actions"), F.count_if(bought).alias("purchases"),
+        F.coalesce(F.sum(F.when(bought, F.col("amount"))), F.lit(0)).alias("spent"))
+    return visits.drop("session_window")
+
+
+PROFILE_CHANGELOG_SCHEMA = "_op string, user_id long, city_id int, age int"
+
+
+def profile_changelog(changes: DataFrame) -> DataFrame:
+    """City and age of current users as a changelog in ``append`` mode: ``+I``, ``-U`` and
+    ``+U``, ``-D``.  Changes of a user within one micro-batch are merged into one; a change
+    older than one already seen is ignored."""
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame],
+             state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches))
+        newest = rows.loc[rows["change_id"].idxmax()]
+        last, city, age, present = state.get if state.exists else (-1, None, None, False)
+        if int(newest["change_id"]) <= last:
+            return
+        now = [None if pd.isna(newest[c]) else int(newest[c]) for c in ("city_id", "age")]
+        stays = newest["op"] != "d"
+        out = []
+        if present:
+            out.append(("-U" if stays else "-D", key[0], city, age))
+        if stays:
+            out.append(("+U" if present else "+I", key[0], *now))
+        state.update((int(newest["change_id"]), *now, bool(stays)))
+        frame = pd.DataFrame(out, columns=["_op", "user_id", "city_id", "age"])
+        yield frame.astype({"city_id": "Int32", "age": "Int32"})
+
+    return (changes.select("user_id", "change_id", "op", "city_id", "age").groupBy("user_id")
+            .applyInPandasWithState(step, PROFILE_CHANGELOG_SCHEMA,
+                                    "change_id long, city_id int, age int, present boolean",
+                                    "append", GroupStateTimeout.NoTimeout))
+
+
+def city_ages(changes: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
+    """Number of current users per city and age, kept as profiles change.
+
+    ``city_audience`` reads it.  A count per age is what lets the oldest user's
+    withdrawal bring back the next one; the table grows with cities and ages only."""
+    from rillet.operators.changelog import op_sign
+    from rillet.streaming.sinks import sum_merge_writer
+
+    signed = profile_changelog(changes).select(
+        "city_id", "age", op_sign(F.col("_op")).cast("long").alias("_n"))
+    return sum_merge_writer(signed, ["city_id", "age"], "_n", table_path, checkpoint)
+
+
+def city_audience(ages: DataFrame) -> DataFrame:
+    """Users and their youngest, oldest and mean age per city, from ``city_ages``."""
+    return stats_of_counts(ages, ["city_id"], "age").select(
+        "city_id", F.col("rows").alias("users"), F.col("least").alias("youngest"),
+        F.col("greatest").alias("oldest"), F.col("mean").alias("mean_age"))
+
+
 def split_even_odd(actions: DataFrame, out_path: str, checkpoint: str) -> DataStreamWriter:
     """Even and odd arrival ids to ``out_path/even`` and ``out_path/odd``."""
     from rillet.operators.routing import even_odd

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter
 
+from rillet.functions.text import json_text
+
 BATCH = "batch_id"
 
 
@@ -34,8 +36,7 @@ def upsert_messages(df: DataFrame, keys: Sequence[str], path: str,
     keys = list(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.to_json(F.struct(*keys)).alias("key"),
-                      F.to_json(F.struct(*batch.columns)).alias("value"))
+        (batch.select(json_text(*keys).alias("key"), json_text(*batch.columns).alias("value"))
          .write.mode("overwrite").json(_batch_path(path, batch_id)))
 
     return (df.writeStream.outputMode("update").foreachBatch(write)

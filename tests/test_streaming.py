@@ -4,6 +4,7 @@ Each input table is split into arrival-ordered files and replayed one file
 per micro-batch; one job is stopped half way and resumed from its checkpoint.
 """
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -16,7 +17,7 @@ from rillet.plans import checkins as batch_checkins
 from rillet.plans import messages as batch_messages
 from rillet.plans import profiles as batch_profiles
 from rillet.plans import text as batch_text
-from rillet.streaming import jobs
+from rillet.streaming import closing, jobs
 from rillet.streaming.sinks import read_merged, read_upserts
 from rillet.streaming.sources import table_stream
 
@@ -84,8 +85,8 @@ def test_product_price_stats_upserts(spark, replay, base):
     ck = tempfile.mkdtemp(prefix="rillet-ck-")
     acts = _stream(spark, replay, base, "user_actions")
     _run(jobs.product_price_stats(acts, out, ck))
-    got = read_upserts(spark, out, "sku_id string, cnt long, total long, avg_amount long, "
-                                   "min_amount long, max_amount long").collect()
+    got = read_upserts(spark, out, "sku_id string, count_result long, sum_result long, "
+                                   "avg_result long, min_result long, max_result long").collect()
     assert diff(got, batch_actions.product_price_stats(spark, base).collect()) == ""
 
 
@@ -516,3 +517,51 @@ def test_orders_are_converted_once_the_rates_have_passed_them(spark):
     rows = spark.read.parquet(folders[2]).collect()
     assert len(rows) == len(expected)
     assert {r.order_id: r.conversion_rate and str(r.conversion_rate) for r in rows} == expected
+
+
+def test_user_sessions(spark):
+    """Made-up actions: exactly 30 minutes apart, a late one that joins two visits, a copy."""
+    out = tempfile.mkdtemp(prefix="rillet-sessions-")
+    schema = ("action_id long, user_id long, action string, amount long, event_time timestamp, "
+              "ingest_time timestamp")
+
+    def at(minute):
+        return dt.datetime(2025, 6, 1) + dt.timedelta(minutes=minute)
+
+    batches = [[(1, 7, "view", None, 0), (2, 7, "purchase", 5, 30), (3, 7, "cart", 9, 85), (3, 7, "cart", 9, 85)],
+               [(4, 7, "purchase", None, 58), (5, 7, "view", None, 116), (6, 8, "view", None, 3000)],
+               [(7, 8, "view", None, 6000)], [(8, 8, "view", None, 6001)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame([(*r[:4], at(r[4]), at(i)) for r in rows], schema).coalesce(1).write.mode(
+            "append").parquet(out)
+    got = _memory_rows(spark, _to_memory(jobs.user_sessions(table_stream(spark, out, spark.read.parquet(out).schema)),
+                                         "append"))
+    rows = {(r.user_id, r.session_start, r.session_end, r.actions, r.purchases, r.spent) for r in got}
+    assert rows == {(7, at(0), at(85), 4, 2, 5), (7, at(116), at(116), 1, 0, 0),
+                    (8, at(3000), at(3000), 1, 0, 0)}
+
+
+def test_city_audience_withdraws_profiles(spark, replay, base):
+    out = tempfile.mkdtemp(prefix="rillet-out-")
+    changes = _stream(spark, replay, base, "profile_changes")
+    _run(jobs.city_ages(changes, out, tempfile.mkdtemp(prefix="rillet-ck-")))
+    got = jobs.city_audience(read_merged(spark, out)).collect()
+    want = batch_profiles.city_audience(spark, base).drop("city_name").collect()
+    assert diff(got, want) == ""
+
+
+def test_minutes_by_event_watermark_survive_a_restart(spark, base):
+    """Any split into micro-batches gives the batch result, also when the stream starts again."""
+    source, out, ck = (tempfile.mkdtemp(prefix="rillet-min-") for _ in range(3))
+    table = spark.read.parquet(f"{base}/action_messages.parquet")
+    at = F.unix_micros("msg_time")
+    low, high = table.select(at.alias("t")).approxQuantile("t", [0.2, 0.7], 0.0)
+    for part in (at <= low, (at > low) & (at <= high), at > high):
+        table.where(part).coalesce(1).write.mode("append").parquet(source)
+        _run(closing.message_event_type_minutes(table_stream(spark, source, table.schema), out, ck))
+    closed = spark.read.parquet(f"{out}/minutes").drop("batch_id")
+    assert closed.groupBy("window_start", "event_type").count().where("count > 1").isEmpty()
+    got = closed.union(closing.open_minutes(spark, out)).collect()
+    assert diff(got, batch_messages.message_event_type_minutes_stream(spark, base).collect()) == ""
+    bad = spark.read.parquet(f"{out}/bad").drop("batch_id").collect()
+    assert diff(bad, batch_messages.bad_action_messages(spark, base).collect()) == ""
