@@ -3,6 +3,7 @@ links inside buckets, connected groups and a fixed-size id filter."""
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -12,6 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Tells for pairs of row numbers whether the rows may be alike.
+Near = Callable[[dict[str, np.ndarray], np.ndarray, np.ndarray], np.ndarray]
+
 #: Rows of one bucket that are compared in one piece; larger buckets are split.
 CELL_ROWS = 4096
 #: Edges held in memory before they are reduced to a forest.
@@ -252,3 +256,87 @@ def without_ids(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
     ids = cut(ids.distinct())
     maybe, clear = split_by_ids(rows, id_col, ids)
     return clear.union(maybe.join(ids.toDF("_gone"), F.col(id_col) == F.col("_gone"), "left_anti"))
+
+
+def dealt(lists: DataFrame, whole: bool, cell_rows: int) -> DataFrame:
+    """Cells of at most about ``cell_rows`` rows from lists that hold several groups.
+
+    With ``whole`` a longer list is dealt so that any two of its rows share a cell."""
+    sizes = lists.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"),
+                                     F.max("group").alias("high"))
+    sizes = sizes.where("low <> high").select("key", F.ceil(F.col("n") / cell_rows).cast("int").alias("parts"))
+    rows = lists.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")))
+    if not whole:
+        return rows.select("*", F.xxhash64("key", "own").alias("cell")).withColumn("own", F.lit(-1))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return rows.select("*", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+                       .alias("cell")).withColumn(
+        "own", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")))
+
+
+def candidates(cells: DataFrame, columns: list[str], share: int, near: Near, few: bool) -> DataFrame:
+    """``(x, y)``: pairs of one cell, of different groups, whose sizes differ by no more than
+    ``share`` hundredths allow and that pass ``near``.
+
+    With ``few``, only the next such partner of each row on either side, by size."""
+    kind = cells.schema["node"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, 0):
+            cell, own, group, size = (table.column(i).to_numpy() for i in range(4))
+            data = {c: table.column(c).to_numpy() for c in ["size", *columns]}
+            at, step, found = np.arange(len(cell)), 0, []
+            no_next, no_last = np.ones(len(cell), bool), np.ones(len(cell), bool)
+            while len(at):
+                step += 1
+                at = at[at + step < len(cell)]
+                at = at[(cell[at] == cell[at + step]) & (100 * size[at] >= share * size[at + step])]
+                a = at[no_next[at] | no_last[at + step]]
+                # ``own`` tells the two parts of a split list apart, -1 is one part.
+                a = a[(group[a] != group[a + step]) & ((own[a] < 0) | (own[a] != own[a + step]))]
+                a = a[near(data, a, a + step)]
+                found.append((a, a + step))
+                if few:
+                    no_next[a] = no_last[a + step] = False
+            nodes = table.column("node").combine_chunks()
+            yield pa.RecordBatch.from_arrays(
+                [nodes.take(pa.array(np.concatenate(side))) for side in zip(*found)], ["x", "y"])
+
+    pairs = (cells.select("cell", "own", "group", "size", "node", *columns).repartition("cell")
+             .sortWithinPartitions("cell", "size", "node").mapInArrow(run, f"x {kind}, y {kind}"))
+    return pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+
+
+def groups_in_lists(lists: DataFrame, columns: list[str], share: int, near: Near,
+                    prepare: Callable[[DataFrame], Callable[[DataFrame], DataFrame]],
+                    cell_rows: int = CELL_ROWS) -> DataFrame:
+    """``(node, root)`` for rows that are alike to another, directly or through others.
+
+    ``lists`` has a ``key`` that alike rows share at least once, ``node``, ``size`` and the
+    number ``columns`` that ``near(data, a, b)`` tests for the row numbers ``a`` and ``b``.
+    ``prepare`` gets the nodes that have any such partner and returns the real comparison,
+    a function from pairs ``(x, y)`` to the alike ones as ``(a, b)``.
+
+    Each row first gets one partner before it and one after it in each list, the groups
+    found are merged, and only then all pairs that are left are compared, each once."""
+    lists = cut(lists.withColumn("group", F.xxhash64("node")))
+    pairs = cut(candidates(dealt(lists, True, cell_rows), columns, share, near, True))
+    paired = cut(pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct())
+    # A row without a partner now has none later.
+    lists = cut(lists.join(paired, "node"))
+    compare = prepare(paired)
+    longest = lists.groupBy("key").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 1
+    links, tested = cut(compare(pairs)), pairs
+    for last in [False] * int(math.log(longest, cell_rows)) + [True]:
+        rows = lists.join(connected(links), "node", "left").withColumn(
+            "group", F.xxhash64(F.coalesce("root", "node"))).drop("root")
+        if not last:
+            row = F.struct("size", "node", *columns)
+            rows = rows.groupBy("key", "group").agg(F.array_distinct(F.array(F.min(row), F.max(row)))
+                                                    .alias("ends"))
+            rows = rows.select("key", "group", F.explode("ends").alias("end")).select(
+                "key", "group", "end.*")
+        pairs = cut(candidates(dealt(rows, last, cell_rows), columns, share, near, not last)
+                    .join(tested, ["x", "y"], "left_anti"))
+        links, tested = links.union(cut(compare(pairs))), tested.union(pairs)
+    return connected(links)

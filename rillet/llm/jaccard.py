@@ -20,8 +20,7 @@ the start.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import (connected, cut, discard, new_path, slices, split_by_ids, texts,
-                               whole_groups)
+from rillet.llm.common import (CELL_ROWS, Near, cut, discard, groups_in_lists, new_path, slices,
+                               split_by_ids, texts)
 from rillet.sources.tables import read_table
 
 #: Words of an n-gram, and least similarity in hundredths.
@@ -38,8 +37,6 @@ WIDTH, SIMILARITY = 3, 90
 #: Counters of the n-gram frequencies, and how many travel in one row.  N-grams share
 #: counters, which blurs the order of the rarer ones but never loses a pair.
 COUNTERS, BLOCK = 1 << 22, 1 << 16
-#: Sets of one list that are compared in one piece; longer lists are split.
-CELL_ROWS = 4096
 #: 64-bit words that hold the odd-or-even marks of the ranges.
 MARKS = 4
 #: Word hashes kept in memory.
@@ -178,70 +175,20 @@ def first_grams(rows: DataFrame, width: int, similarity: int, counts: np.ndarray
                            + ", ".join(f"m{i} long" for i in range(MARKS)))
 
 
-def candidates(cells: DataFrame, similarity: int, few: bool) -> DataFrame:
-    """``(x, y)``: pairs of one cell that pass the length, position, suffix and group tests.
+def near_sets(similarity: int) -> Near:
+    """The position and the suffix test."""
 
-    With ``few``, only the next such partner of each set on either side, by size."""
+    def near(data: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        size, left = data["size"], data["size"] - data["place"]
+        both = size[a] + size[b]
+        least = -(-similarity * both // (100 + similarity))
+        odd = np.zeros(len(a), np.int64)
+        for i in range(MARKS):
+            marks = data[f"m{i}"]
+            odd += np.bitwise_count((marks[a] ^ marks[b]).view(np.uint64))
+        return (np.minimum(left[a], left[b]) >= least) & (odd <= both - 2 * least)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, 0):
-            cell, size, place, own, root, *marks = (
-                table.column(c).to_numpy() for c in
-                ["cell", "size", "place", "own", "root", *(f"m{i}" for i in range(MARKS))])
-            left, at, step, found = size - place, np.arange(len(cell)), 0, []
-            no_next, no_last = np.ones(len(cell), bool), np.ones(len(cell), bool)
-            while len(at):
-                step += 1
-                at = at[at + step < len(cell)]
-                at = at[(cell[at] == cell[at + step])
-                        & (100 * size[at] >= similarity * size[at + step])]
-                a = at[no_next[at] | no_last[at + step]]
-                # ``own`` tells the two parts of a split list apart, -1 is one part.
-                a = a[(root[a] != root[a + step]) & ((own[a] < 0) | (own[a] != own[a + step]))]
-                both = size[a] + size[a + step]
-                least = -(-similarity * both // (100 + similarity))
-                near = np.minimum(left[a], left[a + step]) >= least
-                a, spare = a[near], (both - 2 * least)[near]
-                odd = np.zeros(len(a), np.int64)
-                for m in marks:
-                    odd += np.bitwise_count((m[a] ^ m[a + step]).view(np.uint64))
-                a = a[odd <= spare]
-                found.append((a, a + step))
-                if few:
-                    no_next[a] = no_last[a + step] = False
-            nodes = table.column("node").combine_chunks()
-            yield pa.RecordBatch.from_arrays(
-                [nodes.take(pa.array(np.concatenate(side))) for side in zip(*found)], ["x", "y"])
-
-    pairs = cells.select("cell", "size", "place", "own", "root", "node",
-                         *(f"m{i}" for i in range(MARKS))).repartition("cell").sortWithinPartitions(
-        "cell", "size", "node").mapInArrow(run, "x struct<a:long,b:long>, y struct<a:long,b:long>")
-    return pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
-
-
-def dealt(rows: DataFrame, whole: bool) -> DataFrame:
-    """Cells of at most about ``CELL_ROWS`` sets from lists that hold several groups.
-
-    With ``whole`` a longer list is dealt so that any two of its sets share a cell."""
-    lists = rows.groupBy("gram").agg(F.count("*").alias("n"), F.min("root").alias("low"),
-                                     F.max("root").alias("high"))
-    lists = lists.where("low <> high").select(
-        "gram", F.ceil(F.col("n") / CELL_ROWS).cast("int").alias("parts"))
-    rows = rows.join(lists, "gram").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")))
-    if not whole:
-        return rows.select("*", F.xxhash64("gram", "own").alias("cell")).withColumn("own", F.lit(-1))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return rows.select("*", F.xxhash64("gram", F.least("own", "other"), F.greatest("own", "other"))
-                       .alias("cell")).withColumn(
-        "own", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")))
-
-
-def one_per_group(lists: DataFrame) -> DataFrame:
-    """The shortest and the longest set of each group in each list."""
-    ends = F.array(*(end(F.struct("size", "node", "place", *(f"m{i}" for i in range(MARKS))))
-                     for end in (F.min, F.max)))
-    return lists.groupBy("gram", "root").agg(F.array_distinct(ends).alias("ends")).select(
-        "gram", "root", F.explode("ends").alias("end")).select("gram", "root", "end.*")
+    return near
 
 
 def alike(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -273,32 +220,20 @@ def linked_sets(rows: DataFrame, firsts: DataFrame, counts: np.ndarray, width: i
     spark = rows.sparkSession
     listed_path, sets_path = new_path(spark, "listed-sets"), new_path(spark, "gram-sets")
     first_grams(rows, width, similarity, counts).write.parquet(listed_path)
-    listed = spark.read.parquet(listed_path)
-    shared = listed.groupBy("gram").agg(F.min("node.a").alias("low"), F.max("node.a").alias("high"))
-    lists, _ = split_by_ids(listed, "gram", shared.where("low <> high").select("gram"))
-    lists = cut(lists.distinct().withColumn("root", F.col("node.a")))
-    discard(spark, listed_path)
+    listed = spark.read.parquet(listed_path).withColumnRenamed("gram", "key")
+    shared = listed.groupBy("key").agg(F.min("node.a").alias("low"), F.max("node.a").alias("high"))
+    lists, _ = split_by_ids(listed, "key", shared.where("low <> high").select("key"))
 
-    # A set without a partner now has none later, so only the others are read again.
-    pairs = cut(candidates(dealt(lists, True), similarity, True))
-    paired = cut(pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct())
-    lists = cut(lists.join(paired, "node"))
-    holders, _ = split_by_ids(rows, "id", paired.join(firsts, "node").select("id"))
-    grams_of(holders, width).write.parquet(sets_path)
-    sets = spark.read.parquet(sets_path)
-
-    longest = lists.groupBy("gram").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 1
-    links, tested = cut(alike(pairs, sets, similarity)), pairs
-    for last in [False] * int(math.log(longest, CELL_ROWS)) + [True]:
-        grouped = (lists.drop("root").join(connected(links), "node", "left")
-                   .withColumn("root", F.coalesce("root.a", "node.a")))
-        grouped = grouped if last else one_per_group(grouped)
-        pairs = cut(candidates(dealt(grouped, last), similarity, not last)
-                    .join(tested, ["x", "y"], "left_anti"))
-        links = links.union(cut(alike(pairs, sets, similarity)))
-        tested = tested.union(pairs)
+    def prepare(paired: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        holders, _ = split_by_ids(rows, "id", paired.join(firsts, "node").select("id"))
+        grams_of(holders, width).write.parquet(sets_path)
+        return lambda pairs: alike(pairs, spark.read.parquet(sets_path), similarity)
+
+    groups = groups_in_lists(lists.distinct(), ["place", *(f"m{i}" for i in range(MARKS))], similarity,
+                             near_sets(similarity), prepare, CELL_ROWS)
+    discard(spark, listed_path)
     discard(spark, sets_path)
-    return connected(links)
+    return groups
 
 
 def with_value(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
