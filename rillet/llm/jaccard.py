@@ -36,11 +36,13 @@ from rillet.sources.tables import read_table
 WIDTH, SIMILARITY = 3, 90
 #: Counters of the n-gram frequencies, and how many travel in one row.  N-grams share
 #: counters, which blurs the order of the rarer ones but never loses a pair.
-COUNTERS, BLOCK = 1 << 22, 1 << 16
+COUNTERS, BLOCK = 1 << 24, 1 << 18
 #: 64-bit words that hold the odd-or-even marks of the ranges.
-MARKS = 4
+MARKS = 2
+#: Leaves the leading bits of a hash, which tell its range.
+RANGE_SHIFT = np.uint64(64 - (64 * MARKS - 1).bit_length())
 #: Word hashes kept in memory.
-HELD_WORDS = 1_000_000
+HELD_WORDS = 200_000
 SLICE_BYTES = 4_000_000
 #: A key that more than this share of all rows has is joined by broadcast, so that
 #: at most a thousand keys are.
@@ -100,22 +102,29 @@ def names(sets: list[np.ndarray]) -> pa.StructArray:
 NODE = "node struct<a:long,b:long>"
 
 
+def rarity(counts: np.ndarray) -> np.ndarray:
+    """Counts in one byte: exact below 64, then by their logarithm."""
+    return np.where(counts < 64, counts, 8 * np.log2(np.maximum(counts, 1)) + 16).clip(0, 255).astype(np.uint8)
+
+
 def named_sets(rows: DataFrame, kind: str, width: int) -> tuple[DataFrame, np.ndarray]:
-    """``(id, n, node)``, size and name of each document's set, and how many sets hold
-    the n-grams of each counter.
+    """``(id, n, node)``, size and name of each document's set, and how frequent the
+    n-grams of each counter are (see ``rarity``).
 
     N-grams are dealt over a fixed number of counters, so what reaches the driver has
     the same size for any corpus."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, id_type = np.zeros(COUNTERS, np.uint32), None
+        total, id_type = np.zeros(COUNTERS, np.uint16), None
         for ids, sets in gram_sets(batches, width):
             n, id_type = len(ids), ids.type
-            np.add.at(total, np.concatenate(sets) % np.uint64(COUNTERS), np.uint32(1))
+            np.add.at(total, np.concatenate(sets) % np.uint64(COUNTERS), np.uint16(1))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([len(s) for s in sets], pa.int64()), names(sets),
                  pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
                 ["id", "n", "node", "block", "counts"])
+        # A byte per counter is enough for the share of one task.
+        total = np.minimum(total, 255).astype(np.uint8)
         blocks = [i for i in range(0, COUNTERS, BLOCK) if total[i:i + BLOCK].any()]
         if blocks:
             n = len(blocks)
@@ -130,18 +139,19 @@ def named_sets(rows: DataFrame, kind: str, width: int) -> tuple[DataFrame, np.nd
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint32)
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint8).astype(np.uint32)
         if sums:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(sums), pa.int32()),
-                 pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["block", "counts"])
+                 pa.array([rarity(x).tobytes() for x in sums.values()], pa.binary())],
+                ["block", "counts"])
 
-    path, counts = new_path(rows.sparkSession, "named-sets"), np.zeros(COUNTERS, np.uint32)
+    path, counts = new_path(rows.sparkSession, "named-sets"), np.zeros(COUNTERS, np.uint8)
     rows.mapInArrow(run, f"id {kind}, n long, {NODE}, block int, counts binary").write.parquet(path)
     both = rows.sparkSession.read.parquet(path)
     for block, part in (both.where("block is not null").select("block", "counts")
                         .repartition("block").mapInArrow(add, "block int, counts binary").collect()):
-        counts[block:block + BLOCK] = np.frombuffer(part, np.uint32)
+        counts[block:block + BLOCK] = np.frombuffer(part, np.uint8)
     named = cut(both.where("block is null").select("id", "n", "node"))
     discard(rows.sparkSession, path)
     return named, counts
@@ -158,9 +168,9 @@ def first_grams(rows: DataFrame, width: int, similarity: int, counts: np.ndarray
             heads, marks = [np.zeros(0, np.uint64)], np.zeros((len(sets), MARKS), np.uint64)
             for i, (grams, n) in enumerate(zip(sets, listed)):
                 if n:
-                    rarity = counts[(grams % np.uint64(COUNTERS)).astype(np.int64)]
-                    heads.append(grams[np.lexsort((grams, rarity))[:n]])
-                    odd = np.bincount((grams >> np.uint64(56)).astype(np.int64),
+                    rare = counts[(grams % np.uint64(COUNTERS)).astype(np.int64)]
+                    heads.append(grams[np.lexsort((grams, rare))[:n]])
+                    odd = np.bincount((grams >> RANGE_SHIFT).astype(np.int64),
                                       minlength=64 * MARKS) & 1
                     marks[i] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
             of = np.repeat(np.arange(len(sets)), listed)
@@ -229,7 +239,7 @@ def linked_sets(rows: DataFrame, firsts: DataFrame, counts: np.ndarray, width: i
         grams_of(holders, width).write.parquet(sets_path)
         return lambda pairs: alike(pairs, spark.read.parquet(sets_path), similarity)
 
-    groups = groups_in_lists(lists.distinct(), ["place", *(f"m{i}" for i in range(MARKS))], similarity,
+    groups = groups_in_lists(lists.repartition("key").distinct(), ["place", *(f"m{i}" for i in range(MARKS))], similarity,
                              near_sets(similarity), prepare, CELL_ROWS)
     discard(spark, listed_path)
     discard(spark, sets_path)
