@@ -132,14 +132,16 @@ def named_sets(rows: DataFrame, kind: str, width: int) -> tuple[DataFrame, np.nd
                 [pa.nulls(n, id_type), pa.nulls(n, pa.int64()),
                  pa.nulls(n, pa.struct([("a", pa.int64()), ("b", pa.int64())])),
                  pa.array(blocks, pa.int32()),
-                 pa.array([total[i:i + BLOCK].tobytes() for i in blocks], pa.binary())],
+                 pa.array([pa.compress(total[i:i + BLOCK], "zstd", asbytes=True) for i in blocks],
+                          pa.binary())],
                 ["id", "n", "node", "block", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint8).astype(np.uint32)
+                part = np.frombuffer(pa.decompress(counts, BLOCK, "zstd"), np.uint8)
+                sums[block] = sums.get(block, 0) + part.astype(np.uint32)
         if sums:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(sums), pa.int32()),
