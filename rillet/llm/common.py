@@ -242,12 +242,15 @@ def split_by_ids(rows: DataFrame, id_col: str, ids: DataFrame,
     found = cut(ids.select(word.alias("_word"), F.expr("1L").alias("_one"), bit.alias("_bit"))
                 .select("_word", F.expr("shiftleft(_one, _bit)").alias("_set"))
                 .groupBy("_word").agg(F.bit_or("_set").alias("_set")))
+    # Longer than any name in the table, so no column of its own is overwritten.
+    at, place, may = (max(["", *rows.columns], key=len) + end for end in ("_at", "_bit", "_may"))
     word, bit = _filter_word(id_col, bits)
-    marked = (rows.withColumn("_at", word).withColumn("_bit", bit)
-              .join(F.broadcast(found), F.col("_at") == F.col("_word"), "left")
-              .withColumn("_may", F.expr("coalesce(shiftrightunsigned(_set, _bit) & 1L, 0L) = 1")))
-    return (marked.where("_may").select(*rows.columns),
-            marked.where("not _may").select(*rows.columns))
+    found = found.toDF(may + "_word", may + "_set")
+    marked = (rows.withColumn(at, word).withColumn(place, bit)
+              .join(F.broadcast(found), F.col(f"`{at}`") == F.col(f"`{may}_word`"), "left")
+              .withColumn(may, F.expr(f"coalesce(shiftrightunsigned(`{may}_set`, `{place}`) & 1L, 0L) = 1")))
+    return (marked.where(f"`{may}`").select(*rows.columns),
+            marked.where(f"not `{may}`").select(*rows.columns))
 
 
 def without_ids(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
