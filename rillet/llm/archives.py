@@ -5,6 +5,10 @@ task that starts in the middle of a file can only look for the magic words at
 the start of a record, and a payload may hold the same words.  So every
 sighting is a candidate with the offset of its successor, and pointer jumping
 from the start of each file keeps the candidates that the chain reaches.
+
+A payload that holds the magic words is put together from its pieces, which are
+found again by their content.  How a file is split for reading may change
+between two readings, as when an executor is lost; what it holds does not.
 """
 
 from __future__ import annotations
@@ -117,36 +121,38 @@ def record_facts(fields: dict[str, str], payload: bytes) -> tuple:
 
 
 def pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The text between sightings of the magic words, with its file and split."""
+    """The text between sightings of the magic words, with its file, split and SHA-256."""
+    piece = F.col("value").cast("binary")
     return spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").cast("binary").alias("piece"))
+        piece.alias("piece"), F.unhex(F.sha2(piece, 256)).alias("content"))
 
 
 def candidates(spark: SparkSession, path: str) -> DataFrame:
-    """One row per sighting: ``at`` and ``next`` (offset of its successor) in
-    the file, ``after`` (offset of the next sighting), its place ``(file,
-    split, no)`` and what the record says if the sighting is real."""
+    """One row per sighting: ``file``, ``at`` and ``next`` (offset of its
+    successor), the ``content`` hash of the piece after it and what the record
+    says if the sighting is real."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, no, at = None, 0, 0
+        place, at = None, 0
         for batch in batches:
             rows = []
-            for file, split, piece in zip(*(c.to_pylist() for c in batch.columns)):
+            for file, split, piece, content in zip(*(c.to_pylist() for c in batch.columns)):
                 if place != (file, split):
-                    place, no, at = (file, split), 0, 0
+                    place, at = (file, split), 0
                 length, fields, payload = parse_record(piece)
-                rows.append((file, split, no, at, len(piece), length, *record_facts(fields, payload)))
-                no, at = no + 1, at + len(piece) + len(MAGIC)
+                rows.append((file, split, at, len(piece), length, content,
+                             *record_facts(fields, payload)))
+                at += len(piece) + len(MAGIC)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
                                              if rows else [pa.array([], t) for t in kinds], names)
 
     whole, text = pa.int64(), pa.string()
-    kinds = [text, whole, whole, whole, whole, whole, text, text, text, text, whole, text]
-    names = ["file", "split", "no", "start", "size", "length", "type", "id", "refers_to", "claimed",
-             "bytes", "digest"]
+    kinds = [text, whole, whole, whole, whole, pa.binary(), text, text, text, text, whole, text]
+    names = ["file", "split", "start", "size", "length", "content", "type", "id", "refers_to",
+             "claimed", "bytes", "digest"]
     found = cut(pieces(spark, path).mapInArrow(
-        run, f"file string, split long, no long, start long, size long, length long, {FACTS}"))
+        run, f"file string, split long, start long, size long, length long, content binary, {FACTS}"))
     # A split's first offset is what all earlier splits of its file hold.
     sizes = found.groupBy("file", "split").agg(F.sum(F.col("size") + len(MAGIC)).alias("held"))
     earlier = sizes.select("file", F.col("split").alias("before"), F.col("held").alias("part"))
@@ -155,31 +161,39 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
                   .alias("base")))
     start = F.col("base") + F.col("start")
     return (found.join(bases, ["file", "split"]).where(start > 0)
-            .select("*", (start - len(MAGIC)).alias("at"), (start + F.col("length")).alias("next"),
-                    (start + F.col("size")).alias("after")))
+            .select("*", (start - len(MAGIC)).alias("at"), (start + F.col("length")).alias("next")))
 
 
-def reachable(links: DataFrame) -> DataFrame:
-    """``(file, at)`` of the candidates on the chain from offset 0 of each file.
+def owners(links: DataFrame) -> DataFrame:
+    """``(file, at, owner, torn)``: for every sighting the record that holds it.
 
-    A file's candidates are three numbers each and bounded by its size, so each
-    file is one group.  Every round doubles the jumps: n records take log n."""
+    The records are the candidates on the chain from offset 0 of each file; a
+    record owns itself and all sightings in its payload, and is torn if it has
+    any.  A file's candidates are three numbers each and bounded by its size, so
+    each file is one group.  Every round doubles the jumps: n records take log n."""
 
     def chain(rows: pd.DataFrame) -> pd.DataFrame:
-        at = np.sort(rows["at"].to_numpy())
-        after = rows.sort_values("at")["next"].to_numpy()
-        jump = np.searchsorted(at, after)
+        rows = rows.sort_values("at")
+        seen, real = rows["at"].to_numpy(), rows["length"].to_numpy() > 0
+        at, after = seen[real], rows["next"].to_numpy()[real]
         # Place n stands for the end: a successor that is no candidate.
+        jump = np.searchsorted(at, after)
         jump = np.append(np.where(np.append(at, -1)[jump] == after, jump, len(at)), len(at))
         reached = np.zeros(len(at) + 1, bool)
-        reached[0] = at[0] == 0
+        reached[0] = len(at) > 0 and at[0] == 0
         for _ in range(len(at).bit_length()):
             reached[jump[reached]] = True
             jump = jump[jump]
-        return pd.DataFrame({"file": rows["file"].iloc[0], "at": at[reached[:-1]]})
+        at, after = at[reached[:-1]], after[reached[:-1]]
+        holder = np.searchsorted(at, seen, "right") - 1
+        held = holder >= 0
+        held[held] = seen[held] < after[holder[held]]
+        holder = holder[held]
+        return pd.DataFrame({"file": rows["file"].iloc[0], "at": seen[held], "owner": at[holder],
+                             "torn": np.bincount(holder, minlength=len(at))[holder] > 1})
 
-    return (links.where("length > 0").select("file", "at", "next")
-            .groupBy("file").applyInPandas(chain, "file string, at long"))
+    return (links.select("file", "at", "next", "length").groupBy("file")
+            .applyInPandas(chain, "file string, at long, owner long, torn boolean"))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -190,23 +204,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Magic words inside payloads start no record.  A broken chain ends its file:
     records after a wrong length can't be told from payload."""
     links = cut(candidates(spark, path))
-    chain = cut(links.join(reachable(links), ["file", "at"]))
+    owned = cut(links.join(owners(links), ["file", "at"]))
     facts = ["file", "at", "type", "id", "refers_to", "claimed", "bytes", "digest"]
-    # Records whose payload holds the magic words are put together from their pieces.
-    torn = chain.where("after < next").select("file", F.col("at").alias("owner"), "next")
-    parts = cut(links.join(torn.withColumnRenamed("next", "until"), "file")
-                .where("at >= owner and at < until")
-                .select("owner", "at", F.xxhash64("file", "split", "no").alias("_part")))
-
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, no = None, 0
-        for batch in batches:
-            numbers = []
-            for file, split in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                no, place = (no + 1 if place == (file, split) else 0), (file, split)
-                numbers.append(no)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())],
-                                             ["file", "split", "piece", "no"])
+    parts = owned.where("torn").select("file", "owner", "at", F.col("content").alias("_content"))
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,15 +216,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], facts)
 
-    again = pieces(spark, path).mapInArrow(
-        numbered, "file string, split long, piece binary, no long").select(
-        "file", "piece", F.xxhash64("file", "split", "no").alias("part"))
-    again, _ = split_by_ids(again, "part", parts.select("_part"))
-    whole = (again.join(parts, F.col("part") == F.col("_part")).groupBy("file", "owner")
+    # Equal pieces are interchangeable, so one of each is enough.
+    again, _ = split_by_ids(pieces(spark, path).select("content", "piece"), "content",
+                            parts.select("_content"))
+    again = again.dropDuplicates(["content"])
+    whole = (parts.join(again, F.col("content") == F.col("_content")).groupBy("file", "owner")
              .agg(F.array_sort(F.collect_list(F.struct("at", "piece"))).alias("held"))
              .select("file", "owner", "held.piece")
              .mapInArrow(joined, f"file string, at long, {FACTS}"))
-    return chain.where("after >= next").select(*facts).union(whole)
+    return owned.where("not torn").select(*facts).union(whole)
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -238,15 +238,19 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_path(spark, "archives")
     write_archives(pages, path)
     kind = pages.schema["page_id"].dataType
-    records = read_archives(spark, path).select(
+    records = cut(read_archives(spark, path).select(
         F.col("id").cast(kind).alias("page_id"), "type", "claimed", "bytes", "digest",
-        F.col("refers_to").cast(kind).alias("refers_to"))
+        F.col("refers_to").cast(kind).alias("refers_to")))
+    discard(spark, path)
+    # Only revisits look for another record; responses have no key to meet on.
     origin = records.where("type = 'response'").select(
         F.col("page_id").alias("refers_to"), F.col("bytes").alias("_bytes"),
         F.col("digest").alias("_digest"))
-    described = cut(records.join(origin, "refers_to", "left").select(
+    again = records.where("refers_to is not null").join(origin, "refers_to", "left").select(
+        *records.columns, "_bytes", "_digest")
+    alone = records.where("refers_to is null").select("*", F.col("bytes").alias("_bytes"),
+                                                      F.col("digest").alias("_digest"))
+    return alone.union(again).select(
         "page_id", F.coalesce("_bytes", "bytes").alias("payload_bytes"),
         F.coalesce("_digest", "digest").alias("payload_digest"), F.col("type").alias("record_type"),
-        "refers_to", (F.coalesce("_digest", "digest") == F.col("claimed")).alias("verified")))
-    discard(spark, path)
-    return described
+        "refers_to", (F.coalesce("_digest", "digest") == F.col("claimed")).alias("verified"))

@@ -6,6 +6,7 @@ import hashlib
 import pytest
 
 from compare import data_dir
+from rillet.llm import archives
 from rillet.llm.archives import archived_pages, read_archives, write_archives
 
 
@@ -76,6 +77,26 @@ def test_files_read_in_many_splits(spark, tmp_path):
     assert all(r.digest == r.claimed and r.type == "response" for r in got)
 
 
+def test_split_size_changes_between_readings(spark, tmp_path, monkeypatch):
+    frame = spark.range(300).selectExpr("id as page_id", "'u' as url",
+                                        "repeat(concat('p', id, 'WARC/1.1\r\n'), 40) as html")
+    write_archives(frame.coalesce(1), str(tmp_path / "one"), least_bytes=10**9)
+    sizes, first = iter([20_000, 7_000]), archives.pieces
+
+    def pieces(*args):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(next(sizes)))
+        return first(*args)
+
+    monkeypatch.setattr(archives, "pieces", pieces)
+    try:
+        got = read_archives(spark, str(tmp_path / "one")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert next(sizes, None) is None
+    assert sorted(int(r.id) for r in got) == list(range(300))
+    assert all(r.digest == r.claimed and r.type == "response" for r in got)
+
+
 def test_empty_table(spark, tmp_path):
     frame = spark.createDataFrame([], "page_id long, url string, html string")
     write_archives(frame, str(tmp_path / "none"))
