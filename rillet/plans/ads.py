@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from rillet.functions.scalar import param_pairs
 from rillet.operators.dedup import drop_redelivered
 from rillet.operators.joins import asof_join, interval_join
-from rillet.plans.actions import distinct_actions, is_purchase
+from rillet.operators.scan import Running, ordered_scan
+from rillet.plans.actions import action_rows, distinct_actions, is_purchase
 from rillet.sources.tables import read_table
 
 
@@ -338,3 +339,55 @@ SELECT day, campaign, CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(
        CAST(sum(purchases) AS BIGINT) AS purchases, CAST(sum(revenue) AS BIGINT) AS revenue
 FROM u GROUP BY ALL
 """
+
+
+def impression_user_features(spark: SparkSession, base_dir: str,
+                             slice_seconds: int = 3600) -> DataFrame:
+    """What was known about the user when an impression was shown: profile, and number
+    of actions and purchases and the last action of the 24 hours before.
+
+    Actions are counted from the beginning to the impression and to 24 hours before it;
+    the difference is what lies between.  Both counts come from one ordered pass over
+    each user's actions, in slices of time, so no action is copied and a busy user is
+    spread over tasks."""
+    span = 24 * 3600 * 1_000_000
+    shows = impressions(spark, base_dir, "user_id", "row_time").withColumn(
+        "at", F.unix_micros("row_time"))
+    asked = shows.select("user_id", F.explode(F.array("at", F.col("at") - span)).alias("t"),
+                         F.col("log_id").alias("id"), "row_time", F.lit(None).cast("string").alias("action"))
+    done = action_rows(spark, base_dir, "user_id", "ingest_time", "action").select(
+        "user_id", F.unix_micros("ingest_time").alias("t"), F.col("action_id").alias("id"),
+        F.lit(None).cast("timestamp").alias("row_time"), "action")
+    is_question = F.col("row_time").isNotNull()
+    # At equal times actions come first: they count at the impression, not 24 hours later.
+    counted = ordered_scan(
+        done.union(asked), ["user_id"], [F.col("t"), is_question, F.col("id")],
+        F.floor(F.col("t") / (slice_seconds * 1_000_000)),
+        [Running("n", "count", F.when(~is_question, 1)), Running("bought", "count", F.when(is_purchase(), 1)),
+         Running("last", "max", F.when(~is_question, F.struct("t", "id", "action")))], drop_copies=True)
+    now = F.col("t") == F.unix_micros("row_time")
+    sign = F.when(now, 1).otherwise(-1)
+    known = (counted.where(is_question).groupBy(F.col("id").alias("log_id"), "user_id", "row_time")
+             .agg(F.sum(F.col("n") * sign).alias("actions_24h"),
+                  F.sum(F.col("bought") * sign).alias("purchases_24h"), F.max(F.when(now, F.col("last"))).alias("last")))
+    changes = read_table(spark, base_dir, "profile_changes").select(
+        "user_id", "change_id", "op", "age", "sex", "city_id", "changed_at")
+    return asof_join(known, changes, ["user_id"], "row_time", "changed_at", "change_id",
+                     ["age", "sex", "city_id"], ends_version=F.col("op") == "d").select(
+        "log_id", "user_id", "age", "sex", "city_id", "actions_24h", "purchases_24h",
+        F.when(F.col("actions_24h") > 0, F.col("last.action")).alias("last_action"))
+
+
+IMPRESSION_USER_FEATURES_SQL = """
+WITH i AS (SELECT DISTINCT log_id, user_id, row_time FROM ad_impressions),
+a AS (SELECT DISTINCT action_id, user_id, action, ingest_time FROM user_actions),
+n AS (SELECT i.log_id, count(*) AS actions, count(*) FILTER (action = 'purchase') AS purchases,
+             arg_max(action, (ingest_time, action_id)) AS last_action
+      FROM i JOIN a ON a.user_id = i.user_id AND a.ingest_time <= i.row_time
+       AND a.ingest_time > i.row_time - INTERVAL 24 HOUR GROUP BY i.log_id),
+p AS (SELECT i.log_id, arg_max({'age': c.age, 'sex': c.sex, 'city_id': c.city_id}, (changed_at, change_id)) AS v
+      FROM i JOIN profile_changes c ON c.user_id = i.user_id AND c.changed_at <= i.row_time GROUP BY i.log_id)
+SELECT i.log_id, i.user_id, v.age, v.sex, v.city_id, coalesce(actions, 0) AS actions_24h,
+       coalesce(purchases, 0) AS purchases_24h, last_action
+FROM i LEFT JOIN n USING (log_id) LEFT JOIN p USING (log_id)
+"""

@@ -1,4 +1,5 @@
-"""Jobs on the way users take through the shop: visits, purchase funnel, left carts."""
+"""Jobs on the way users take through the shop: visits, purchase funnel, left carts,
+return on later days, products bought together."""
 
 from __future__ import annotations
 
@@ -6,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.patterns import funnel
+from rillet.operators.ranking import top_n
 from rillet.operators.sessions import SLICE_SECONDS, sessions
 from rillet.plans.actions import action_rows, is_purchase
 
@@ -92,3 +94,63 @@ ANTI JOIN (SELECT * FROM user_actions WHERE action = 'purchase') p
 WHERE c.action = 'cart' AND c.sku_id IS NOT NULL
   AND c.event_time < (SELECT max(event_time) FROM user_actions) - INTERVAL 24 HOUR
 """
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the users who first came on a day, how many were active each number of days later.
+
+    A user's days are collected before the shuffle, so a busy user is no larger than others."""
+    a = action_rows(spark, base_dir, "user_id", "event_time")
+    last_day = F.to_date(a.agg(F.max("event_time")).scalar())
+    days = a.groupBy("user_id").agg(F.to_date(F.min("event_time")).alias("first_day"),
+                                    F.collect_set(F.to_date("event_time")).alias("days"))
+    active = (days.select("first_day", F.explode("days").alias("day"))
+              .groupBy("first_day", F.date_diff("day", "first_day").alias("later"))
+              .agg(F.count("*").alias("n")))
+    cohorts = active.groupBy("first_day").agg(
+        F.map_from_entries(F.collect_list(F.struct("later", "n"))).alias("active"))
+    return cohorts.select(
+        "first_day", F.explode(F.sequence(F.lit(0), F.date_diff(last_day, "first_day"))).alias("days_later"),
+        F.try_element_at("active", F.lit(0)).alias("users"), "active").withColumn(
+        "active", F.coalesce(F.try_element_at("active", "days_later"), F.lit(0)))
+
+
+USER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS day FROM user_actions),
+f AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id),
+c AS (SELECT first_day, count(*) AS users FROM f GROUP BY first_day),
+n AS (SELECT first_day, users, unnest(range(0, (SELECT max(day) FROM d) - first_day + 1)) AS later FROM c)
+SELECT n.first_day, CAST(later AS INTEGER) AS days_later, users,
+       (SELECT count(*) FROM f JOIN d USING (user_id)
+        WHERE f.first_day = n.first_day AND d.day = n.first_day + CAST(later AS INTEGER)) AS active
+FROM n
+"""
+
+
+def products_bought_together(spark: SparkSession, base_dir: str, most: int = 10) -> DataFrame:
+    """For each product the ten others that most baskets hold as well.
+
+    A basket is what a user bought on one day.  Baskets meet themselves in a join, so
+    adaptive execution splits a large one over tasks, and pairs are counted before they
+    move; a basket is never larger than the range of products."""
+    bought = action_rows(spark, base_dir, "user_id", "sku_id", "event_time",
+                         where=is_purchase() & F.col("sku_id").isNotNull())
+    items = bought.select("user_id", F.to_date("event_time").alias("day"), "sku_id").distinct()
+    others = items.withColumnRenamed("sku_id", "other_sku_id")
+    pairs = (items.join(others, ["user_id", "day"]).where("sku_id < other_sku_id")
+             .groupBy("sku_id", "other_sku_id").agg(F.count("*").alias("baskets")))
+    sides = F.array(F.struct("sku_id", "other_sku_id"),
+                    F.struct(F.col("other_sku_id").alias("sku_id"), F.col("sku_id").alias("other_sku_id")))
+    both = pairs.select(F.explode(sides).alias("pair"), "baskets").select("pair.*", "baskets")
+    return top_n(both, ["sku_id"], [F.desc("baskets"), F.asc("other_sku_id")], most, "rank").select(
+        "sku_id", "rank", "other_sku_id", "baskets")
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS day, sku_id FROM user_actions
+           WHERE action = 'purchase' AND sku_id IS NOT NULL),
+p AS (SELECT x.sku_id, y.sku_id AS other_sku_id, count(*) AS baskets
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.day = y.day AND x.sku_id <> y.sku_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY baskets DESC, other_sku_id) AS rank FROM p)
+SELECT sku_id, CAST(rank AS INTEGER) AS rank, other_sku_id, baskets FROM r WHERE rank <= 10
+"""

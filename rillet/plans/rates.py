@@ -162,3 +162,42 @@ SELECT CAST(order_time AS DATE) AS day, currency, count(*) AS orders,
        CAST(sum(price * conversion_rate) AS DECIMAL(38,4)) AS converted_total
 FROM conv GROUP BY ALL
 """
+
+
+def daily_average_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per currency and day: the mean rate weighted by time, and the opening, closing,
+    lowest and highest rate.
+
+    Time without a rate doesn't count.  Rates still in force last until the end of the
+    day on which the latest rate of any currency came into force."""
+    day = F.expr("interval 1 day")
+    v = rate_history(spark, base_dir)
+    end = F.date_trunc("day", v.agg(F.max("valid_from")).scalar()) + day
+    v = v.where("conversion_rate is not null").withColumn("valid_to", F.coalesce("valid_to", end))
+    last = F.timestamp_micros(F.unix_micros("valid_to") - 1)
+    v = v.withColumn("day", F.explode(F.sequence(F.to_date("valid_from"), F.to_date(last))))
+    start = F.col("day").cast("timestamp")
+    since = F.greatest("valid_from", start)
+    held = F.unix_micros(F.least("valid_to", start + day)) - F.unix_micros(since)
+    v = v.withColumn("since", since).withColumn("held", held)
+    rate = F.col("conversion_rate")
+    return v.groupBy("currency", "day").agg(
+        (F.sum(rate.cast("double") * F.col("held")) / F.sum("held")).alias("mean_rate"),
+        F.min_by(rate, "since").alias("open_rate"), F.max_by(rate, "since").alias("close_rate"),
+        F.min(rate).alias("low_rate"), F.max(rate).alias("high_rate"))
+
+
+DAILY_AVERAGE_RATES_SQL = _CHANGES_SQL + _VERSIONS_SQL + """,
+closing AS (SELECT date_trunc('day', max(valid_from)) + INTERVAL 1 DAY AS t FROM versions),
+s AS (SELECT currency, conversion_rate AS rate, valid_from, coalesce(valid_to, closing.t) AS valid_to
+      FROM versions, closing WHERE conversion_rate IS NOT NULL),
+d AS (SELECT unnest(generate_series((SELECT date_trunc('day', min(valid_from)) FROM versions),
+                                    (SELECT t FROM closing), INTERVAL 1 DAY)) AS day),
+p AS (SELECT currency, day, rate, greatest(valid_from, day) AS since,
+             epoch_us(least(valid_to, day + INTERVAL 1 DAY)) - epoch_us(greatest(valid_from, day)) AS held
+      FROM s JOIN d ON valid_from < day + INTERVAL 1 DAY AND valid_to > day)
+SELECT currency, CAST(day AS DATE) AS day, sum(CAST(rate AS DOUBLE) * held) / sum(held) AS mean_rate,
+       arg_min(rate, since) AS open_rate, arg_max(rate, since) AS close_rate,
+       min(rate) AS low_rate, max(rate) AS high_rate
+FROM p GROUP BY ALL
+"""

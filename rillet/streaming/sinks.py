@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter
 
 from rillet.functions.text import json_text
+from rillet.sources.archive import append_once
 
 BATCH = "batch_id"
 
@@ -110,6 +111,15 @@ def merge_writer(df: DataFrame, keys: Sequence[str], order: str, table_path: str
             .option("checkpointLocation", checkpoint))
 
 
+def archive_writer(df: DataFrame, table: str, key: str, day: str,
+                   checkpoint: str) -> DataStreamWriter:
+    """Append each micro-batch to the named ``table``, stored by ``day``; a row whose
+    ``key`` is there already adds nothing, so a replayed batch doesn't either."""
+    return (df.writeStream.outputMode("append")
+            .foreachBatch(lambda batch, _: append_once(batch, table, key, day))
+            .option("checkpointLocation", checkpoint))
+
+
 def sum_merge_writer(df: DataFrame, keys: Sequence[str], value: str, table_path: str,
                      checkpoint: str) -> DataStreamWriter:
     """Add each micro-batch's ``value`` per key to a stored table of sums.

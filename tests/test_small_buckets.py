@@ -4,7 +4,7 @@ whatever the bucket size; tiny buckets force every carry across buckets."""
 import pytest
 
 from compare import data_dir, diff, duckdb_rows
-from rillet.plans import actions, rates
+from rillet.plans import actions, ads, rates
 
 SCANS = [
     "running_max_amount", "running_max_by_amount", "running_amount_sum",
@@ -36,3 +36,9 @@ def test_time_sorted_positions_with_tiny_buckets(spark):
         SELECT action_id, row_number() OVER (ORDER BY event_time, user_id DESC, action_id) AS pos
         FROM (SELECT DISTINCT action_id, event_time, user_id FROM user_actions)""")
     assert small == {a: p for a, p in rows}
+
+
+def test_impression_features_with_tiny_slices(spark):
+    base = data_dir("odd")
+    got = ads.impression_user_features(spark, base, slice_seconds=600).collect()
+    assert diff(got, duckdb_rows(base, ads.IMPRESSION_USER_FEATURES_SQL)) == ""
