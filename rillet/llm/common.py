@@ -55,6 +55,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """As ``cut``, for large tables: compressed by column at a ``new_path``, which the caller
+    discards once nothing reads it."""
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, text)`` with the text as UTF-8 bytes, a null text as empty."""
     return docs.select(F.col(id_col).alias("id"),
@@ -322,11 +329,13 @@ def groups_in_lists(lists: DataFrame, columns: list[str], share: int, near: Near
 
     Each row first gets one partner before it and one after it in each list, the groups
     found are merged, and only then all pairs that are left are compared, each once."""
-    lists = cut(lists.withColumn("group", F.xxhash64("node")))
+    every, kept = (new_path(lists.sparkSession, "lists") for _ in range(2))
+    lists = stored(lists.withColumn("group", F.xxhash64("node")), every)
     pairs = cut(candidates(dealt(lists, True, cell_rows), columns, share, near, True))
     paired = cut(pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct())
     # A row without a partner now has none later.
-    lists = cut(lists.join(paired, "node"))
+    lists = stored(lists.join(paired, "node"), kept)
+    discard(lists.sparkSession, every)
     compare = prepare(paired)
     longest = lists.groupBy("key").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 1
     links, tested = cut(compare(pairs)), pairs
@@ -342,4 +351,5 @@ def groups_in_lists(lists: DataFrame, columns: list[str], share: int, near: Near
         pairs = cut(candidates(dealt(rows, last, cell_rows), columns, share, near, not last)
                     .join(tested, ["x", "y"], "left_anti"))
         links, tested = links.union(cut(compare(pairs))), tested.union(pairs)
+    discard(lists.sparkSession, kept)
     return connected(links)
