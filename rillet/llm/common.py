@@ -7,6 +7,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,21 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block Spark removes the shuffle files of each query when it is done.
+
+    Otherwise they stay until the driver happens to collect garbage, and the many small
+    steps of an iteration fill the disks.  For steps whose result is kept elsewhere."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """As ``cut``, for large tables: compressed by column at a ``new_path``, which the caller
     discards once nothing reads it."""
@@ -329,27 +345,28 @@ def groups_in_lists(lists: DataFrame, columns: list[str], share: int, near: Near
 
     Each row first gets one partner before it and one after it in each list, the groups
     found are merged, and only then all pairs that are left are compared, each once."""
-    every, kept = (new_path(lists.sparkSession, "lists") for _ in range(2))
-    lists = stored(lists.withColumn("group", F.xxhash64("node")), every)
-    pairs = cut(candidates(dealt(lists, True, cell_rows), columns, share, near, True))
-    paired = cut(pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct())
-    # A row without a partner now has none later.
-    lists = stored(lists.join(paired, "node"), kept)
-    discard(lists.sparkSession, every)
-    compare = prepare(paired)
-    longest = lists.groupBy("key").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 1
-    links, tested = cut(compare(pairs)), pairs
-    for last in [False] * int(math.log(longest, cell_rows)) + [True]:
-        rows = lists.join(connected(links), "node", "left").withColumn(
-            "group", F.xxhash64(F.coalesce("root", "node"))).drop("root")
-        if not last:
-            row = F.struct("size", "node", *columns)
-            rows = rows.groupBy("key", "group").agg(F.array_distinct(F.array(F.min(row), F.max(row)))
-                                                    .alias("ends"))
-            rows = rows.select("key", "group", F.explode("ends").alias("end")).select(
-                "key", "group", "end.*")
-        pairs = cut(candidates(dealt(rows, last, cell_rows), columns, share, near, not last)
-                    .join(tested, ["x", "y"], "left_anti"))
-        links, tested = links.union(cut(compare(pairs))), tested.union(pairs)
-    discard(lists.sparkSession, kept)
-    return connected(links)
+    with brief_shuffles(lists.sparkSession):
+        every, kept = (new_path(lists.sparkSession, "lists") for _ in range(2))
+        lists = stored(lists.withColumn("group", F.xxhash64("node")), every)
+        pairs = cut(candidates(dealt(lists, True, cell_rows), columns, share, near, True))
+        paired = cut(pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct())
+        # A row without a partner now has none later.
+        lists = stored(lists.join(paired, "node"), kept)
+        discard(lists.sparkSession, every)
+        compare = prepare(paired)
+        longest = lists.groupBy("key").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 1
+        links, tested = cut(compare(pairs)), pairs
+        for last in [False] * int(math.log(longest, cell_rows)) + [True]:
+            rows = lists.join(connected(links), "node", "left").withColumn(
+                "group", F.xxhash64(F.coalesce("root", "node"))).drop("root")
+            if not last:
+                row = F.struct("size", "node", *columns)
+                rows = rows.groupBy("key", "group").agg(F.array_distinct(F.array(F.min(row), F.max(row)))
+                                                        .alias("ends"))
+                rows = rows.select("key", "group", F.explode("ends").alias("end")).select(
+                    "key", "group", "end.*")
+            pairs = cut(candidates(dealt(rows, last, cell_rows), columns, share, near, not last)
+                        .join(tested, ["x", "y"], "left_anti"))
+            links, tested = links.union(cut(compare(pairs))), tested.union(pairs)
+        discard(lists.sparkSession, kept)
+        return connected(links)
