@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from rillet.functions.scalar import param_pairs
 from rillet.operators.dedup import drop_redelivered
 from rillet.operators.joins import asof_join, interval_join
-from rillet.operators.scan import Running, ordered_scan
-from rillet.plans.actions import action_rows, distinct_actions, is_purchase
+from rillet.operators.scan import Running, ordered_scan, time_bucket
+from rillet.plans.actions import action_rows, is_purchase
 from rillet.sources.tables import read_table
 
 
@@ -288,12 +288,14 @@ SELECT log_id, NULL, NULL, NULL FROM s WHERE log_id NOT IN (SELECT log_id FROM k
 """
 
 
-def campaign_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def campaign_daily_report(spark: SparkSession, base_dir: str, slice_seconds: int = 3600) -> DataFrame:
     """Per day and ad campaign: impressions, those clicked within four hours, and the
     purchases and revenue credited to their clicks.
 
     A purchase is credited to its user's latest such click, at most four hours old.
-    If that one is older, so are all others, so the as-of join decides alone."""
+    If that one is older, so are all others.  The latest click comes from one ordered pass
+    over each user's clicks and purchases, in slices of time, so a user with many of both
+    costs no more than their sum and is spread over tasks."""
     span = F.expr("interval 4 hours")
     first_campaign = F.filter(param_pairs(F.col("show_params")), lambda p: p["param_key"] == "camp")
     shows = impressions(spark, base_dir, "user_id", "row_time", "show_params").select(
@@ -302,10 +304,19 @@ def campaign_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
     made = clicks(spark, base_dir).select("log_id", "click_id", F.col("row_time").alias("clicked_at"))
     counting = (shows.join(made, "log_id")
                 .where(F.col("clicked_at").between(F.col("row_time"), F.col("row_time") + span)))
-    bought = distinct_actions(spark, base_dir, "user_id", "event_time", "amount", where=is_purchase())
-    credited = asof_join(bought, counting, ["user_id"], "event_time", "clicked_at", "click_id",
-                         ["day", "campaign", "clicked_at"], how="inner").where(
-        F.col("event_time") <= F.col("clicked_at") + span)
+    click = F.struct("clicked_at", "click_id", "day", "campaign")
+    bought = action_rows(spark, base_dir, "user_id", "event_time", "amount",
+                         where=is_purchase() & F.col("event_time").isNotNull())
+    events = counting.select("user_id", F.col("clicked_at").alias("t"), F.col("click_id").alias("id"),
+                             F.lit(None).cast("long").alias("amount"), click.alias("click")).unionByName(
+        bought.select("user_id", F.col("event_time").alias("t"), F.col("action_id").alias("id"), "amount"),
+        allowMissingColumns=True)
+    # At equal times clicks come first: a purchase counts to a click of the same moment.
+    is_bought = F.col("click").isNull()
+    credited = ordered_scan(
+        events, ["user_id"], [F.col("t"), is_bought, F.col("id")], time_bucket("t", slice_seconds),
+        [Running("latest", "max", F.col("click"))], drop_copies=True).where(
+        is_bought & (F.col("t") <= F.col("latest.clicked_at") + span)).select("latest.day", "latest.campaign", "amount")
     clicked = counting.select("log_id", "day", "campaign").distinct()
 
     def counts(rows: DataFrame, column: str, amount=F.lit(0)) -> DataFrame:

@@ -42,3 +42,9 @@ def test_impression_features_with_tiny_slices(spark):
     base = data_dir("odd")
     got = ads.impression_user_features(spark, base, slice_seconds=600).collect()
     assert diff(got, duckdb_rows(base, ads.IMPRESSION_USER_FEATURES_SQL)) == ""
+
+
+def test_campaign_report_with_tiny_slices(spark):
+    base = data_dir("odd")
+    got = ads.campaign_daily_report(spark, base, slice_seconds=60).collect()
+    assert diff(got, duckdb_rows(base, ads.CAMPAIGN_DAILY_REPORT_SQL)) == ""
