@@ -24,6 +24,7 @@ from rillet.operators.scan import (Running, id_bucket, ordered_scan, position,
                                    time_bucket)
 from rillet.operators.windows import (count_window_average, count_window_average_ttl,
                                       cumulate, range_sum, tumble)
+from rillet.session import use_small_tasks
 from rillet.sources.tables import read_table
 
 # Arrival ids per scan bucket.  Per-user scans: a bucket bounds the rows of
@@ -33,6 +34,7 @@ STREAM_SCAN_IDS = 1 << 16
 
 
 def actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_small_tasks(spark)
     return read_table(spark, base_dir, "user_actions")
 
 

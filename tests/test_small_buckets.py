@@ -48,3 +48,13 @@ def test_campaign_report_with_tiny_slices(spark):
     base = data_dir("odd")
     got = ads.campaign_daily_report(spark, base, slice_seconds=60).collect()
     assert diff(got, duckdb_rows(base, ads.CAMPAIGN_DAILY_REPORT_SQL)) == ""
+
+
+def test_tasks_grow_in_number_with_the_table(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = actions.distinct_actions(session, data_dir("sf0.01"), "user_id", "event_time")
+    assert rows.rdd.getNumPartitions() > 10
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "20k"
