@@ -347,8 +347,9 @@ def groups_in_lists(lists: DataFrame, columns: list[str], share: int, near: Near
     found are merged, and only then all pairs that are left are compared, each once."""
     with brief_shuffles(lists.sparkSession):
         every, kept = (new_path(lists.sparkSession, "lists") for _ in range(2))
-        lists = stored(lists.withColumn("group", F.xxhash64("node")), every)
-        pairs = cut(candidates(dealt(lists, True, cell_rows), columns, share, near, True))
+        lists = stored(lists, every)
+        alone = lists.withColumn("group", F.xxhash64("node"))
+        pairs = cut(candidates(dealt(alone, True, cell_rows), columns, share, near, True))
         paired = cut(pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct())
         # A row without a partner now has none later.
         lists = stored(lists.join(paired, "node"), kept)

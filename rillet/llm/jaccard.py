@@ -28,8 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import (CELL_ROWS, Near, cut, discard, groups_in_lists, new_path, slices,
-                               split_by_ids, texts)
+from rillet.llm.common import (CELL_ROWS, Near, brief_shuffles, cut, discard, groups_in_lists, new_path,
+                               slices, split_by_ids, texts)
 from rillet.sources.tables import read_table
 
 #: Words of an n-gram, and least similarity in hundredths.
@@ -237,13 +237,13 @@ def linked_sets(rows: DataFrame, firsts: DataFrame, counts: np.ndarray, width: i
     lists, _ = split_by_ids(listed, "key", shared.where("low <> high").select("key"))
 
     def prepare(paired: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        discard(spark, listed_path)  # the lists that matter are kept elsewhere by now
         holders, _ = split_by_ids(rows, "id", paired.join(firsts, "node").select("id"))
         grams_of(holders, width).write.parquet(sets_path)
         return lambda pairs: alike(pairs, spark.read.parquet(sets_path), similarity)
 
     groups = groups_in_lists(lists.repartition("key").distinct(), ["place", *(f"m{i}" for i in range(MARKS))], similarity,
                              near_sets(similarity), prepare, CELL_ROWS)
-    discard(spark, listed_path)
     discard(spark, sets_path)
     return groups
 
@@ -272,16 +272,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     without id gets the smallest id of its group like any other.  Rows that share
     an id are separate documents."""
     rows = texts(docs, id_col, text_col)
-    named, counts = named_sets(rows, docs.schema[id_col].dataType.simpleString(), width)
-    filled = named.where("n > 0")
-    firsts = cut(filled.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    groups = linked_sets(rows, firsts, counts, width, similarity)
-    least = (groups.join(firsts, "node").groupBy("root").agg(F.min("id").alias("component_id")))
-    of_node = (firsts.join(groups.join(least, "root").select("node", "component_id"), "node", "left")
-               .select("node", "copies", F.coalesce("component_id", "id").alias("component_id")))
-    return (with_value(filled, of_node, "node").select("id", "n", "component_id")
-            .union(named.where("n = 0").select("id", "n", "id"))
-            .toDF(id_col, "n_shingles", "component_id"))
+    with brief_shuffles(docs.sparkSession):
+        named, counts = named_sets(rows, docs.schema[id_col].dataType.simpleString(), width)
+        filled = named.where("n > 0")
+        firsts = cut(filled.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+        groups = linked_sets(rows, firsts, counts, width, similarity)
+        least = (groups.join(firsts, "node").groupBy("root").agg(F.min("id").alias("component_id")))
+        of_node = (firsts.join(groups.join(least, "root").select("node", "component_id"), "node", "left")
+                   .select("node", "copies", F.coalesce("component_id", "id").alias("component_id")))
+        return (with_value(filled, of_node, "node").select("id", "n", "component_id")
+                .union(named.where("n = 0").select("id", "n", "id"))
+                .toDF(id_col, "n_shingles", "component_id"))
 
 
 def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
