@@ -7,6 +7,7 @@ import pytest
 
 from rillet.llm.common import without_ids
 from rillet.llm.jaccard import similar_documents
+from rillet.llm.lines import without_repeated_lines
 
 
 def test_columns_with_the_names_of_helpers(spark):
@@ -24,7 +25,7 @@ def shuffle_files(spark):
     return {name for name in names if name.startswith("shuffle_")}
 
 
-@pytest.mark.parametrize("operator", [similar_documents])
+@pytest.mark.parametrize("operator", [similar_documents, without_repeated_lines])
 def test_finished_steps_leave_no_shuffle_files(spark, operator):
     text = " ".join(f"word{i}" for i in range(60))
     docs = spark.createDataFrame([(i, f"{text} end{i % 3}") for i in range(12)], "doc_id long, text string")
