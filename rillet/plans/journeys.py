@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators.baskets import bought_with
 from rillet.operators.patterns import funnel
-from rillet.operators.ranking import top_n
 from rillet.operators.sessions import SLICE_SECONDS, sessions
 from rillet.plans.actions import action_rows, is_purchase
 
@@ -130,20 +130,11 @@ FROM n
 def products_bought_together(spark: SparkSession, base_dir: str, most: int = 10) -> DataFrame:
     """For each product the ten others that most baskets hold as well.
 
-    A basket is what a user bought on one day.  Baskets meet themselves in a join, so
-    adaptive execution splits a large one over tasks, and pairs are counted before they
-    move; a basket is never larger than the range of products."""
+    A basket is what a user bought on one day."""
     bought = action_rows(spark, base_dir, "user_id", "sku_id", "event_time",
                          where=is_purchase() & F.col("sku_id").isNotNull())
     items = bought.select("user_id", F.to_date("event_time").alias("day"), "sku_id").distinct()
-    others = items.withColumnRenamed("sku_id", "other_sku_id")
-    pairs = (items.join(others, ["user_id", "day"]).where("sku_id < other_sku_id")
-             .groupBy("sku_id", "other_sku_id").agg(F.count("*").alias("baskets")))
-    sides = F.array(F.struct("sku_id", "other_sku_id"),
-                    F.struct(F.col("other_sku_id").alias("sku_id"), F.col("sku_id").alias("other_sku_id")))
-    both = pairs.select(F.explode(sides).alias("pair"), "baskets").select("pair.*", "baskets")
-    return top_n(both, ["sku_id"], [F.desc("baskets"), F.asc("other_sku_id")], most, "rank").select(
-        "sku_id", "rank", "other_sku_id", "baskets")
+    return bought_with(items, ["user_id", "day"], "sku_id", most)
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
